@@ -1,0 +1,25 @@
+"""Reference SQL for the jobs, in DuckDB's dialect.
+
+Each ``<query>.sql`` file states what the query of that name returns, over
+the tables registered as views under their own names.  The tests run both
+and compare the rows; the SQL is a second, independent statement of each
+job's rules, not an execution path.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def load(name: str) -> str:
+    """The reference SQL of query ``name``."""
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+
+
+def load_all() -> dict[str, str]:
+    """Reference SQL of every query that has one, by query name."""
+    out = {}
+    for entry in resources.files(__package__).iterdir():
+        if entry.name.endswith(".sql"):
+            out[entry.name[: -len(".sql")]] = entry.read_text()
+    return dict(sorted(out.items()))

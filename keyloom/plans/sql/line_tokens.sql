@@ -1,0 +1,19 @@
+-- Tokens of every distinct non-null line: lower-case, split at runs of
+-- space/tab/LF/VT/FF/CR keeping a leading empty token and dropping trailing
+-- ones, then strip U+0000..U+0020 from both ends of each token.
+WITH lines AS (
+    SELECT DISTINCT seq, value FROM text_lines WHERE value IS NOT NULL
+), low AS (
+    SELECT seq, lower(value) AS v FROM lines
+), cut AS (
+    SELECT seq, v, regexp_replace(v, '[ \t\n\x0B\f\r]+$', '') AS s FROM low
+), parts AS (
+    SELECT seq,
+           CASE WHEN s = '' AND v <> '' THEN []::VARCHAR[]
+                ELSE regexp_split_to_array(s, '[ \t\n\x0B\f\r]+') END AS toks
+    FROM cut
+)
+SELECT seq,
+       CAST(i - 1 AS INTEGER) AS pos,
+       regexp_replace(toks[i], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS token
+FROM parts, range(1, len(toks) + 1) AS r(i)

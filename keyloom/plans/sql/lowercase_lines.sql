@@ -1,0 +1,2 @@
+-- One row per record with its value lower-cased and its key unchanged.
+SELECT DISTINCT seq, key, lower(value) AS value FROM text_lines

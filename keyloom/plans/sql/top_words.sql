@@ -1,0 +1,21 @@
+-- The hundred most frequent words; ties broken by the word, ascending.
+WITH lines AS (
+    SELECT DISTINCT seq, value FROM text_lines WHERE value IS NOT NULL
+), low AS (
+    SELECT seq, lower(value) AS v FROM lines
+), cut AS (
+    SELECT seq, v, regexp_replace(v, '[ \t\n\x0B\f\r]+$', '') AS s FROM low
+), parts AS (
+    SELECT CASE WHEN s = '' AND v <> '' THEN []::VARCHAR[]
+                ELSE regexp_split_to_array(s, '[ \t\n\x0B\f\r]+') END AS toks
+    FROM cut
+), raw AS (
+    SELECT unnest(toks) AS t FROM parts
+), counts AS (
+    SELECT regexp_replace(t, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS word, CAST(count(*) AS BIGINT) AS count
+    FROM raw GROUP BY 1
+)
+SELECT CAST(row_number() OVER (ORDER BY count DESC, word ASC) AS INTEGER) AS rank, word, count
+FROM counts
+ORDER BY count DESC, word ASC
+LIMIT 100

@@ -1,0 +1,21 @@
+-- The running count of each word after every token, in (seq, pos) order.
+WITH lines AS (
+    SELECT DISTINCT seq, value FROM text_lines WHERE value IS NOT NULL
+), low AS (
+    SELECT seq, lower(value) AS v FROM lines
+), cut AS (
+    SELECT seq, v, regexp_replace(v, '[ \t\n\x0B\f\r]+$', '') AS s FROM low
+), parts AS (
+    SELECT seq,
+           CASE WHEN s = '' AND v <> '' THEN []::VARCHAR[]
+                ELSE regexp_split_to_array(s, '[ \t\n\x0B\f\r]+') END AS toks
+    FROM cut
+), tokens AS (
+    SELECT seq, CAST(i - 1 AS INTEGER) AS pos,
+           regexp_replace(toks[i], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS word
+    FROM parts, range(1, len(toks) + 1) AS r(i)
+)
+SELECT seq, pos, word,
+       CAST(count(*) OVER (PARTITION BY word ORDER BY seq, pos
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS count
+FROM tokens

@@ -1,0 +1,18 @@
+-- The word table with each count as 8 big-endian bytes.
+WITH lines AS (
+    SELECT DISTINCT seq, value FROM text_lines WHERE value IS NOT NULL
+), low AS (
+    SELECT seq, lower(value) AS v FROM lines
+), cut AS (
+    SELECT seq, v, regexp_replace(v, '[ \t\n\x0B\f\r]+$', '') AS s FROM low
+), parts AS (
+    SELECT CASE WHEN s = '' AND v <> '' THEN []::VARCHAR[]
+                ELSE regexp_split_to_array(s, '[ \t\n\x0B\f\r]+') END AS toks
+    FROM cut
+), raw AS (
+    SELECT unnest(toks) AS t FROM parts
+), counts AS (
+    SELECT regexp_replace(t, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS word, count(*) AS n
+    FROM raw GROUP BY 1
+)
+SELECT word AS key, unhex(lpad(hex(CAST(n AS BIGINT)), 16, '0')) AS value FROM counts
