@@ -38,6 +38,7 @@ def asof_lookup(
     changes_first_on_tie: bool = True,
     change_order: Sequence[Column] = (),
     rows_per_split: int | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Each fact with the last change of its key at or before its position.
 
@@ -46,7 +47,8 @@ def asof_lookup(
     null when the key had no change yet.  A change whose carried value marks a
     delete is still returned; callers decide what a delete means.  On equal
     position, changes go before facts; ``change_order`` orders changes that
-    share a position (the last wins).
+    share a position (the last wins).  With ``distinct``, rows of one side
+    that share key and position are copies of one record and count once.
     """
     fact_cols = facts.columns
     tagged_facts = facts.select(*[F.col(c) for c in fact_cols], F.lit(1 if changes_first_on_tie else 0).alias("_side"))
@@ -77,6 +79,7 @@ def asof_lookup(
         [Running("_asof", "last", F.col("_change"))],
         tiebreak=tiebreak,
         rows_per_split=rows_per_split,
+        distinct=[position, "_side"] if distinct else (),
     )
     return carried_rows.where(F.col("_fact").isNotNull()).select(
         *[F.col(f"_fact.{c}").alias(c) for c in fact_cols],

@@ -95,12 +95,16 @@ def running_by_key(
     tiebreak: Sequence[Column] = (),
     inclusive: bool = True,
     rows_per_split: int | None = None,
+    distinct: Sequence[str] = (),
 ) -> DataFrame:
     """Add running aggregates per ``keys`` in order of ``position``.
 
     ``position`` names a non-null integer column that orders a key's rows;
     ``tiebreak`` columns order rows with equal position.  Rows that are equal
-    in position and tiebreak must be interchangeable.
+    in position and tiebreak must be interchangeable.  When ``distinct`` names
+    columns, rows equal in the keys and those columns are copies of one
+    record and only one is kept; the copies are dropped inside the shuffle
+    that partitions the rows, without a shuffle of their own.
     """
     spark = df.sparkSession
     rows_per_split = rows_per_split or setting(spark, "rowsPerSplit", DEFAULT_ROWS_PER_SPLIT)
@@ -127,6 +131,9 @@ def running_by_key(
             .drop(*[f"_hk{i}" for i in range(len(keys))], "_lo", "_width", "_splits")
         )
 
+    if distinct:
+        staged = staged.repartition(*keys, "_bucket").dropDuplicates([*keys, "_bucket", *distinct])
+
     within = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = staged

@@ -8,9 +8,10 @@ declared schemas and return the job's result without writing it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from keyloom.plans import wordcount
-from keyloom.sources.records import read_records, table_path
+from keyloom.plans import balances, colours, enrichment, wordcount
+from keyloom.sources.records import distinct_records, read_records, table_path
 
 
 def _log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,3 +48,176 @@ def frequent_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_counts_binary(spark: SparkSession, data_dir: str) -> DataFrame:
     return wordcount.word_counts_binary(_log(spark, data_dir, "text_lines"))
+
+
+def _midpoint(records: DataFrame) -> int:
+    """The audit point of the registered as-of runs: midway through the log's seq range."""
+    lo, hi = records.agg(F.min("seq"), F.max("seq")).first()
+    return (lo + hi) // 2 if lo is not None else 0
+
+
+# Account balances.
+
+
+def parsed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return balances.parsed_transactions(_log(spark, data_dir, "bank_transactions"))
+
+
+def rejected_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return balances.rejected_transactions(_log(spark, data_dir, "bank_transactions"))
+
+
+def account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    return balances.account_balances(_log(spark, data_dir, "bank_transactions"))
+
+
+def account_balances_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    return balances.account_balances_json(_log(spark, data_dir, "bank_transactions"))
+
+
+def account_balances_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return balances.account_balances_changelog(_log(spark, data_dir, "bank_transactions"))
+
+
+def account_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return balances.account_daily_totals(_log(spark, data_dir, "bank_transactions"))
+
+
+def top_accounts_by_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return balances.top_accounts_by_balance(_log(spark, data_dir, "bank_transactions"))
+
+
+def overdrawn_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return balances.overdrawn_accounts(_log(spark, data_dir, "bank_transactions"))
+
+
+def balance_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return balances.balance_quantiles_approx(_log(spark, data_dir, "bank_transactions"))
+
+
+def late_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return balances.late_transactions(_log(spark, data_dir, "bank_transactions"))
+
+
+def repeated_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return balances.repeated_transactions(_log(spark, data_dir, "bank_transactions"))
+
+
+def balances_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    log = _log(spark, data_dir, "bank_transactions")
+    return balances.balances_as_of(log, _midpoint(log))
+
+
+# Colour votes.
+
+
+def vote_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    return colours.vote_fields(_log(spark, data_dir, "colour_votes"))
+
+
+def invalid_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return colours.invalid_votes(_log(spark, data_dir, "colour_votes"))
+
+
+def allowed_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return colours.allowed_votes(_log(spark, data_dir, "colour_votes"))
+
+
+def latest_vote_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    return colours.latest_vote_per_user(_log(spark, data_dir, "colour_votes"))
+
+
+def vote_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    return colours.vote_deltas(_log(spark, data_dir, "colour_votes"))
+
+
+def colour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return colours.colour_counts(_log(spark, data_dir, "colour_votes"))
+
+
+def colour_counts_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return colours.colour_counts_changelog(_log(spark, data_dir, "colour_votes"))
+
+
+def colour_counts_binary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return colours.colour_counts_binary(_log(spark, data_dir, "colour_votes"))
+
+
+def colour_counts_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    log = _log(spark, data_dir, "colour_votes")
+    return colours.colour_counts_as_of(log, _midpoint(log))
+
+
+# Profiles and purchases.
+
+
+def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _log(spark, data_dir, "user_profiles")
+
+
+def _purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _log(spark, data_dir, "user_purchases")
+
+
+def current_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrichment.current_profiles(_profiles(spark, data_dir))
+
+
+def compacted_profile_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrichment.compacted_profile_log(_profiles(spark, data_dir))
+
+
+def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrichment.profile_history(_profiles(spark, data_dir))
+
+
+def orphan_profile_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrichment.orphan_profile_deletes(_profiles(spark, data_dir))
+
+
+def live_profiles_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrichment.live_profiles_changelog(_profiles(spark, data_dir))
+
+
+def enrich_purchases_inner(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrichment.enrich_purchases_inner(_profiles(spark, data_dir), _purchases(spark, data_dir))
+
+
+def enrich_purchases_left(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrichment.enrich_purchases_left(_profiles(spark, data_dir), _purchases(spark, data_dir))
+
+
+def enrich_purchases_snapshot_inner(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrichment.enrich_purchases_snapshot_inner(_profiles(spark, data_dir), _purchases(spark, data_dir))
+
+
+def enrich_purchases_snapshot_left(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrichment.enrich_purchases_snapshot_left(_profiles(spark, data_dir), _purchases(spark, data_dir))
+
+
+def unmatched_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrichment.unmatched_purchases(_profiles(spark, data_dir), _purchases(spark, data_dir))
+
+
+def enrichment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrichment.enrichment_drift(_profiles(spark, data_dir), _purchases(spark, data_dir))
+
+
+def purchases_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrichment.purchases_per_user(_purchases(spark, data_dir))
+
+
+def daily_buyers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrichment.daily_buyers_approx(_purchases(spark, data_dir))
+
+
+def profile_purchase_log_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrichment.profile_purchase_log_export(_profiles(spark, data_dir), _purchases(spark, data_dir))
+
+
+# Reading a log.
+
+
+def read_record_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transaction log read with its declared schema, one row per record."""
+    return distinct_records(_log(spark, data_dir, "bank_transactions"))

@@ -31,9 +31,15 @@ def null_lines(records: DataFrame) -> DataFrame:
     )
 
 
-def line_tokens(records: DataFrame) -> DataFrame:
-    """One row per token: ``(seq, pos, token)``, pos counting from 0 in each line."""
-    lines = distinct_records(records.where(F.col("value").isNotNull()).select("seq", "value"))
+def line_tokens(records: DataFrame, distinct: bool = True) -> DataFrame:
+    """One row per token: ``(seq, pos, token)``, pos counting from 0 in each line.
+
+    With ``distinct=False`` copies of a line are kept, for callers that drop
+    them later in a shuffle they need anyway.
+    """
+    lines = records.where(F.col("value").isNotNull()).select("seq", "value")
+    if distinct:
+        lines = distinct_records(lines)
     return lines.select("seq", F.posexplode(split_words(lowercase(F.col("value")))).alias("pos", "_raw")).select(
         "seq", F.col("pos").cast("int").alias("pos"), trim_token(F.col("_raw")).alias("token")
     )
@@ -46,7 +52,7 @@ def word_count(records: DataFrame) -> DataFrame:
 
 def word_count_changelog(records: DataFrame, rows_per_split: int | None = None) -> DataFrame:
     """The running count of each word after every token, ``(seq, pos, word, count)``."""
-    tokens = line_tokens(records).withColumnRenamed("token", "word")
+    tokens = line_tokens(records, distinct=False).withColumnRenamed("token", "word")
     return running_by_key(
         tokens,
         ["word"],
@@ -54,6 +60,7 @@ def word_count_changelog(records: DataFrame, rows_per_split: int | None = None)
         [Running("count", "sum", F.lit(1).cast("long"))],
         tiebreak=[F.col("pos")],
         rows_per_split=rows_per_split,
+        distinct=["seq", "pos"],
     ).select("seq", "pos", "word", "count")
 
 
