@@ -8,12 +8,15 @@ arrays 0.  The time must be a JSON string holding a strict ISO-8601 UTC
 instant and is kept as epoch milliseconds.
 
 Parsing goes through Spark's VARIANT type, which keeps the JSON type of each
-field, so the string ``"true"`` and the literal ``true`` stay distinct.
+field, so the string ``"true"`` and the literal ``true`` stay distinct.  The
+parse runs as a chain of projections, each computing one expensive step
+once, because a single nested expression would parse the text again in
+every branch that reads a field.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions.instants import instant_text_to_millis
@@ -25,38 +28,55 @@ MISSING_TIME = "missing time"
 BAD_TIME = "bad time"
 
 
-def _variant_type(v: Column) -> Column:
-    return F.schema_of_variant(v)
-
-
-def lenient_amount(amount: Column) -> Column:
-    """A VARIANT JSON value read as a 64-bit integer, never failing."""
-    kind = _variant_type(amount)
-    text = F.try_variant_get(amount, "$", "string")
+def lenient_amount(kind: Column, text: Column, as_long: Column) -> Column:
+    """The amount as a BIGINT from its JSON type name, its text and its numeric reading."""
     from_text = F.coalesce(text.try_cast("long"), text.try_cast("double").try_cast("long"))
-    numeric = F.try_variant_get(amount, "$", "bigint")
-    return F.coalesce(F.when(kind == "STRING", from_text).otherwise(numeric), F.lit(0).cast("long"))
+    return F.coalesce(F.when(kind == "STRING", from_text).otherwise(as_long), F.lit(0).cast("long"))
 
 
-def parse_transaction(value: Column) -> Column:
-    """Parse a transaction value into ``struct<reason, amount, time_ms>``.
+def with_parsed_transaction(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``reason``, ``amount`` and ``time_ms`` parsed from column ``value``.
 
     ``reason`` is null for a valid record and otherwise the first rule it
     breaks; ``amount`` and ``time_ms`` are set only for valid records.
     """
-    doc = F.try_parse_json(value)
-    is_object = F.coalesce(_variant_type(doc).startswith("OBJECT"), F.lit(False))
-    amount = F.try_variant_get(doc, "$.amount", "variant")
-    time = F.try_variant_get(doc, "$.time", "variant")
-    time_ms = F.when(_variant_type(time) == "STRING", instant_text_to_millis(F.try_variant_get(time, "$", "string")))
+    cols = [F.col(c) for c in df.columns]
+    doc = df.select(*cols, F.try_parse_json(F.col(value)).alias("_doc"))
+    fields = doc.select(
+        *cols,
+        F.coalesce(F.schema_of_variant("_doc").startswith("OBJECT"), F.lit(False)).alias("_object"),
+        F.try_variant_get("_doc", "$.amount", "variant").alias("_amount"),
+        F.try_variant_get("_doc", "$.time", "variant").alias("_time"),
+    )
+    typed = fields.select(
+        *cols,
+        "_object",
+        F.col("_amount").isNotNull().alias("_has_amount"),
+        F.col("_time").isNotNull().alias("_has_time"),
+        F.schema_of_variant("_amount").alias("_amount_kind"),
+        F.try_variant_get("_amount", "$", "string").alias("_amount_text"),
+        F.try_variant_get("_amount", "$", "bigint").alias("_amount_long"),
+        F.when(F.schema_of_variant("_time") == "STRING", F.try_variant_get("_time", "$", "string")).alias("_time_text"),
+    )
+    timed = typed.select(
+        *cols,
+        "_object",
+        "_has_amount",
+        "_has_time",
+        lenient_amount(F.col("_amount_kind"), F.col("_amount_text"), F.col("_amount_long")).alias("_amount_value"),
+        instant_text_to_millis(F.col("_time_text")).alias("_time_ms"),
+    )
     reason = (
-        F.when(~is_object, F.lit(NOT_AN_OBJECT))
-        .when(amount.isNull(), F.lit(MISSING_AMOUNT))
-        .when(time.isNull(), F.lit(MISSING_TIME))
-        .when(time_ms.isNull(), F.lit(BAD_TIME))
+        F.when(~F.col("_object"), F.lit(NOT_AN_OBJECT))
+        .when(~F.col("_has_amount"), F.lit(MISSING_AMOUNT))
+        .when(~F.col("_has_time"), F.lit(MISSING_TIME))
+        .when(F.col("_time_ms").isNull(), F.lit(BAD_TIME))
     )
-    return F.struct(
-        reason.alias("reason"),
-        F.when(reason.isNull(), lenient_amount(amount)).alias("amount"),
-        F.when(reason.isNull(), time_ms).alias("time_ms"),
+    checked = timed.select(*cols, reason.alias("reason"), "_amount_value", "_time_ms")
+    ok = F.col("reason").isNull()
+    return checked.select(
+        *cols,
+        "reason",
+        F.when(ok, F.col("_amount_value")).alias("amount"),
+        F.when(ok, F.col("_time_ms")).alias("time_ms"),
     )

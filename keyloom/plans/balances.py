@@ -16,38 +16,42 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyloom.functions.instants import millis_to_instant_text, millis_to_utc_date
-from keyloom.functions.transactions import parse_transaction
+from keyloom.functions.transactions import with_parsed_transaction
 from keyloom.operators.running import Running, running_by_key
 from keyloom.operators.sketches import quantiles
 from keyloom.sources.records import distinct_records
 
 
 def _checked(records: DataFrame) -> DataFrame:
-    """Every keyed record with its parse: ``(seq, account, value, reason, amount, time_ms)``."""
-    kept = records.where(F.col("key").isNotNull() & F.col("value").isNotNull())
-    return kept.select(
-        "seq", F.col("key").alias("account"), "value", parse_transaction(F.col("value")).alias("_p")
-    ).select("seq", "account", "value", "_p.reason", "_p.amount", "_p.time_ms")
-
+    """One row per keyed record with its parse: ``(seq, account, reason, amount, time_ms, bad_value)``.
 
-def valid_transactions(records: DataFrame) -> DataFrame:
-    """Valid records, copies not yet removed: ``(seq, account, amount, time_ms)``."""
-    return _checked(records).where(F.col("reason").isNull()).select("seq", "account", "amount", "time_ms")
+    The JSON is parsed before copies are removed, so the shuffle on ``seq``
+    carries small columns; the value text rides along only for rejected
+    records.  Callers filter on ``reason`` after this, which also keeps the
+    filter from being pushed into (and repeating) the parse.
+    """
+    kept = records.where(F.col("key").isNotNull() & F.col("value").isNotNull())
+    parsed = with_parsed_transaction(kept.select("seq", F.col("key").alias("account"), "value"))
+    slim = parsed.select(
+        "seq",
+        "account",
+        "reason",
+        "amount",
+        "time_ms",
+        F.when(F.col("reason").isNotNull(), F.col("value")).alias("bad_value"),
+    )
+    return distinct_records(slim)
 
 
 def parsed_transactions(records: DataFrame) -> DataFrame:
-    """One row per valid record: ``(seq, account, amount, time_ms)``.
-
-    The JSON is parsed before copies are removed, so the shuffle that removes
-    them carries four small columns rather than the JSON text.
-    """
-    return distinct_records(valid_transactions(records))
+    """One row per valid record: ``(seq, account, amount, time_ms)``."""
+    return _checked(records).where(F.col("reason").isNull()).select("seq", "account", "amount", "time_ms")
 
 
 def rejected_transactions(records: DataFrame) -> DataFrame:
     """The quarantine: ``(seq, account, value, reason)`` of every error record."""
-    bad = _checked(records).where(F.col("reason").isNotNull()).select("seq", "account", "value", "reason")
-    return distinct_records(bad)
+    bad = _checked(records).where(F.col("reason").isNotNull())
+    return bad.select("seq", "account", F.col("bad_value").alias("value"), "reason")
 
 
 def fold_balances(transactions: DataFrame) -> DataFrame:
@@ -66,7 +70,7 @@ def fold_balances(transactions: DataFrame) -> DataFrame:
     )
 
 
-def balance_changelog(transactions: DataFrame, distinct: bool = True, rows_per_split: int | None = None) -> DataFrame:
+def balance_changelog(transactions: DataFrame, distinct: bool = False, rows_per_split: int | None = None) -> DataFrame:
     """``(seq, account, count, balance, time)`` after every valid transaction, in seq order.
 
     With ``distinct``, rows sharing a ``seq`` are copies of one record.
@@ -99,7 +103,7 @@ def account_balances(records: DataFrame) -> DataFrame:
 
 def account_balances_changelog(records: DataFrame, rows_per_split: int | None = None) -> DataFrame:
     """Each account's count, balance and time after every valid transaction."""
-    return balance_changelog(valid_transactions(records), rows_per_split=rows_per_split)
+    return balance_changelog(parsed_transactions(records), rows_per_split=rows_per_split)
 
 
 def to_keyed_json(balances: DataFrame) -> DataFrame:
@@ -138,12 +142,11 @@ def top_accounts_by_balance(records: DataFrame, n: int = 10) -> DataFrame:
 def overdrawn_accounts(records: DataFrame, rows_per_split: int | None = None) -> DataFrame:
     """Accounts whose running balance fell below zero: ``(account, first_seq, min_balance)``."""
     running = running_by_key(
-        valid_transactions(records),
+        parsed_transactions(records),
         ["account"],
         "seq",
         [Running("balance", "sum", F.col("amount").cast("long"))],
         rows_per_split=rows_per_split,
-        distinct=["seq"],
     )
     return (
         running.where(F.col("balance") < 0)
@@ -162,13 +165,12 @@ def balance_quantiles_approx(records: DataFrame, qs: tuple[float, ...] = (0.5, 0
 def late_transactions(records: DataFrame, rows_per_split: int | None = None) -> DataFrame:
     """Valid records older than a time their account already saw: ``(seq, account, time_ms, behind_ms)``."""
     running = running_by_key(
-        valid_transactions(records),
+        parsed_transactions(records),
         ["account"],
         "seq",
         [Running("_seen", "max", F.col("time_ms"))],
         inclusive=False,
         rows_per_split=rows_per_split,
-        distinct=["seq"],
     )
     return running.where(F.col("_seen") > F.col("time_ms")).select(
         "seq", "account", "time_ms", (F.col("_seen") - F.col("time_ms")).alias("behind_ms")

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.plans import balances, colours, enrichment, wordcount
-from keyloom.sources.records import distinct_records, read_records, table_path
+from keyloom.sources.records import distinct_records, read_records, spread, table_path
 
 
 def _log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_records(spark, table_path(data_dir, name))
+    return spread(read_records(spark, table_path(data_dir, name)))
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,6 +80,23 @@ def read_kafka_records(
     )
 
 
+def spread(df: DataFrame, key: str = "seq") -> DataFrame:
+    """Spread a batch scan that yields fewer tasks than the session has cores.
+
+    A large input already arrives in many splits and is returned unchanged.
+    A small one (a single file or row group) would otherwise run everything
+    before its first shuffle in one task; it is hash-partitioned by ``key``
+    instead, which also places the copies of a record together, so a later
+    :func:`distinct_records` on ``key`` needs no shuffle of its own.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
+
+
 def distinct_records(df: DataFrame, seq: str | Column = "seq") -> DataFrame:
     """One row per record: drop repeated deliveries of the same ``seq``.
 
