@@ -76,3 +76,9 @@ def utc_date(ts: Column) -> Column:
 def millis_to_utc_date(ms: Column) -> Column:
     """The UTC calendar date of an instant in epoch milliseconds."""
     return F.date_from_unix_date(F.floor(ms / F.lit(MS_PER_DAY)).cast("int"))
+
+
+def local_timestamp_to_millis(ts: Column) -> Column:
+    """Epoch milliseconds, rounded down, of a TIMESTAMP_NTZ read as UTC."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.floor(F.timestamp_diff("MICROSECOND", epoch, ts) / F.lit(1000)).cast("long")

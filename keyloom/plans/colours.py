@@ -11,7 +11,7 @@ stays in the table with count 0.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions.votes import ALLOWED_COLOURS, field, vote_error, vote_fields as split_vote
@@ -28,6 +28,14 @@ def _fields(records: DataFrame) -> DataFrame:
     return ok.select("seq", field(parts, 0).alias("user"), field(parts, 1).alias("colour"))
 
 
+def valid_votes_with(records: DataFrame, *extra: str) -> DataFrame:
+    """Valid votes ``(seq, user, colour, *extra)``, copies not removed, keeping ``extra`` record columns."""
+    ok = records.where(F.col("value").contains(",") & vote_error(F.col("value")).isNull())
+    parts = split_vote(F.col("value"))
+    votes = ok.select("seq", field(parts, 0).alias("user"), field(parts, 1).alias("colour"), *extra)
+    return votes.where(F.col("colour").isin(*ALLOWED_COLOURS))
+
+
 def _valid(records: DataFrame) -> DataFrame:
     return _fields(records).where(F.col("colour").isin(*ALLOWED_COLOURS))
 
@@ -59,14 +67,16 @@ def vote_deltas(records: DataFrame, rows_per_split: int | None = None) -> DataFr
     return deltas.select("seq", "user", "colour", F.col("delta").cast("int").alias("delta"))
 
 
-def count_current(valid_votes: DataFrame) -> DataFrame:
+def count_current(valid_votes: DataFrame, order: Column | None = None) -> DataFrame:
     """``(colour, count)`` from valid votes ``(seq, user, colour)``, emptied colours at 0.
 
-    Latest vote per user, then users per colour, both partial aggregates.  The
+    Latest vote per user, then users per colour, both partial aggregates.
+    ``order`` ranks a user's votes (default: ``seq``); the greatest wins.  The
     colours that ever had a vote are a distinct over the allow-list, so that
     side is bounded by the allow-list's size and is broadcast.
     """
-    current = latest_by_key(valid_votes, ["user"], "seq", ["colour"]).groupBy("colour").agg(
+    rank = F.col("seq") if order is None else order
+    current = latest_by_key(valid_votes, ["user"], rank, ["colour"]).groupBy("colour").agg(
         F.count(F.lit(1)).alias("count")
     )
     voted = valid_votes.select("colour").distinct()

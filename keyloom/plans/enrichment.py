@@ -88,6 +88,33 @@ def profiles_at_purchase(profiles: DataFrame, purchases: DataFrame, rows_per_spl
     )
 
 
+def enrich_left_as_of(
+    facts: DataFrame,
+    changes: DataFrame,
+    change_order: tuple[Column, ...] = (),
+    distinct: bool = False,
+    rows_per_split: int | None = None,
+) -> DataFrame:
+    """The left output ``(seq, key, value)`` for facts ``(seq, key, value)`` and
+    profile changes ``(seq, key, profile)``, a null profile being a delete.
+
+    A change applies to facts at the same or a later ``seq``; ``change_order``
+    ranks changes sharing a ``seq`` (the greatest wins).
+    """
+    at = asof_lookup(
+        facts,
+        changes,
+        "key",
+        "seq",
+        carry=["seq", "profile"],
+        change_order=change_order,
+        rows_per_split=rows_per_split,
+        distinct=distinct,
+    )
+    hit = F.col("asof_seq").isNotNull() & F.col("asof_profile").isNotNull()
+    return at.select("seq", "key", left_text(F.col("value"), F.col("asof_profile"), hit).alias("value"))
+
+
 def enrich_as_of(at_purchase: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The inner and left outputs ``(seq, key, value)`` from :func:`profiles_at_purchase`."""
     hit = F.coalesce(F.col("found"), F.lit(False))
