@@ -16,6 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+import sys
+
+from keyloom.session import ship_by_value
+
 
 def _misra_gries(column: str, k: int):
     """A task-local fold of one column into at most ``k`` Misra-Gries counters."""
@@ -94,3 +98,6 @@ def quantiles(df: DataFrame, column: str, qs: list[float], accuracy: int = 10_00
     return est.select(F.explode(F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("q"), F.col("_v").alias("v"))).alias("_z")).select(
         F.col("_z.q").alias("q"), F.col("_z.v").alias("value")
     )
+
+
+ship_by_value(sys.modules[__name__])

@@ -171,4 +171,5 @@ BY_QUERY = {
     "late_transactions": LATE_TRANSACTIONS,
     "repeated_transactions": REPEATED_TRANSACTIONS,
     "balances_as_of": BALANCES_AS_OF,
+    "account_balances_stream": ACCOUNT_BALANCES,
 }

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.plans import balances, colours, enrichment, wordcount
-from keyloom.sources.records import distinct_records, read_records, spread, table_path
+from keyloom.session import fresh_location
+from keyloom.sources.records import distinct_records, read_records, spread, table_path, table_pattern
+from keyloom.streaming import jobs
 
 
 def _log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -221,3 +223,64 @@ def profile_purchase_log_export(spark: SparkSession, data_dir: str) -> DataFrame
 def read_record_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction log read with its declared schema, one row per record."""
     return distinct_records(_log(spark, data_dir, "bank_transactions"))
+
+
+# Streaming jobs, run over the whole table until it is consumed.
+
+
+def _stream_run(spark: SparkSession, job: str) -> dict[str, str]:
+    loc = fresh_location(spark, job)
+    return {"output": f"{loc}/output", "checkpoint": f"{loc}/checkpoint", "quarantine": f"{loc}/quarantine"}
+
+
+def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _stream_run(spark, "word_count_stream")
+    jobs.wait_all(jobs.start_word_count_stream(spark, table_pattern(data_dir, "text_lines"), **run))
+    return jobs.read_word_table(spark, run["output"])
+
+
+def account_balances_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _stream_run(spark, "account_balances_stream")
+    jobs.wait_all(jobs.start_account_balances_stream(spark, table_pattern(data_dir, "bank_transactions"), **run))
+    return jobs.read_balance_table(spark, run["output"])
+
+
+def account_balance_updates_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _stream_run(spark, "account_balance_updates_per_batch")
+    jobs.wait_all(jobs.start_account_balances_stream(spark, table_pattern(data_dir, "bank_transactions"), **run))
+    return jobs.read_balance_updates(spark, run["output"])
+
+
+def colour_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _stream_run(spark, "colour_counts_stream")
+    jobs.wait_all(jobs.start_colour_counts_stream(spark, table_pattern(data_dir, "colour_votes"), **run))
+    return jobs.read_colour_table(spark, run["output"])
+
+
+def current_profiles_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _stream_run(spark, "current_profiles_stream")
+    run.pop("quarantine")
+    jobs.wait_all(jobs.start_current_profiles_stream(spark, table_pattern(data_dir, "user_profiles"), **run))
+    return jobs.read_profile_table(spark, run["output"])
+
+
+def enrich_purchases_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _stream_run(spark, "enrich_purchases_stream")
+    run.pop("quarantine")
+    jobs.wait_all(
+        jobs.start_enrich_purchases_stream(
+            spark,
+            table_pattern(data_dir, "user_profiles"),
+            table_pattern(data_dir, "user_purchases"),
+            start="earliest",
+            **run,
+        )
+    )
+    return jobs.read_enriched(spark, run["output"])
+
+
+def records_from_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _stream_run(spark, "records_from_position")
+    run.pop("quarantine")
+    jobs.wait_all(jobs.start_records_from_position(spark, table_pattern(data_dir, "bank_transactions"), start="earliest", **run))
+    return spark.read.parquet(run["output"]).select("seq", "key", "value", "ts")

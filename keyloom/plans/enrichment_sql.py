@@ -103,6 +103,19 @@ SELECT DISTINCT seq, 'purchase' AS source, key, value FROM user_purchases WHERE
 
 READ_RECORD_LOG = "SELECT DISTINCT seq, key, value, ts FROM bank_transactions"
 
+ENRICH_PURCHASES_STREAM = (
+    CHANGES
+    + """
+SELECT 'left' AS output, seq, key,
+       CASE WHEN profile IS NOT NULL THEN 'Purchase= ' || value || ', UserInfo = [' || profile || ']'
+            ELSE 'Purchase=' || value || ',UserInfo=null' END AS value
+FROM at_purchase
+UNION ALL
+SELECT 'inner' AS output, seq, key, 'Purchase=' || value || ', UserInfo = [' || profile || ']' AS value
+FROM at_purchase WHERE profile IS NOT NULL
+"""
+)
+
 BY_QUERY = {
     "current_profiles": CURRENT_PROFILES,
     "compacted_profile_log": COMPACTED_PROFILE_LOG,
@@ -118,4 +131,7 @@ BY_QUERY = {
     "purchases_per_user": PURCHASES_PER_USER,
     "profile_purchase_log_export": PROFILE_PURCHASE_LOG_EXPORT,
     "read_record_log": READ_RECORD_LOG,
+    "current_profiles_stream": CURRENT_PROFILES,
+    "records_from_position": READ_RECORD_LOG,
+    "enrich_purchases_stream": ENRICH_PURCHASES_STREAM,
 }

@@ -55,4 +55,5 @@ BY_QUERY = {
     "word_count_changelog": WORD_COUNT_CHANGELOG,
     "top_words": TOP_WORDS,
     "word_counts_binary": WORD_COUNTS_BINARY,
+    "word_count_stream": WORD_COUNT,
 }

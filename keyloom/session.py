@@ -47,3 +47,17 @@ def setting(spark: SparkSession, name: str, default: int) -> int:
     """An integer tuning knob read from the session, ``spark.keyloom.<name>``."""
     value = spark.conf.get(f"spark.keyloom.{name}", None)
     return int(value) if value is not None else default
+
+
+def ship_by_value(module) -> None:
+    """Send ``module``'s functions and classes to Python workers by value.
+
+    Python processors (Pandas functions, stateful processors) are pickled on
+    the driver and rebuilt in worker processes, including the driver-side
+    runner of stateful processors, which does not see files added with
+    ``addPyFile``.  Pickling the module's code by value means workers only
+    need pandas and PySpark, not this package.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)

@@ -27,6 +27,12 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_pattern(base_dir: str, name: str) -> str:
+    """A glob matching one table file, for stream readers (which take a folder or a pattern)."""
+    path = table_path(base_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_records(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read a record log at rest with the declared schema (never inferred)."""
     return spark.read.schema(RECORD_SCHEMA).format(fmt).load(path)
