@@ -172,4 +172,5 @@ BY_QUERY = {
     "repeated_transactions": REPEATED_TRANSACTIONS,
     "balances_as_of": BALANCES_AS_OF,
     "account_balances_stream": ACCOUNT_BALANCES,
+    "account_balances_incremental": ACCOUNT_BALANCES,
 }

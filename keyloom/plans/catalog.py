@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.plans import balances, colours, enrichment, wordcount
+from keyloom.plans import balances, colours, enrichment, incremental, wordcount
 from keyloom.session import fresh_location
 from keyloom.sources.records import distinct_records, read_records, spread, table_path, table_pattern
 from keyloom.streaming import jobs
@@ -20,6 +20,10 @@ def _log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(read_records(spark, table_path(data_dir, name)))
 
 
+def _raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_records(spark, table_path(data_dir, name))
+
+
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return wordcount.word_count(_log(spark, data_dir, "text_lines"))
 
@@ -284,3 +288,21 @@ def records_from_position(spark: SparkSession, data_dir: str) -> DataFrame:
     run.pop("quarantine")
     jobs.wait_all(jobs.start_records_from_position(spark, table_pattern(data_dir, "bank_transactions"), start="earliest", **run))
     return spark.read.parquet(run["output"]).select("seq", "key", "value", "ts")
+
+
+# Daily incremental jobs, applied over every day of the table.
+
+
+def word_count_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = fresh_location(spark, "word_count_incremental")
+    return incremental.word_count_incremental(spark, _raw(spark, data_dir, "text_lines"), store)
+
+
+def account_balances_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = fresh_location(spark, "account_balances_incremental")
+    return incremental.account_balances_incremental(spark, _raw(spark, data_dir, "bank_transactions"), store)
+
+
+def profiles_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = fresh_location(spark, "profiles_upsert_merge")
+    return incremental.profiles_upsert_merge(spark, _raw(spark, data_dir, "user_profiles"), store)

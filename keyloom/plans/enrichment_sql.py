@@ -134,4 +134,5 @@ BY_QUERY = {
     "current_profiles_stream": CURRENT_PROFILES,
     "records_from_position": READ_RECORD_LOG,
     "enrich_purchases_stream": ENRICH_PURCHASES_STREAM,
+    "profiles_upsert_merge": CURRENT_PROFILES,
 }

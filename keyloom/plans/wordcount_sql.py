@@ -56,4 +56,5 @@ BY_QUERY = {
     "top_words": TOP_WORDS,
     "word_counts_binary": WORD_COUNTS_BINARY,
     "word_count_stream": WORD_COUNT,
+    "word_count_incremental": WORD_COUNT,
 }
