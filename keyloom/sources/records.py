@@ -46,8 +46,9 @@ def read_record_stream(
 ) -> DataFrame:
     """Read a folder of record files as a stream, with the declared schema.
 
-    New files are picked up in name order; ``max_files_per_trigger`` bounds
-    the size of a micro-batch.  The checkpoint of the query that consumes the
+    New files are picked up in order of their modification time;
+    ``max_files_per_trigger`` bounds the size of a micro-batch.  Jobs that
+    depend on arrival order expect files to arrive in ``seq`` order.  The checkpoint of the query that consumes the
     stream records which files were read, so a restart resumes after them.
     """
     reader = spark.readStream.schema(RECORD_SCHEMA).format(fmt)
