@@ -104,7 +104,8 @@ def running_by_key(
     in position and tiebreak must be interchangeable.  When ``distinct`` names
     columns, rows equal in the keys and those columns are copies of one
     record and only one is kept; the copies are dropped inside the shuffle
-    that partitions the rows, without a shuffle of their own.
+    that partitions the rows, without a shuffle of their own; all columns of
+    copies must be equal.
     """
     spark = df.sparkSession
     rows_per_split = rows_per_split or setting(spark, "rowsPerSplit", DEFAULT_ROWS_PER_SPLIT)
@@ -132,7 +133,9 @@ def running_by_key(
         )
 
     if distinct:
-        staged = staged.repartition(*keys, "_bucket").dropDuplicates([*keys, "_bucket", *distinct])
+        # Copies are equal in every column, so a hash distinct keeps one of each;
+        # it needs no shuffle of its own after the repartition by (keys, bucket).
+        staged = staged.repartition(*keys, "_bucket").distinct()
 
     within = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -165,6 +168,9 @@ def running_by_key(
         )
         out = local.join(side, cond, "left")
         for a in aggs:
-            out = out.withColumn(a.name, _combine(a.kind, F.col(f"_off_{a.name}"), F.col(f"{pick}{a.name}")))
+            # Rows of unsplit keys keep their window value; reading _split here also keeps
+            # this branch's shuffle identical to the totals branch's, so Spark reuses it.
+            combined = _combine(a.kind, F.col(f"_off_{a.name}"), F.col(f"{pick}{a.name}"))
+            out = out.withColumn(a.name, F.when(F.col("_split"), combined).otherwise(F.col(f"{pick}{a.name}")))
         out = out.drop(*[f"_ok{i}" for i in range(len(keys))], "_ob", "_split", *[f"_off_{a.name}" for a in aggs])
     return out.drop("_bucket", *[f"_in_{a.name}" for a in aggs], *[f"_ex_{a.name}" for a in aggs])

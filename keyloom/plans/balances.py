@@ -27,8 +27,10 @@ def _checked(records: DataFrame) -> DataFrame:
 
     The JSON is parsed before copies are removed, so the shuffle on ``seq``
     carries small columns; the value text rides along only for rejected
-    records.  Callers filter on ``reason`` after this, which also keeps the
-    filter from being pushed into (and repeating) the parse.
+    records.  Copies are dropped by ``seq`` alone (not with a distinct over
+    all columns): callers filter on ``reason`` afterwards, and a filter on a
+    grouping column would be pushed below the de-duplication and into the
+    parse, which would then be evaluated again inside the filter.
     """
     kept = records.where(F.col("key").isNotNull() & F.col("value").isNotNull())
     parsed = with_parsed_transaction(kept.select("seq", F.col("key").alias("account"), "value"))
@@ -40,7 +42,7 @@ def _checked(records: DataFrame) -> DataFrame:
         "time_ms",
         F.when(F.col("reason").isNotNull(), F.col("value")).alias("bad_value"),
     )
-    return distinct_records(slim)
+    return slim.dropDuplicates(["seq"])
 
 
 def parsed_transactions(records: DataFrame) -> DataFrame:

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from keyloom.functions.votes import ALLOWED_COLOURS, field, vote_error, vote_fields as split_vote
 from keyloom.functions.wire import long_to_bytes
 from keyloom.operators.retraction import membership_deltas, running_group_counts
-from keyloom.operators.tables import latest_by_key
 from keyloom.sources.records import distinct_records
 
 
@@ -56,9 +55,25 @@ def allowed_votes(records: DataFrame) -> DataFrame:
     return distinct_records(_valid(records))
 
 
+def _colour_index(colour: Column) -> Column:
+    """1-based position of an allowed colour, so aggregates can carry an int, not text."""
+    return F.array_position(F.array(*[F.lit(c) for c in ALLOWED_COLOURS]), colour).cast("int")
+
+
+def _colour_name(index: Column) -> Column:
+    return F.element_at(F.array(*[F.lit(c) for c in ALLOWED_COLOURS]), index)
+
+
 def latest_vote_per_user(records: DataFrame) -> DataFrame:
-    """Each user's current colour: ``(user, colour, seq)``."""
-    return latest_by_key(_valid(records), ["user"], "seq", ["colour", "seq"])
+    """Each user's current colour: ``(user, colour, seq)``.
+
+    The colour travels as its allow-list index, so both aggregates have
+    fixed-width buffers and Spark runs them as a hash aggregate.
+    """
+    latest = _valid(records).groupBy("user").agg(
+        F.max_by(_colour_index(F.col("colour")), F.col("seq")).alias("_c"), F.max("seq").alias("seq")
+    )
+    return latest.select("user", _colour_name(F.col("_c")).alias("colour"), "seq")
 
 
 def vote_deltas(records: DataFrame, rows_per_split: int | None = None) -> DataFrame:
@@ -70,15 +85,16 @@ def vote_deltas(records: DataFrame, rows_per_split: int | None = None) -> DataFr
 def count_current(valid_votes: DataFrame, order: Column | None = None) -> DataFrame:
     """``(colour, count)`` from valid votes ``(seq, user, colour)``, emptied colours at 0.
 
-    Latest vote per user, then users per colour, both partial aggregates.
-    ``order`` ranks a user's votes (default: ``seq``); the greatest wins.  The
+    Latest vote per user, then users per colour, both partial aggregates;
+    the colour is carried as its allow-list index, so with the default order
+    the first is a hash aggregate.  ``order`` ranks a user's votes (default:
+    ``seq``); the greatest wins.  The
     colours that ever had a vote are a distinct over the allow-list, so that
     side is bounded by the allow-list's size and is broadcast.
     """
     rank = F.col("seq") if order is None else order
-    current = latest_by_key(valid_votes, ["user"], rank, ["colour"]).groupBy("colour").agg(
-        F.count(F.lit(1)).alias("count")
-    )
+    latest = valid_votes.groupBy("user").agg(F.max_by(_colour_index(F.col("colour")), rank).alias("_c"))
+    current = latest.groupBy(_colour_name(F.col("_c")).alias("colour")).agg(F.count(F.lit(1)).alias("count"))
     voted = valid_votes.select("colour").distinct()
     return F.broadcast(voted).join(current, on="colour", how="left").select(
         "colour", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count")

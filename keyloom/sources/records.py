@@ -104,13 +104,13 @@ def spread(df: DataFrame, key: str = "seq") -> DataFrame:
     return df.repartition(cores, key)
 
 
-def distinct_records(df: DataFrame, seq: str | Column = "seq") -> DataFrame:
-    """One row per record: drop repeated deliveries of the same ``seq``.
-
-    Project to the columns a job needs before calling this, so that the
-    shuffle on ``seq`` carries only those.
+def distinct_records(df: DataFrame) -> DataFrame:
+    """One row per record: drop repeated deliveries.
+
+    Rows that share a ``seq`` are identical copies, so after any projection
+    and deterministic transform they are still identical, and a plain
+    distinct keeps exactly one row per ``seq``.  It plans as a hash aggregate
+    (no sort).  Project to the columns a job needs before calling this, so
+    that the shuffle carries only those.
     """
-    name = seq if isinstance(seq, str) else None
-    if name is None:
-        raise TypeError("seq must name a column")
-    return df.dropDuplicates([name])
+    return df.distinct()
