@@ -79,7 +79,7 @@ def asof_lookup(
         [Running("_asof", "last", F.col("_change"))],
         tiebreak=tiebreak,
         rows_per_split=rows_per_split,
-        distinct=[position, "_side"] if distinct else (),
+        distinct=distinct,
     )
     return carried_rows.where(F.col("_fact").isNotNull()).select(
         *[F.col(f"_fact.{c}").alias(c) for c in fact_cols],

@@ -38,7 +38,7 @@ def membership_deltas(
         [Running("_prev", "last", F.col(group))],
         inclusive=False,
         rows_per_split=rows_per_split,
-        distinct=[position],
+        distinct=True,
     )
     leave = F.struct(F.col("_prev").alias(group), F.lit(0).alias("step"), F.lit(-1).alias("delta"))
     enter = F.struct(F.col(group).alias(group), F.lit(1).alias("step"), F.lit(1).alias("delta"))

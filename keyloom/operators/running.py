@@ -95,17 +95,16 @@ def running_by_key(
     tiebreak: Sequence[Column] = (),
     inclusive: bool = True,
     rows_per_split: int | None = None,
-    distinct: Sequence[str] = (),
+    distinct: bool = False,
 ) -> DataFrame:
     """Add running aggregates per ``keys`` in order of ``position``.
 
     ``position`` names a non-null integer column that orders a key's rows;
     ``tiebreak`` columns order rows with equal position.  Rows that are equal
-    in position and tiebreak must be interchangeable.  When ``distinct`` names
-    columns, rows equal in the keys and those columns are copies of one
-    record and only one is kept; the copies are dropped inside the shuffle
-    that partitions the rows, without a shuffle of their own; all columns of
-    copies must be equal.
+    in position and tiebreak must be interchangeable.  With ``distinct``,
+    identical rows are copies of one record and only one is kept.  Copies are
+    combined in each task before any shuffle, so even a record delivered
+    millions of times reaches the window as one row per task.
     """
     spark = df.sparkSession
     rows_per_split = rows_per_split or setting(spark, "rowsPerSplit", DEFAULT_ROWS_PER_SPLIT)
@@ -133,9 +132,7 @@ def running_by_key(
         )
 
     if distinct:
-        # Copies are equal in every column, so a hash distinct keeps one of each;
-        # it needs no shuffle of its own after the repartition by (keys, bucket).
-        staged = staged.repartition(*keys, "_bucket").distinct()
+        staged = staged.distinct()
 
     within = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -87,7 +87,7 @@ def balance_changelog(transactions: DataFrame, distinct: bool = False, rows_per_
             Running("_ms", "max", F.col("time_ms")),
         ],
         rows_per_split=rows_per_split,
-        distinct=["seq"] if distinct else (),
+        distinct=distinct,
     )
     return running.select(
         "seq",
@@ -182,10 +182,13 @@ def late_transactions(records: DataFrame, rows_per_split: int | None = None) ->
 def repeated_transactions(records: DataFrame) -> DataFrame:
     """Records whose exact key and value text arrived before: ``(seq, account, first_seq)``.
 
-    The first position of each (key, value) is a partial aggregate; only the
-    repeats, a small share, are then reduced to one row per ``seq``.
+    Copies of one record are combined before any shuffle; the first position
+    of each (key, value) is a partial aggregate, and a hot (key, value) in the
+    join back is split by adaptive execution's skew handling.
     """
-    kept = records.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select("seq", "key", "value")
+    kept = distinct_records(
+        records.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select("seq", "key", "value")
+    )
     first = kept.groupBy("key", "value").agg(F.min("seq").alias("first_seq"))
     repeats = kept.join(first, on=["key", "value"]).where(F.col("seq") > F.col("first_seq"))
-    return distinct_records(repeats.select("seq", F.col("key").alias("account"), "first_seq"))
+    return repeats.select("seq", F.col("key").alias("account"), "first_seq")

@@ -184,7 +184,7 @@ def profile_history(profiles: DataFrame, rows_per_split: int | None = None) -> D
         [Running("_next", "last", F.col("seq"))],
         inclusive=False,
         rows_per_split=rows_per_split,
-        distinct=["seq"],
+        distinct=True,
     )
     return nxt.where(F.col("value").isNotNull()).select(
         F.col("key").alias("user"),
@@ -204,7 +204,7 @@ def _with_previous(profiles: DataFrame, rows_per_split: int | None) -> DataFrame
         [Running("_prev_live", "last", F.col("value").isNotNull())],
         inclusive=False,
         rows_per_split=rows_per_split,
-        distinct=["seq"],
+        distinct=True,
     )
 
 

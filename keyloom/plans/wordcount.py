@@ -60,7 +60,7 @@ def word_count_changelog(records: DataFrame, rows_per_split: int | None = None)
         [Running("count", "sum", F.lit(1).cast("long"))],
         tiebreak=[F.col("pos")],
         rows_per_split=rows_per_split,
-        distinct=["seq", "pos"],
+        distinct=True,
     ).select("seq", "pos", "word", "count")
 
 

@@ -54,7 +54,7 @@ def test_split_equals_brute_force(spark):
 
 def test_copies_dropped_inside_the_shuffle(spark):
     df = spark.createDataFrame([("a", 1, 5), ("a", 1, 5), ("a", 2, 1), ("b", 1, 2)], "k string, seq long, v long")
-    got = running_by_key(df, ["k"], "seq", [Running("t", "sum", F.col("v"))], rows_per_split=1, distinct=["seq"])
+    got = running_by_key(df, ["k"], "seq", [Running("t", "sum", F.col("v"))], rows_per_split=1, distinct=True)
     assert rows_of(got.select("k", "seq", "t")) == [("a", 1, 5), ("a", 2, 6), ("b", 1, 2)]
 
 
@@ -64,3 +64,16 @@ def test_plan_has_no_python_and_no_nested_loop(spark):
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
     assert "Python" not in plan
+
+
+def test_hot_group_of_copies_is_combined_before_the_shuffle(spark):
+    rows = [(7, "a", 1)] * 5000 + [(i, "a", 1) for i in range(8, 40)] + [(i, "b", 2) for i in range(10)]
+    df = spark.createDataFrame(rows, "seq long, k string, v long").repartition(6)
+    got = running_by_key(df, ["k"], "seq", [Running("t", "sum", F.col("v"))], rows_per_split=8, distinct=True)
+    by_key = {}
+    for k, seq, t in rows_of(got.select("k", "seq", "t")):
+        by_key.setdefault(k, []).append((seq, t))
+    assert sorted(by_key["a"]) == [(s, i + 1) for i, s in enumerate([7, *range(8, 40)])]
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    first_exchange = plan.rfind("Exchange")
+    assert "HashAggregate" in plan[first_exchange:], "copies must be combined before the first shuffle"
