@@ -76,4 +76,4 @@ def test_hot_group_of_copies_is_combined_before_the_shuffle(spark):
     assert sorted(by_key["a"]) == [(s, i + 1) for i, s in enumerate([7, *range(8, 40)])]
     # The distinct runs as a partial aggregate in each task and a final one after its shuffle.
     plan = got._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("functions=[])") >= 2, "copies must be combined before the first shuffle"
+    assert plan.count("functions=[]") >= 2, "copies must be combined before the first shuffle"
