@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyloom.functions.instants import millis_to_instant_text, millis_to_utc_date
+from keyloom.functions.instants import millis_to_instant_text, millis_to_utc_date, utc_date
 from keyloom.functions.transactions import with_parsed_transaction
 from keyloom.operators.running import Running, running_by_key
 from keyloom.operators.sketches import quantiles
@@ -192,3 +192,44 @@ def repeated_transactions(records: DataFrame) -> DataFrame:
     first = kept.groupBy("key", "value").agg(F.min("seq").alias("first_seq"))
     repeats = kept.join(first, on=["key", "value"]).where(F.col("seq") > F.col("first_seq"))
     return repeats.select("seq", F.col("key").alias("account"), "first_seq")
+
+
+def daily_closing_balances(records: DataFrame, rows_per_split: int | None = None) -> DataFrame:
+    """Each account's count, balance and time at the close of every UTC day it had a transaction.
+
+    ``(account, day, count, balance, time)``, where ``day`` is the UTC date of
+    arrival (``ts``) and the values are those after the day's last valid
+    transaction by ``seq``, as a daily statement shows them.  The running
+    values come from the changelog; the close of each day is a partial
+    ``max_by`` aggregate per (account, day).
+    """
+    parsed = _checked_with_day(records)
+    running = running_by_key(
+        parsed,
+        ["account"],
+        "seq",
+        [
+            Running("count", "sum", F.lit(1).cast("long")),
+            Running("balance", "sum", F.col("amount").cast("long")),
+            Running("_ms", "max", F.col("time_ms")),
+        ],
+        rows_per_split=rows_per_split,
+    )
+    close = running.groupBy("account", "day").agg(
+        F.max_by(F.struct("count", "balance", "_ms"), F.col("seq")).alias("_close")
+    )
+    return close.select(
+        "account",
+        "day",
+        F.col("_close.count").alias("count"),
+        F.col("_close.balance").alias("balance"),
+        millis_to_instant_text(F.greatest(F.col("_close._ms"), F.lit(0))).alias("time"),
+    )
+
+
+def _checked_with_day(records: DataFrame) -> DataFrame:
+    """Valid transactions with the UTC day of their arrival: ``(seq, account, amount, time_ms, day)``."""
+    kept = records.where(F.col("key").isNotNull() & F.col("value").isNotNull())
+    parsed = with_parsed_transaction(kept.select("seq", F.col("key").alias("account"), "value", "ts"))
+    slim = parsed.select("seq", "account", "reason", "amount", "time_ms", utc_date(F.col("ts")).alias("day"))
+    return slim.dropDuplicates(["seq"]).where(F.col("reason").isNull()).drop("reason")

@@ -8,16 +8,16 @@ becomes epoch milliseconds, rounded down.
 
 PARSED = r"""
 WITH recs AS (
-    SELECT DISTINCT seq, key, value FROM bank_transactions
+    SELECT DISTINCT seq, key, value, ts FROM bank_transactions
     WHERE key IS NOT NULL AND value IS NOT NULL
 ), valid_json AS (
-    SELECT seq, key, value, CASE WHEN json_valid(value) THEN value END AS j FROM recs
+    SELECT seq, key, value, ts, CASE WHEN json_valid(value) THEN value END AS j FROM recs
 ), doc AS (
-    SELECT seq, key, value, CASE WHEN json_type(j) = 'OBJECT' THEN j END AS obj,
+    SELECT seq, key, value, ts, CASE WHEN json_type(j) = 'OBJECT' THEN j END AS obj,
            COALESCE(json_type(j) = 'OBJECT', false) AS is_object
     FROM valid_json
 ), fields AS (
-    SELECT seq, key, value, is_object,
+    SELECT seq, key, value, ts, is_object,
            json_exists(obj, '$.amount') AS has_amount,
            json_exists(obj, '$.time') AS has_time,
            json_type(obj, '$.amount') AS amount_type,
@@ -41,7 +41,7 @@ WITH recs AS (
            END AS time_ms
     FROM fields
 ), checked AS (
-    SELECT seq, key, value,
+    SELECT seq, key, value, ts,
            CASE WHEN NOT is_object THEN 'not a json object'
                 WHEN NOT has_amount THEN 'missing amount'
                 WHEN NOT has_time THEN 'missing time'
@@ -58,7 +58,8 @@ WITH recs AS (
            time_ms
     FROM timed
 ), parsed AS (
-    SELECT seq, key AS account, amount, time_ms FROM checked WHERE reason IS NULL
+    SELECT seq, key AS account, amount, time_ms, CAST(timezone('UTC', ts) AS DATE) AS day
+    FROM checked WHERE reason IS NULL
 )
 """
 
@@ -152,12 +153,28 @@ WITH recs AS (
 SELECT seq, key AS account, first_seq FROM firsts WHERE seq > first_seq
 """
 
+DAILY_CLOSING_BALANCES = (
+    PARSED
+    + """, running AS (
+    SELECT seq, account, day,
+           CAST(count(*) OVER w AS BIGINT) AS count,
+           CAST(sum(amount) OVER w AS BIGINT) AS balance,
+           greatest(max(time_ms) OVER w, 0) AS ms,
+           row_number() OVER (PARTITION BY account, day ORDER BY seq DESC) AS from_close
+    FROM parsed
+    WINDOW w AS (PARTITION BY account ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+"""
+    + f"SELECT account, day, count, balance, {_instant_text('ms')} AS time FROM running WHERE from_close = 1"
+)
+
 # The audit point used by the registered run: midway between the first and last seq.
 MIDPOINT = "(SELECT (min(seq) + max(seq)) // 2 FROM bank_transactions)"
 
 BALANCES_AS_OF = ACCOUNT_BALANCES.replace(
     "FROM bank_transactions\n    WHERE key IS NOT NULL", f"FROM bank_transactions\n    WHERE seq <= {MIDPOINT} AND key IS NOT NULL"
 )
+assert MIDPOINT in BALANCES_AS_OF
 
 BY_QUERY = {
     "parsed_transactions": PARSED_TRANSACTIONS,
@@ -171,6 +188,7 @@ BY_QUERY = {
     "late_transactions": LATE_TRANSACTIONS,
     "repeated_transactions": REPEATED_TRANSACTIONS,
     "balances_as_of": BALANCES_AS_OF,
+    "daily_closing_balances": DAILY_CLOSING_BALANCES,
     "account_balances_stream": ACCOUNT_BALANCES,
     "account_balances_incremental": ACCOUNT_BALANCES,
 }

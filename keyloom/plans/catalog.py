@@ -109,6 +109,10 @@ def repeated_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return balances.repeated_transactions(_log(spark, data_dir, "bank_transactions"))
 
 
+def daily_closing_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    return balances.daily_closing_balances(_log(spark, data_dir, "bank_transactions"))
+
+
 def balances_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     log = _log(spark, data_dir, "bank_transactions")
     return balances.balances_as_of(log, _midpoint(log))

@@ -91,3 +91,25 @@ def test_late_repeated_and_overdrawn(spark):
     assert rows_of(balances.repeated_transactions(df)) == [(3, "a", 1)]
     assert rows_of(balances.overdrawn_accounts(df)) == [("a", 2, -7)]
     assert rows_of(balances.account_balances(df)) == [("a", 4, -7, "2024-01-01T00:00:10Z")]
+
+
+def test_daily_closing_balances(spark):
+    import datetime as dt
+
+    def at(day, hour):
+        return dt.datetime(2024, 1, day, hour, tzinfo=dt.timezone.utc)
+
+    rows = [
+        (1, "a", tx("a", 10, "2024-01-01T00:00:00Z"), at(1, 1)),
+        (2, "a", tx("a", 5, "2024-01-01T00:00:09Z"), at(1, 23)),
+        (3, "a", tx("a", -20, "2024-01-01T00:00:05Z"), at(2, 0)),
+        (4, "a", "not json", at(3, 0)),
+        (5, "b", tx("b", 7, "2024-01-02T00:00:00.5Z"), at(2, 12)),
+    ]
+    for split in (None, 1):
+        got = rows_of(balances.daily_closing_balances(records(spark, rows), rows_per_split=split))
+        assert got == [
+            ("a", dt.datetime(2024, 1, 1), 2, 15, "2024-01-01T00:00:09Z"),
+            ("a", dt.datetime(2024, 1, 2), 3, -5, "2024-01-01T00:00:09Z"),
+            ("b", dt.datetime(2024, 1, 2), 1, 7, "2024-01-02T00:00:00.500Z"),
+        ]
