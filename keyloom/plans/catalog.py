@@ -114,8 +114,8 @@ def daily_closing_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balances_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    log = _log(spark, data_dir, "bank_transactions")
-    return balances.balances_as_of(log, _midpoint(log))
+    at_seq = _midpoint(_raw(spark, data_dir, "bank_transactions"))
+    return balances.balances_as_of(_log(spark, data_dir, "bank_transactions"), at_seq)
 
 
 # Colour votes.
@@ -154,8 +154,8 @@ def colour_counts_binary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def colour_counts_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    log = _log(spark, data_dir, "colour_votes")
-    return colours.colour_counts_as_of(log, _midpoint(log))
+    at_seq = _midpoint(_raw(spark, data_dir, "colour_votes"))
+    return colours.colour_counts_as_of(_log(spark, data_dir, "colour_votes"), at_seq)
 
 
 # Profiles and purchases.

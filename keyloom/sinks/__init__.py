@@ -16,11 +16,22 @@ def append_records(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("append").format(fmt).save(path)
 
 
+def to_kafka_rows(df: DataFrame) -> DataFrame:
+    """``(key, value)`` rows in the shape Spark's Kafka sink takes.
+
+    Keys are sent as UTF-8 text; text values likewise, binary values (such
+    as 8-byte counts) as they are; null keys and values stay null.
+    """
+    value = F.col("value") if df.schema["value"].dataType.typeName() == "binary" else F.col("value").cast("string")
+    return df.select(F.col("key").cast("string").alias("key"), value.alias("value"))
+
+
 def write_kafka(df: DataFrame, bootstrap_servers: str, topic: str) -> None:
     """Publish ``(key, value)`` rows to a Kafka topic (needs the Kafka connector).
 
-    Values may be text or binary; keys are written as text.  Spark's Kafka
-    sink is at-least-once, so consumers must tolerate a replayed batch.
+    Spark's Kafka sink is at-least-once, so consumers must tolerate a replayed
+    batch.
     """
-    out = df.select(F.col("key").cast("string").alias("key"), F.col("value"))
-    out.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic).save()
+    to_kafka_rows(df).write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).option(
+        "topic", topic
+    ).save()

@@ -57,6 +57,20 @@ def read_record_stream(
     return reader.load(path)
 
 
+def kafka_to_records(raw: DataFrame) -> DataFrame:
+    """Rows of Spark's Kafka source as a record log ``(seq, key, value, ts)``.
+
+    ``seq`` is the offset, which orders a key's records while the key stays in
+    one partition; key and value bytes are decoded as UTF-8 text, nulls kept.
+    """
+    return raw.select(
+        F.col("offset").cast("long").alias("seq"),
+        F.col("key").cast("string").alias("key"),
+        F.col("value").cast("string").alias("value"),
+        F.col("timestamp").alias("ts"),
+    )
+
+
 def read_kafka_records(
     spark: SparkSession,
     bootstrap_servers: str,
@@ -64,12 +78,10 @@ def read_kafka_records(
     starting: str = "earliest",
     stream: bool = True,
 ) -> DataFrame:
-    """Read a Kafka topic as a record log.
+    """Read a Kafka topic as a record log (needs the Kafka connector).
 
-    ``seq`` is the offset, which orders a key's records while the key stays
-    in one partition.  ``starting`` is ``earliest`` or ``latest`` and applies
-    only on a first start; afterwards the query checkpoint decides.  Needs the
-    Kafka connector on the class path.
+    ``starting`` is ``earliest`` or ``latest`` and applies only on a first
+    start; afterwards the query checkpoint decides.
     """
     source = spark.readStream if stream else spark.read
     raw = (
@@ -79,12 +91,7 @@ def read_kafka_records(
         .option("startingOffsets", starting)
         .load()
     )
-    return raw.select(
-        F.col("offset").cast("long").alias("seq"),
-        F.col("key").cast("string").alias("key"),
-        F.col("value").cast("string").alias("value"),
-        F.col("timestamp").alias("ts"),
-    )
+    return kafka_to_records(raw)
 
 
 def spread(df: DataFrame, key: str = "seq") -> DataFrame:
