@@ -39,6 +39,7 @@ def asof_lookup(
     change_order: Sequence[Column] = (),
     rows_per_split: int | None = None,
     distinct: bool = False,
+    sizing: DataFrame | None = None,
 ) -> DataFrame:
     """Each fact with the last change of its key at or before its position.
 
@@ -49,6 +50,7 @@ def asof_lookup(
     position, changes go before facts; ``change_order`` orders changes that
     share a position (the last wins).  With ``distinct``, rows of one side
     that share key and position are copies of one record and count once.
+    ``sizing`` optionally gives ``(key, position)`` rows to size keys from.
     """
     fact_cols = facts.columns
     tagged_facts = facts.select(*[F.col(c) for c in fact_cols], F.lit(1 if changes_first_on_tie else 0).alias("_side"))
@@ -80,6 +82,7 @@ def asof_lookup(
         tiebreak=tiebreak,
         rows_per_split=rows_per_split,
         distinct=distinct,
+        sizing=sizing,
     )
     return carried_rows.where(F.col("_fact").isNotNull()).select(
         *[F.col(f"_fact.{c}").alias(c) for c in fact_cols],

@@ -58,9 +58,19 @@ def counts_with_retraction(deltas: DataFrame, group: str, name: str = "count") -
 
 
 def running_group_counts(
-    deltas: DataFrame, group: str, position: str = "seq", name: str = "count", rows_per_split: int | None = None
+    deltas: DataFrame,
+    group: str,
+    position: str = "seq",
+    name: str = "count",
+    rows_per_split: int | None = None,
+    sizing: DataFrame | None = None,
 ) -> DataFrame:
-    """The count of a group after every signed change, in (position, step) order."""
+    """The count of a group after every signed change, in (position, step) order.
+
+    ``sizing`` optionally gives ``(group, position)`` rows to size groups from,
+    such as the assignments the deltas were made from, so that sizing does not
+    compute the deltas a second time.
+    """
     return running_by_key(
         deltas,
         [group],
@@ -68,4 +78,5 @@ def running_group_counts(
         [Running(name, "sum", F.col("delta").cast("long"))],
         tiebreak=[F.col("step")],
         rows_per_split=rows_per_split,
+        sizing=sizing,
     )

@@ -96,6 +96,7 @@ def running_by_key(
     inclusive: bool = True,
     rows_per_split: int | None = None,
     distinct: bool = False,
+    sizing: DataFrame | None = None,
 ) -> DataFrame:
     """Add running aggregates per ``keys`` in order of ``position``.
 
@@ -105,6 +106,12 @@ def running_by_key(
     identical rows are copies of one record and only one is kept.  Copies are
     combined in each task before any shuffle, so even a record delivered
     millions of times reaches the window as one row per task.
+
+    Keys are sized with one aggregate over ``sizing`` (default: ``df``
+    itself), a frame with the same key columns and position.  Any frame
+    gives correct results, since a bucket is a non-decreasing function of
+    position within a key; a narrow scan of the raw log (key and ``seq``
+    only) sizes keys without repeating an expensive derivation of ``df``.
     """
     spark = df.sparkSession
     rows_per_split = rows_per_split or setting(spark, "rowsPerSplit", DEFAULT_ROWS_PER_SPLIT)
@@ -112,7 +119,7 @@ def running_by_key(
     keys = list(keys)
     order = [F.col(position), *tiebreak]
 
-    hot = _hot_keys(df, keys, position, rows_per_split)
+    hot = _hot_keys(df if sizing is None else sizing, keys, position, rows_per_split)
     n_hot, n_buckets = hot.agg(F.count(F.lit(1)), F.sum("_splits")).first()
     if not n_hot:
         staged = df.withColumn("_bucket", F.lit(0).cast("long"))

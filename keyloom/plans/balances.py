@@ -72,10 +72,21 @@ def fold_balances(transactions: DataFrame) -> DataFrame:
     )
 
 
-def balance_changelog(transactions: DataFrame, distinct: bool = False, rows_per_split: int | None = None) -> DataFrame:
+def _sizing(records: DataFrame) -> DataFrame:
+    """Keys and positions of the raw log, for sizing accounts without parsing JSON."""
+    return records.select(F.col("key").alias("account"), "seq")
+
+
+def balance_changelog(
+    transactions: DataFrame,
+    distinct: bool = False,
+    rows_per_split: int | None = None,
+    sizing: DataFrame | None = None,
+) -> DataFrame:
     """``(seq, account, count, balance, time)`` after every valid transaction, in seq order.
 
     With ``distinct``, rows sharing a ``seq`` are copies of one record.
+    ``sizing`` optionally gives ``(account, seq)`` rows to size accounts from.
     """
     running = running_by_key(
         transactions,
@@ -88,6 +99,7 @@ def balance_changelog(transactions: DataFrame, distinct: bool = False, rows_per_
         ],
         rows_per_split=rows_per_split,
         distinct=distinct,
+        sizing=sizing,
     )
     return running.select(
         "seq",
@@ -105,7 +117,7 @@ def account_balances(records: DataFrame) -> DataFrame:
 
 def account_balances_changelog(records: DataFrame, rows_per_split: int | None = None) -> DataFrame:
     """Each account's count, balance and time after every valid transaction."""
-    return balance_changelog(parsed_transactions(records), rows_per_split=rows_per_split)
+    return balance_changelog(parsed_transactions(records), rows_per_split=rows_per_split, sizing=_sizing(records))
 
 
 def to_keyed_json(balances: DataFrame) -> DataFrame:
@@ -149,6 +161,7 @@ def overdrawn_accounts(records: DataFrame, rows_per_split: int | None = None) ->
         "seq",
         [Running("balance", "sum", F.col("amount").cast("long"))],
         rows_per_split=rows_per_split,
+        sizing=_sizing(records),
     )
     return (
         running.where(F.col("balance") < 0)
@@ -173,6 +186,7 @@ def late_transactions(records: DataFrame, rows_per_split: int | None = None) ->
         [Running("_seen", "max", F.col("time_ms"))],
         inclusive=False,
         rows_per_split=rows_per_split,
+        sizing=_sizing(records),
     )
     return running.where(F.col("_seen") > F.col("time_ms")).select(
         "seq", "account", "time_ms", (F.col("_seen") - F.col("time_ms")).alias("behind_ms")
@@ -214,6 +228,7 @@ def daily_closing_balances(records: DataFrame, rows_per_split: int | None = None
             Running("_ms", "max", F.col("time_ms")),
         ],
         rows_per_split=rows_per_split,
+        sizing=_sizing(records),
     )
     close = running.groupBy("account", "day").agg(
         F.max_by(F.struct("count", "balance", "_ms"), F.col("seq")).alias("_close")

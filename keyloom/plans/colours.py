@@ -108,8 +108,11 @@ def colour_counts(records: DataFrame) -> DataFrame:
 
 def colour_counts_changelog(records: DataFrame, rows_per_split: int | None = None) -> DataFrame:
     """Every intermediate count ``(seq, step, colour, count)``: step 0 leaves, step 1 joins."""
-    deltas = membership_deltas(_valid(records), "user", "colour", "seq", rows_per_split=rows_per_split)
-    counts = running_group_counts(deltas, "colour", "seq", rows_per_split=rows_per_split)
+    valid = _valid(records)
+    deltas = membership_deltas(valid, "user", "colour", "seq", rows_per_split=rows_per_split)
+    counts = running_group_counts(
+        deltas, "colour", "seq", rows_per_split=rows_per_split, sizing=valid.select("colour", "seq")
+    )
     return counts.select("seq", F.col("step").cast("int").alias("step"), "colour", "count")
 
 

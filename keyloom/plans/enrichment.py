@@ -70,6 +70,7 @@ def profiles_at_purchase(profiles: DataFrame, purchases: DataFrame, rows_per_spl
     purchase, false when that record is a delete, true otherwise.
     """
     changes = profile_changes(profiles).select("seq", "key", F.col("value").alias("profile"))
+    sizing = profiles.select("key", "seq").unionByName(purchases.select("key", "seq"))
     facts = asof_lookup(
         purchase_facts(purchases),
         changes,
@@ -78,6 +79,7 @@ def profiles_at_purchase(profiles: DataFrame, purchases: DataFrame, rows_per_spl
         carry=["seq", "profile"],
         rows_per_split=rows_per_split,
         distinct=True,
+        sizing=sizing,
     )
     return facts.select(
         "seq",
