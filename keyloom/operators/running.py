@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from keyloom.session import setting
 
 DEFAULT_ROWS_PER_SPLIT = 1 << 20
-DEFAULT_BROADCAST_ROWS = 1 << 21
+DEFAULT_BROADCAST_ROWS = 1 << 18
 KINDS = ("sum", "max", "min", "last")
 
 

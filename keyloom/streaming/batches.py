@@ -14,6 +14,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from keyloom.operators.tables import latest_by_key
 
@@ -36,11 +37,49 @@ def per_batch_writer(output: str, transform: Callable[[DataFrame], DataFrame] |
     return write
 
 
+def _snapshots(output: str) -> str:
+    # A leading underscore keeps the snapshots out of the batch folders' file listing.
+    return f"{output.rstrip('/')}/_snapshots"
+
+
+def _newest_snapshot(spark: SparkSession, output: str) -> int | None:
+    try:
+        marks = spark.read.schema("upto long").json(f"{_snapshots(output)}/_done")
+    except AnalysisException:
+        return None
+    return marks.agg(F.max("upto")).first()[0]
+
+
 def read_batches(spark: SparkSession, output: str) -> DataFrame:
-    """All micro-batch outputs with their ``batch_id``."""
-    return spark.read.parquet(output)
+    """Micro-batch outputs with their ``batch_id``: the newest snapshot, then the batches after it."""
+    batches = spark.read.parquet(output)
+    upto = _newest_snapshot(spark, output)
+    if upto is None:
+        return batches
+    snapshot = spark.read.parquet(f"{_snapshots(output)}/upto={upto}").withColumn("batch_id", F.lit(upto))
+    return snapshot.unionByName(batches.where(F.col("batch_id") > upto))
 
 
 def read_latest(spark: SparkSession, output: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The current table: per key, its row from the latest micro-batch that changed it."""
     return latest_by_key(read_batches(spark, output), keys, F.col("batch_id"), columns).select(*keys, *columns)
+
+
+def compact(spark: SparkSession, output: str, keys: Sequence[str], columns: Sequence[str], order: str = "batch_id") -> int | None:
+    """Write the current table as one snapshot, so readers stop combining old batches.
+
+    The snapshot holds, per key, the row that :func:`read_latest` would pick
+    (by ``order``; delete markers included) as of the newest batch written
+    so far, and is only used once its marker is written.  Batch folders are
+    left in place.  Returns the batch id the snapshot covers.
+    """
+    rows = read_batches(spark, output)
+    upto = rows.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    current = latest_by_key(rows, keys, F.col(order) if order != "batch_id" else F.col("batch_id"), columns)
+    current.select(*keys, *[c for c in columns if c not in keys]).write.mode("overwrite").parquet(
+        f"{_snapshots(output)}/upto={upto}"
+    )
+    spark.createDataFrame([(upto,)], "upto long").coalesce(1).write.mode("append").json(f"{_snapshots(output)}/_done")
+    return upto

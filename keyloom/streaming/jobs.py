@@ -129,8 +129,8 @@ def read_balance_table(spark: SparkSession, output: str) -> DataFrame:
 
 
 def read_balance_updates(spark: SparkSession, output: str) -> DataFrame:
-    """Every emitted update ``(batch_id, account, count, balance, time)``."""
-    return read_batches(spark, output).select("batch_id", "account", "count", "balance", "time")
+    """Every emitted update ``(batch_id, account, count, balance, time)``, snapshots aside."""
+    return spark.read.parquet(output).select("batch_id", "account", "count", "balance", "time")
 
 
 # Colour counts.

@@ -158,3 +158,18 @@ def test_records_from_position(spark, data_root, tmp_path):
     got = rows_of(spark.read.parquet(args["output"]).select("seq"))
     want = sorted({(int(s),) for s in t.column("seq").to_pylist() if s > present_max}, key=repr)
     assert got == want
+
+
+def test_compaction_keeps_the_table(spark, data_root, tmp_path):
+    from keyloom.streaming.batches import compact
+
+    t = _log(data_root, "user_profiles")
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    _write_parts(t, src, [50, 100], stop=2)
+    args = dict(output=out, checkpoint=ckpt, max_files_per_trigger=1)
+    jobs.wait_all(jobs.start_current_profiles_stream(spark, src, **args))
+    assert compact(spark, out, ["user"], ["profile", "seq"], order="seq") == 1
+    _write_parts(t, src, [50, 100], start=2)
+    jobs.wait_all(jobs.start_current_profiles_stream(spark, src, **args))
+    want = enrichment.current_profiles(read_records(spark, table_path(os.path.join(data_root, "sf0.001"), "user_profiles")))
+    assert rows_of(jobs.read_profile_table(spark, out)) == rows_of(want)
