@@ -1,90 +1,127 @@
 """Batch jobs with input and output locations, runnable from the command line.
 
     spark-submit -m keyloom.jobs word_count --input lines/ --output words/ --quarantine bad/
+    spark-submit -m keyloom.jobs enrich_purchases_left --input profiles/ --purchases purchases/ --output out/
 
 Inputs are record logs ``(seq, key, value, ts)`` in Parquet (or another
-format with ``--format``), read with the declared schema.  Every job
-overwrites its output, so a rerun after a failure gives the same result.
-Jobs that can meet bad records write them, with a reason, to
-``--quarantine``.
+format with ``--format``), read with the declared schema.  Table outputs are
+overwritten, so a rerun after a failure gives the same result; keyed record
+exports are appended.  Jobs that can meet bad records write them, with a
+reason, to ``--quarantine``.
 """
 
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from keyloom.plans import balances, colours, enrichment, wordcount
-from keyloom.sinks import write_table
+from keyloom.sinks import append_records, write_table
 from keyloom.sources.records import read_records
 
+# Jobs over one log: name -> (job, quarantine of its bad records or None).
+ONE_LOG: dict[str, tuple[Callable[[DataFrame], DataFrame], Callable[[DataFrame], DataFrame] | None]] = {
+    "word_count": (wordcount.word_count, wordcount.null_lines),
+    "word_count_changelog": (wordcount.word_count_changelog, wordcount.null_lines),
+    "word_counts_binary": (wordcount.word_counts_binary, wordcount.null_lines),
+    "line_tokens": (wordcount.line_tokens, wordcount.null_lines),
+    "lowercase_lines": (wordcount.lowercase_lines, None),
+    "top_words": (wordcount.top_words, wordcount.null_lines),
+    "colour_counts": (colours.colour_counts, colours.invalid_votes),
+    "colour_counts_changelog": (colours.colour_counts_changelog, colours.invalid_votes),
+    "colour_counts_binary": (colours.colour_counts_binary, colours.invalid_votes),
+    "vote_fields": (colours.vote_fields, colours.invalid_votes),
+    "vote_deltas": (colours.vote_deltas, colours.invalid_votes),
+    "latest_vote_per_user": (colours.latest_vote_per_user, colours.invalid_votes),
+    "account_balances": (balances.account_balances, balances.rejected_transactions),
+    "account_balances_changelog": (balances.account_balances_changelog, balances.rejected_transactions),
+    "account_balances_json": (balances.account_balances_json, balances.rejected_transactions),
+    "parsed_transactions": (balances.parsed_transactions, balances.rejected_transactions),
+    "account_daily_totals": (balances.account_daily_totals, balances.rejected_transactions),
+    "daily_closing_balances": (balances.daily_closing_balances, balances.rejected_transactions),
+    "current_profiles": (enrichment.current_profiles, None),
+    "compacted_profile_log": (enrichment.compacted_profile_log, None),
+    "profile_history": (enrichment.profile_history, None),
+}
+
+# Jobs over the profile log and the purchase log.
+TWO_LOGS: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
+    "enrich_purchases_inner": enrichment.enrich_purchases_inner,
+    "enrich_purchases_left": enrichment.enrich_purchases_left,
+    "enrich_purchases_snapshot_inner": enrichment.enrich_purchases_snapshot_inner,
+    "enrich_purchases_snapshot_left": enrichment.enrich_purchases_snapshot_left,
+    "unmatched_purchases": enrichment.unmatched_purchases,
+    "enrichment_drift": enrichment.enrichment_drift,
+}
+
+# Keyed record exports, appended to their output.
+EXPORTS = {"profile_purchase_log_export": enrichment.profile_purchase_log_export}
+
+
+def run_one_log(spark: SparkSession, job: str, input_path: str, output: str, quarantine: str | None = None, fmt: str = "parquet") -> None:
+    """Run a job over one record log, writing its result and, if asked, its quarantine."""
+    build, bad = ONE_LOG[job]
+    records = read_records(spark, input_path, fmt)
+    write_table(build(records), output)
+    if quarantine and bad is not None:
+        write_table(bad(records), quarantine)
+
+
+def run_enrich_purchases(spark: SparkSession, profiles_path: str, purchases_path: str, output: str, fmt: str = "parquet") -> None:
+    """Enriched purchases as of arrival: ``<output>/inner`` and ``<output>/left``.
+
+    Both outputs come from one as-of lookup, computed once and persisted.
+    """
+    profiles, purchases = read_records(spark, profiles_path, fmt), read_records(spark, purchases_path, fmt)
+    at = enrichment.profiles_at_purchase(profiles, purchases).persist()
+    inner, left = enrichment.enrich_as_of(at)
+    write_table(inner, f"{output.rstrip('/')}/inner")
+    write_table(left, f"{output.rstrip('/')}/left")
+    at.unpersist()
 
-def _read(spark: SparkSession, path: str, fmt: str) -> DataFrame:
-    return read_records(spark, path, fmt)
+
+def run_two_logs(spark: SparkSession, job: str, profiles_path: str, purchases_path: str, output: str, fmt: str = "parquet") -> None:
+    """Run a job over the profile and purchase logs."""
+    if job == "enrich_purchases":
+        run_enrich_purchases(spark, profiles_path, purchases_path, output, fmt)
+        return
+    profiles, purchases = read_records(spark, profiles_path, fmt), read_records(spark, purchases_path, fmt)
+    if job in EXPORTS:
+        append_records(EXPORTS[job](profiles, purchases), output)
+    else:
+        write_table(TWO_LOGS[job](profiles, purchases), output)
 
 
 def run_word_count(spark: SparkSession, input_path: str, output: str, quarantine: str | None = None, fmt: str = "parquet") -> None:
-    """Word table of a line log; null lines to the quarantine."""
-    lines = _read(spark, input_path, fmt)
-    write_table(wordcount.word_count(lines), output)
-    if quarantine:
-        write_table(wordcount.null_lines(lines), quarantine)
+    run_one_log(spark, "word_count", input_path, output, quarantine, fmt)
 
 
 def run_colour_counts(spark: SparkSession, input_path: str, output: str, quarantine: str | None = None, fmt: str = "parquet") -> None:
-    """Colour table of a vote log, zero rows included; malformed votes to the quarantine."""
-    votes = _read(spark, input_path, fmt)
-    write_table(colours.colour_counts(votes), output)
-    if quarantine:
-        write_table(colours.invalid_votes(votes), quarantine)
+    run_one_log(spark, "colour_counts", input_path, output, quarantine, fmt)
 
 
 def run_account_balances(spark: SparkSession, input_path: str, output: str, quarantine: str | None = None, fmt: str = "parquet") -> None:
-    """Balance table of a transaction log; error records, with reasons, to the quarantine."""
-    tx = _read(spark, input_path, fmt)
-    write_table(balances.account_balances(tx), output)
-    if quarantine:
-        write_table(balances.rejected_transactions(tx), quarantine)
-
-
-def run_current_profiles(spark: SparkSession, input_path: str, output: str, fmt: str = "parquet") -> None:
-    """Current user table of a profile changelog."""
-    write_table(enrichment.current_profiles(_read(spark, input_path, fmt)), output)
-
-
-def run_enrich_purchases(
-    spark: SparkSession, profiles_path: str, purchases_path: str, output: str, fmt: str = "parquet"
-) -> None:
-    """Enriched purchases as of arrival: ``<output>/inner`` and ``<output>/left``.
-
-    Both outputs come from one as-of lookup, computed once and persisted.
-    """
-    profiles, purchases = _read(spark, profiles_path, fmt), _read(spark, purchases_path, fmt)
-    at = enrichment.profiles_at_purchase(profiles, purchases).persist()
-    inner, left = enrichment.enrich_as_of(at)
-    write_table(inner, f"{output.rstrip('/')}/inner")
-    write_table(left, f"{output.rstrip('/')}/left")
-    at.unpersist()
+    run_one_log(spark, "account_balances", input_path, output, quarantine, fmt)
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="keyloom.jobs", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=["word_count", "colour_counts", "account_balances", "current_profiles", "enrich_purchases"])
-    parser.add_argument("--input", required=True, help="record log; for enrich_purchases the profile log")
-    parser.add_argument("--purchases", help="purchase log (enrich_purchases)")
+    parser.add_argument("job", choices=sorted([*ONE_LOG, *TWO_LOGS, *EXPORTS, "enrich_purchases"]))
+    parser.add_argument("--input", required=True, help="the record log; for purchase jobs the profile log")
+    parser.add_argument("--purchases", help="the purchase log, for purchase jobs")
     parser.add_argument("--output", required=True)
-    parser.add_argument("--quarantine")
+    parser.add_argument("--quarantine", help="where bad records go, with their reason")
     parser.add_argument("--format", default="parquet")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"keyloom-{args.job}").getOrCreate()
-    if args.job == "enrich_purchases":
-        run_enrich_purchases(spark, args.input, args.purchases, args.output, args.format)
-    elif args.job == "current_profiles":
-        run_current_profiles(spark, args.input, args.output, args.format)
+    if args.job in ONE_LOG:
+        run_one_log(spark, args.job, args.input, args.output, args.quarantine, args.format)
     else:
-        runner = {"word_count": run_word_count, "colour_counts": run_colour_counts, "account_balances": run_account_balances}
-        runner[args.job](spark, args.input, args.output, args.quarantine, args.format)
+        if not args.purchases:
+            parser.error(f"{args.job} needs --purchases")
+        run_two_logs(spark, args.job, args.input, args.purchases, args.output, args.format)
 
 
 if __name__ == "__main__":

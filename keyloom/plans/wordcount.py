@@ -51,8 +51,13 @@ def word_count(records: DataFrame) -> DataFrame:
 
 
 def word_count_changelog(records: DataFrame, rows_per_split: int | None = None) -> DataFrame:
-    """The running count of each word after every token, ``(seq, pos, word, count)``."""
-    tokens = line_tokens(records, distinct=False).withColumnRenamed("token", "word")
+    """The running count of each word after every token, ``(seq, pos, word, count)``.
+
+    Copies of a line are dropped before tokenizing, so that shuffle carries
+    lines rather than one row per token; the running count then shuffles the
+    tokens once, by word (hot words split into ``seq`` ranges).
+    """
+    tokens = line_tokens(records).withColumnRenamed("token", "word")
     return running_by_key(
         tokens,
         ["word"],
@@ -60,7 +65,6 @@ def word_count_changelog(records: DataFrame, rows_per_split: int | None = None)
         [Running("count", "sum", F.lit(1).cast("long"))],
         tiebreak=[F.col("pos")],
         rows_per_split=rows_per_split,
-        distinct=True,
     ).select("seq", "pos", "word", "count")
 
 

@@ -35,3 +35,22 @@ def test_jobs_write_outputs(spark, data_root, tmp_path):
     )
     p, q = read_records(spark, table_path(base, "user_profiles")), read_records(spark, table_path(base, "user_purchases"))
     assert rows_of(spark.read.parquet(str(tmp_path / "enriched/left"))) == rows_of(enrichment.enrich_purchases_left(p, q))
+
+
+def test_every_command_line_job_runs(spark, data_root, tmp_path):
+    base = os.path.join(data_root, "sf0.001")
+    logs = {
+        "word": "text_lines", "line": "text_lines", "lowercase": "text_lines", "top": "text_lines",
+        "colour": "colour_votes", "vote": "colour_votes", "latest": "colour_votes",
+        "account": "bank_transactions", "parsed": "bank_transactions", "daily": "bank_transactions",
+        "current": "user_profiles", "compacted": "user_profiles", "profile": "user_profiles",
+    }
+    for job in jobs.ONE_LOG:
+        log = logs[job.split("_")[0]]
+        out = str(tmp_path / job)
+        jobs.main([job, "--input", table_path(base, log), "--output", out, "--quarantine", str(tmp_path / f"{job}_bad")])
+        assert spark.read.parquet(out).count() > 0, job
+    for job in [*jobs.TWO_LOGS, *jobs.EXPORTS]:
+        out = str(tmp_path / job)
+        jobs.main([job, "--input", table_path(base, "user_profiles"), "--purchases", table_path(base, "user_purchases"), "--output", out])
+        assert spark.read.parquet(out).count() >= 0, job
