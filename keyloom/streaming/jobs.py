@@ -286,3 +286,53 @@ def start_records_from_position(
     position = resolve_start(spark, start, checkpoint, history=None if start == "earliest" else source)
     stream = after(read_record_stream(spark, source, max_files_per_trigger=max_files_per_trigger), position)
     return [_start(stream.dropDuplicates(["seq"]), "records", checkpoint, trigger, "append", path=output)]
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run one streaming job until stopped (or, with ``--available-now``, until its input is consumed).
+
+        spark-submit -m keyloom.streaming.jobs account_balances --input logs/tx/ --output out/balances/ \\
+            --checkpoint ckpt/balances/ --quarantine out/rejected/ --every "30 seconds"
+    """
+    import argparse
+
+    from pyspark.sql import SparkSession
+
+    parser = argparse.ArgumentParser(prog="keyloom.streaming.jobs")
+    parser.add_argument("job", choices=["word_count", "account_balances", "colour_counts", "current_profiles", "enrich_purchases", "records"])
+    parser.add_argument("--input", required=True, help="the record log folder; for enrich_purchases the profile log")
+    parser.add_argument("--purchases", help="the purchase log folder (enrich_purchases)")
+    parser.add_argument("--output", required=True)
+    parser.add_argument("--checkpoint", required=True, help="a folder on a shared file system")
+    parser.add_argument("--quarantine")
+    parser.add_argument("--start", default="earliest", help="earliest, latest or a seq position (first start only)")
+    parser.add_argument("--every", default="30 seconds", help="micro-batch interval")
+    parser.add_argument("--available-now", action="store_true", help="consume what is there, then stop")
+    parser.add_argument("--max-files-per-trigger", type=int)
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName(f"keyloom-stream-{args.job}").getOrCreate()
+    trigger = AVAILABLE_NOW if args.available_now else {"processingTime": args.every}
+    common = dict(output=args.output, checkpoint=args.checkpoint, trigger=trigger, max_files_per_trigger=args.max_files_per_trigger)
+    quarantine = args.quarantine or f"{args.output.rstrip('/')}_quarantine"
+    if args.job == "word_count":
+        queries = start_word_count_stream(spark, args.input, quarantine=quarantine, **common)
+    elif args.job == "account_balances":
+        start = args.start if args.start in ("earliest", "latest") else int(args.start)
+        queries = start_account_balances_stream(spark, args.input, quarantine=quarantine, start=start, **common)
+    elif args.job == "colour_counts":
+        queries = start_colour_counts_stream(spark, args.input, quarantine=quarantine, **common)
+    elif args.job == "current_profiles":
+        queries = start_current_profiles_stream(spark, args.input, **common)
+    elif args.job == "enrich_purchases":
+        if not args.purchases:
+            parser.error("enrich_purchases needs --purchases")
+        start = args.start if args.start in ("earliest", "latest") else int(args.start)
+        queries = start_enrich_purchases_stream(spark, args.input, args.purchases, start=start, **common)
+    else:
+        start = args.start if args.start in ("earliest", "latest") else int(args.start)
+        queries = start_records_from_position(spark, args.input, start=start, **common)
+    wait_all(queries)
+
+
+if __name__ == "__main__":
+    main()

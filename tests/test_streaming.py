@@ -173,3 +173,12 @@ def test_compaction_keeps_the_table(spark, data_root, tmp_path):
     jobs.wait_all(jobs.start_current_profiles_stream(spark, src, **args))
     want = enrichment.current_profiles(read_records(spark, table_path(os.path.join(data_root, "sf0.001"), "user_profiles")))
     assert rows_of(jobs.read_profile_table(spark, out)) == rows_of(want)
+
+
+def test_command_line_stream(spark, data_root, tmp_path):
+    src = str(tmp_path / "src")
+    _write_parts(_log(data_root, "colour_votes"), src, [300])
+    out = str(tmp_path / "out")
+    jobs.main(["colour_counts", "--input", src, "--output", out, "--checkpoint", str(tmp_path / "ckpt"), "--available-now"])
+    want = colours.colour_counts(read_records(spark, table_path(os.path.join(data_root, "sf0.001"), "colour_votes")))
+    assert rows_of(jobs.read_colour_table(spark, out)) == rows_of(want)
