@@ -265,6 +265,20 @@ def colour_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_colour_table(spark, run["output"])
 
 
+def colour_counts_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _stream_run(spark, "colour_counts_changelog_stream")
+    run.pop("quarantine")
+    jobs.wait_all(jobs.start_colour_counts_changelog_stream(spark, table_pattern(data_dir, "colour_votes"), **run))
+    return jobs.read_changelog(spark, run["output"], ["seq", "step", "colour", "count"])
+
+
+def word_count_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _stream_run(spark, "word_count_changelog_stream")
+    run.pop("quarantine")
+    jobs.wait_all(jobs.start_word_count_changelog_stream(spark, table_pattern(data_dir, "text_lines"), **run))
+    return jobs.read_changelog(spark, run["output"], ["seq", "pos", "word", "count"])
+
+
 def current_profiles_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _stream_run(spark, "current_profiles_stream")
     run.pop("quarantine")

@@ -82,4 +82,5 @@ BY_QUERY = {
     "colour_counts_changelog": COLOUR_COUNTS_CHANGELOG,
     "colour_counts_as_of": COLOUR_COUNTS_AS_OF,
     "colour_counts_stream": COLOUR_COUNTS,
+    "colour_counts_changelog_stream": COLOUR_COUNTS_CHANGELOG,
 }

@@ -57,4 +57,5 @@ BY_QUERY = {
     "word_counts_binary": WORD_COUNTS_BINARY,
     "word_count_stream": WORD_COUNT,
     "word_count_incremental": WORD_COUNT,
+    "word_count_changelog_stream": WORD_COUNT_CHANGELOG,
 }

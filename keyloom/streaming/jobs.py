@@ -25,7 +25,14 @@ from keyloom.session import prepare_streaming
 from keyloom.sources.records import read_record_stream
 from keyloom.streaming.batches import per_batch_writer, read_batches, read_latest, write_batch
 from keyloom.streaming.position import after, resolve_start
-from keyloom.streaming.processors import ENRICHED_SCHEMA, VOTE_DELTA_SCHEMA, ProfileAsOf, VoteDeltas
+from keyloom.streaming.processors import (
+    ENRICHED_SCHEMA,
+    RUNNING_COUNT_SCHEMA,
+    VOTE_DELTA_SCHEMA,
+    ProfileAsOf,
+    RunningCount,
+    VoteDeltas,
+)
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -176,6 +183,80 @@ def read_colour_table(spark: SparkSession, output: str) -> DataFrame:
     return read_latest(spark, output, ["colour"], ["count"])
 
 
+def _running_counts(changes: DataFrame, key: str) -> DataFrame:
+    """``(seq, sub, key, count)`` after every change ``(seq, sub, <key>, delta)``."""
+    return (
+        changes.select("seq", F.col("sub").cast("int").alias("sub"), F.col(key).alias("key"), F.col("delta").cast("long"))
+        .groupBy("key")
+        .transformWithStateInPandas(
+            statefulProcessor=RunningCount(), outputStructType=RUNNING_COUNT_SCHEMA, outputMode="Append", timeMode="None"
+        )
+    )
+
+
+def start_colour_counts_changelog_stream(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    trigger: dict = AVAILABLE_NOW,
+    max_files_per_trigger: int | None = None,
+) -> list[StreamingQuery]:
+    """Emit every intermediate colour count as votes arrive, retraction then addition.
+
+    Two stateful steps in one query: per user, the current vote and its
+    signed changes; per colour, a running count that emits after every
+    change.  Output rows are ``(seq, step, colour, count)``, appended per
+    micro-batch.  Each colour's changes in a micro-batch go through one
+    task, so ``max_files_per_trigger`` bounds that task's work.
+    """
+    prepare_streaming(spark)
+    stream = read_record_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    ok = stream.where(F.col("value").contains(",") & vote_error(F.col("value")).isNull())
+    parts = vote_fields(F.col("value"))
+    votes = ok.select("seq", field(parts, 0).alias("user"), field(parts, 1).alias("colour")).where(
+        F.col("colour").isin(*ALLOWED_COLOURS)
+    )
+    deltas = votes.groupBy("user").transformWithStateInPandas(
+        statefulProcessor=VoteDeltas(), outputStructType=VOTE_DELTA_SCHEMA, outputMode="Append", timeMode="None"
+    )
+    counts = _running_counts(deltas.withColumnRenamed("step", "sub"), "colour").select(
+        "seq", F.col("sub").alias("step"), F.col("key").alias("colour"), "count"
+    )
+    return [_start(counts, "colour_changelog", checkpoint, trigger, "append", per_batch_writer(output))]
+
+
+def start_word_count_changelog_stream(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    trigger: dict = AVAILABLE_NOW,
+    max_files_per_trigger: int | None = None,
+) -> list[StreamingQuery]:
+    """Emit the running count of each word after every token as lines arrive.
+
+    Output rows are ``(seq, pos, word, count)``.  A repeated delivery of a
+    line is skipped by each word's state, which assumes lines arrive in
+    ``seq`` order.
+    """
+    prepare_streaming(spark)
+    stream = read_record_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    lines = stream.where(F.col("value").isNotNull()).select("seq", "value")
+    tokens = lines.select("seq", F.posexplode(split_words(lowercase(F.col("value")))).alias("sub", "_raw")).select(
+        "seq", "sub", trim_token(F.col("_raw")).alias("word"), F.lit(1).alias("delta")
+    )
+    counts = _running_counts(tokens, "word").select(
+        "seq", F.col("sub").alias("pos"), F.col("key").alias("word"), "count"
+    )
+    return [_start(counts, "word_changelog", checkpoint, trigger, "append", per_batch_writer(output))]
+
+
+def read_changelog(spark: SparkSession, output: str, columns: list[str]) -> DataFrame:
+    """All rows a changelog stream appended."""
+    return spark.read.parquet(output).select(*columns)
+
+
 # Current profiles.
 
 

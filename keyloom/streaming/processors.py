@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from keyloom.session import ship_by_value
 
 VOTE_DELTA_SCHEMA = "seq long, user string, colour string, step int, delta int"
+RUNNING_COUNT_SCHEMA = "seq long, sub int, key string, count long"
 ENRICHED_SCHEMA = "seq long, key string, value string, found boolean, profile string"
 
 
@@ -59,6 +60,40 @@ class VoteDeltas(StatefulProcessor):
         pass
 
 
+class RunningCount(StatefulProcessor):
+    """Per key: keep a count; emit it after every signed change, in (seq, sub) order.
+
+    Input rows are ``(seq, sub, delta)``; ``sub`` orders changes within one
+    record (a token's place in its line, or retraction before addition).  A
+    change at or before the last one applied is a repeated delivery.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.count = handle.getValueState("count", "count long, seq long, sub int")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        frames = [f for f in rows if len(f)]
+        if not frames:
+            return
+        changes = pd.concat(frames, ignore_index=True).sort_values(["seq", "sub"], kind="stable")
+        changes = changes.drop_duplicates(["seq", "sub"])
+        count, last_seq, last_sub = self.count.get() if self.count.exists() else (0, None, None)
+        out = []
+        for seq, sub, delta in zip(changes["seq"].tolist(), changes["sub"].tolist(), changes["delta"].tolist()):
+            if last_seq is not None and (seq, sub) <= (last_seq, last_sub):
+                continue
+            count += delta
+            last_seq, last_sub = seq, sub
+            out.append((seq, sub, key[0], count))
+        if last_seq is not None:
+            self.count.update((count, last_seq, last_sub))
+        if out:
+            yield pd.DataFrame(out, columns=["seq", "sub", "key", "count"])
+
+    def close(self) -> None:
+        pass
+
+
 class ProfileAsOf(StatefulProcessor):
     """Per user: keep the current profile; give each purchase the profile in force.
 

@@ -182,3 +182,27 @@ def test_command_line_stream(spark, data_root, tmp_path):
     jobs.main(["colour_counts", "--input", src, "--output", out, "--checkpoint", str(tmp_path / "ckpt"), "--available-now"])
     want = colours.colour_counts(read_records(spark, table_path(os.path.join(data_root, "sf0.001"), "colour_votes")))
     assert rows_of(jobs.read_colour_table(spark, out)) == rows_of(want)
+
+
+def test_changelog_streams_equal_batch(spark, data_root, tmp_path):
+    base = os.path.join(data_root, "sf0.001")
+    votes = _log(data_root, "colour_votes")
+    got = _run(
+        tmp_path / "votes",
+        lambda s, **kw: jobs.start_colour_counts_changelog_stream(spark, s, **kw),
+        lambda o: jobs.read_changelog(spark, o, ["seq", "step", "colour", "count"]),
+        votes,
+        cuts=(200, 201, 600),
+        restart_at=2,
+    )
+    assert rows_of(got) == rows_of(colours.colour_counts_changelog(read_records(spark, table_path(base, "colour_votes"))))
+    lines = _with_late_copy(_log(data_root, "text_lines"))
+    got = _run(
+        tmp_path / "lines",
+        lambda s, **kw: jobs.start_word_count_changelog_stream(spark, s, **kw),
+        lambda o: jobs.read_changelog(spark, o, ["seq", "pos", "word", "count"]),
+        lines,
+        cuts=(100, 180),
+        restart_at=1,
+    )
+    assert rows_of(got) == rows_of(wordcount.word_count_changelog(read_records(spark, table_path(base, "text_lines"))))
