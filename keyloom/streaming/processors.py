@@ -13,6 +13,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
@@ -75,20 +76,23 @@ class RunningCount(StatefulProcessor):
         frames = [f for f in rows if len(f)]
         if not frames:
             return
-        changes = pd.concat(frames, ignore_index=True).sort_values(["seq", "sub"], kind="stable")
-        changes = changes.drop_duplicates(["seq", "sub"])
+        changes = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        seq = changes["seq"].to_numpy(dtype="int64")
+        sub = changes["sub"].to_numpy(dtype="int64")
+        delta = changes["delta"].to_numpy(dtype="int64")
+        order = np.lexsort((sub, seq))
+        seq, sub, delta = seq[order], sub[order], delta[order]
+        keep = np.ones(len(seq), dtype=bool)
+        keep[1:] = (seq[1:] != seq[:-1]) | (sub[1:] != sub[:-1])
         count, last_seq, last_sub = self.count.get() if self.count.exists() else (0, None, None)
-        out = []
-        for seq, sub, delta in zip(changes["seq"].tolist(), changes["sub"].tolist(), changes["delta"].tolist()):
-            if last_seq is not None and (seq, sub) <= (last_seq, last_sub):
-                continue
-            count += delta
-            last_seq, last_sub = seq, sub
-            out.append((seq, sub, key[0], count))
         if last_seq is not None:
-            self.count.update((count, last_seq, last_sub))
-        if out:
-            yield pd.DataFrame(out, columns=["seq", "sub", "key", "count"])
+            keep &= (seq > last_seq) | ((seq == last_seq) & (sub > last_sub))
+        if not keep.any():
+            return
+        seq, sub = seq[keep], sub[keep]
+        counts = count + np.cumsum(delta[keep])
+        self.count.update((int(counts[-1]), int(seq[-1]), int(sub[-1])))
+        yield pd.DataFrame({"seq": seq, "sub": sub.astype("int32"), "key": key[0], "count": counts})
 
     def close(self) -> None:
         pass
