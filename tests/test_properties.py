@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from keyloom.plans import catalog, colours, enrichment
 from keyloom.sources.records import read_records, table_path
 from keyloom.streaming.batches import per_batch_writer, read_latest
-from keyloom.streaming.processors import ProfileAsOf, VoteDeltas
+from keyloom.streaming.processors import ProfileAsOf, RunningCount, VoteDeltas
 
 
 class _State:
@@ -95,6 +95,20 @@ def test_profile_as_of_does_not_depend_on_cuts(cuts):
     ]
 
 
+CHANGES = pd.DataFrame(
+    {"seq": [1, 1, 1, 2, 4, 4, 4, 7, 9], "sub": [0, 1, 1, 0, 0, 1, 1, 0, 3], "delta": [1, -1, -1, 1, 1, 1, 1, -1, 1]}
+)
+
+
+@settings(max_examples=60, deadline=None)
+@given(_cuts(len(CHANGES)))
+def test_running_count_does_not_depend_on_cuts(cuts):
+    bounds = [0, *cuts, len(CHANGES)]
+    frames = [CHANGES.iloc[a:b] for a, b in zip(bounds, bounds[1:])]
+    got = _drive(RunningCount, "w", frames)
+    assert got[["seq", "sub", "count"]].values.tolist() == [[1, 0, 1], [1, 1, 0], [2, 0, 1], [4, 0, 2], [4, 1, 3], [7, 0, 2], [9, 3, 3]]
+
+
 def test_invariants(spark, data_root):
     base = os.path.join(data_root, "odd")
     votes = read_records(spark, table_path(base, "colour_votes"))
