@@ -70,18 +70,16 @@ def heavy_hitters(df: DataFrame, column: str, support: float, error: float) -> D
         ]
     )
     summaries = df.select(column).where(F.col(column).isNotNull()).mapInPandas(_misra_gries(column, k), schema)
-    totals = summaries.where(F.col("item").isNull()).agg(
-        F.sum("slack").alias("slack"), F.sum("seen").alias("total"), F.lit(1).alias("_one")
-    )
-    merged = (
-        summaries.where(F.col("item").isNotNull())
-        .groupBy("item")
-        .agg(F.sum("kept").alias("kept"))
-        .withColumn("_one", F.lit(1))
+    # One keyed aggregate merges the counters and, under the null item, the per-task
+    # totals; both branches below read its (reused) shuffle, so the fold runs once.
+    merged = summaries.groupBy("item").agg(
+        F.sum("kept").alias("kept"), F.sum("slack").alias("slack"), F.sum("seen").alias("total")
     )
+    totals = merged.where(F.col("item").isNull()).select("slack", "total", F.lit(1).alias("_one"))
+    items = merged.where(F.col("item").isNotNull() & (F.col("kept") > 0)).select("item", "kept", F.lit(1).alias("_one"))
     # totals is a single row, so broadcasting it is always safe.
     return (
-        merged.join(F.broadcast(totals), on="_one")
+        items.join(F.broadcast(totals), on="_one")
         .select("item", (F.col("kept") + F.col("slack")).alias("est_count"), "total")
         .where(F.col("est_count") >= F.lit(support) * F.col("total"))
     )
