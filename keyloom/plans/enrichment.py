@@ -228,8 +228,14 @@ def live_profiles_changelog(profiles: DataFrame, rows_per_split: int | None = No
     was = F.when(F.coalesce(F.col("_prev_live"), F.lit(False)), 1).otherwise(0)
     now = F.when(F.col("value").isNotNull(), 1).otherwise(0)
     deltas = prev.select("seq", (now - was).cast("long").alias("delta"), F.lit(0).alias("_all"))
+    sizing = profiles.select(F.lit(0).alias("_all"), "seq")
     total = running_by_key(
-        deltas, ["_all"], "seq", [Running("live_profiles", "sum", F.col("delta"))], rows_per_split=rows_per_split
+        deltas,
+        ["_all"],
+        "seq",
+        [Running("live_profiles", "sum", F.col("delta"))],
+        rows_per_split=rows_per_split,
+        sizing=sizing,
     )
     return total.select("seq", "live_profiles")
 
