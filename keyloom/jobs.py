@@ -4,10 +4,11 @@
     spark-submit -m keyloom.jobs enrich_purchases_left --input profiles/ --purchases purchases/ --output out/
 
 Inputs are record logs ``(seq, key, value, ts)`` in Parquet (or another
-format with ``--format``), read with the declared schema.  Table outputs are
-overwritten, so a rerun after a failure gives the same result; keyed record
-exports are appended.  Jobs that can meet bad records write them, with a
-reason, to ``--quarantine``.
+format with ``--format``), read with the declared schema.  A table output
+must not exist yet unless ``--overwrite`` is given, which replaces it (so a
+rerun after a failure gives the same result); keyed record exports are
+appended.  Jobs that can meet bad records write them, with a reason, to
+``--quarantine``.
 """
 
 from __future__ import annotations
@@ -60,16 +61,26 @@ TWO_LOGS: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
 EXPORTS = {"profile_purchase_log_export": enrichment.profile_purchase_log_export}
 
 
-def run_one_log(spark: SparkSession, job: str, input_path: str, output: str, quarantine: str | None = None, fmt: str = "parquet") -> None:
+def run_one_log(
+    spark: SparkSession,
+    job: str,
+    input_path: str,
+    output: str,
+    quarantine: str | None = None,
+    fmt: str = "parquet",
+    overwrite: bool = False,
+) -> None:
     """Run a job over one record log, writing its result and, if asked, its quarantine."""
     build, bad = ONE_LOG[job]
     records = read_records(spark, input_path, fmt)
-    write_table(build(records), output)
+    write_table(build(records), output, overwrite=overwrite)
     if quarantine and bad is not None:
-        write_table(bad(records), quarantine)
+        write_table(bad(records), quarantine, overwrite=overwrite)
 
 
-def run_enrich_purchases(spark: SparkSession, profiles_path: str, purchases_path: str, output: str, fmt: str = "parquet") -> None:
+def run_enrich_purchases(
+    spark: SparkSession, profiles_path: str, purchases_path: str, output: str, fmt: str = "parquet", overwrite: bool = False
+) -> None:
     """Enriched purchases as of arrival: ``<output>/inner`` and ``<output>/left``.
 
     Both outputs come from one as-of lookup, computed once and persisted.
@@ -77,33 +88,44 @@ def run_enrich_purchases(spark: SparkSession, profiles_path: str, purchases_path
     profiles, purchases = read_records(spark, profiles_path, fmt), read_records(spark, purchases_path, fmt)
     at = enrichment.profiles_at_purchase(profiles, purchases).persist()
     inner, left = enrichment.enrich_as_of(at)
-    write_table(inner, f"{output.rstrip('/')}/inner")
-    write_table(left, f"{output.rstrip('/')}/left")
+    write_table(inner, f"{output.rstrip('/')}/inner", overwrite=overwrite)
+    write_table(left, f"{output.rstrip('/')}/left", overwrite=overwrite)
     at.unpersist()
 
 
-def run_two_logs(spark: SparkSession, job: str, profiles_path: str, purchases_path: str, output: str, fmt: str = "parquet") -> None:
+def run_two_logs(
+    spark: SparkSession,
+    job: str,
+    profiles_path: str,
+    purchases_path: str,
+    output: str,
+    fmt: str = "parquet",
+    overwrite: bool = False,
+) -> None:
     """Run a job over the profile and purchase logs."""
     if job == "enrich_purchases":
-        run_enrich_purchases(spark, profiles_path, purchases_path, output, fmt)
+        run_enrich_purchases(spark, profiles_path, purchases_path, output, fmt, overwrite)
         return
     profiles, purchases = read_records(spark, profiles_path, fmt), read_records(spark, purchases_path, fmt)
     if job in EXPORTS:
         append_records(EXPORTS[job](profiles, purchases), output)
     else:
-        write_table(TWO_LOGS[job](profiles, purchases), output)
+        write_table(TWO_LOGS[job](profiles, purchases), output, overwrite=overwrite)
 
 
-def run_word_count(spark: SparkSession, input_path: str, output: str, quarantine: str | None = None, fmt: str = "parquet") -> None:
-    run_one_log(spark, "word_count", input_path, output, quarantine, fmt)
+def run_word_count(spark: SparkSession, input_path: str, output: str, quarantine: str | None = None, **kw) -> None:
+    """The word table of a line log; null lines to the quarantine."""
+    run_one_log(spark, "word_count", input_path, output, quarantine, **kw)
 
 
-def run_colour_counts(spark: SparkSession, input_path: str, output: str, quarantine: str | None = None, fmt: str = "parquet") -> None:
-    run_one_log(spark, "colour_counts", input_path, output, quarantine, fmt)
+def run_colour_counts(spark: SparkSession, input_path: str, output: str, quarantine: str | None = None, **kw) -> None:
+    """The colour table of a vote log; malformed votes to the quarantine."""
+    run_one_log(spark, "colour_counts", input_path, output, quarantine, **kw)
 
 
-def run_account_balances(spark: SparkSession, input_path: str, output: str, quarantine: str | None = None, fmt: str = "parquet") -> None:
-    run_one_log(spark, "account_balances", input_path, output, quarantine, fmt)
+def run_account_balances(spark: SparkSession, input_path: str, output: str, quarantine: str | None = None, **kw) -> None:
+    """The balance table of a transaction log; error records, with reasons, to the quarantine."""
+    run_one_log(spark, "account_balances", input_path, output, quarantine, **kw)
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -114,14 +136,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output", required=True)
     parser.add_argument("--quarantine", help="where bad records go, with their reason")
     parser.add_argument("--format", default="parquet")
+    parser.add_argument("--overwrite", action="store_true", help="replace existing outputs")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"keyloom-{args.job}").getOrCreate()
     if args.job in ONE_LOG:
-        run_one_log(spark, args.job, args.input, args.output, args.quarantine, args.format)
+        run_one_log(spark, args.job, args.input, args.output, args.quarantine, args.format, args.overwrite)
     else:
         if not args.purchases:
             parser.error(f"{args.job} needs --purchases")
-        run_two_logs(spark, args.job, args.input, args.purchases, args.output, args.format)
+        run_two_logs(spark, args.job, args.input, args.purchases, args.output, args.format, args.overwrite)
 
 
 if __name__ == "__main__":

@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
-    """Write a result table; overwriting makes a rerun of a batch job idempotent."""
-    df.write.mode(mode).format(fmt).save(path)
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", overwrite: bool = False) -> None:
+    """Write a result table.
+
+    An existing table at ``path`` is an error unless ``overwrite`` is set, in
+    which case it is replaced; a rerun with ``overwrite`` gives the same table.
+    """
+    df.write.mode("overwrite" if overwrite else "errorifexists").format(fmt).save(path)
 
 
 def append_records(df: DataFrame, path: str, fmt: str = "parquet") -> None:

@@ -54,3 +54,16 @@ def test_every_command_line_job_runs(spark, data_root, tmp_path):
         out = str(tmp_path / job)
         jobs.main([job, "--input", table_path(base, "user_profiles"), "--purchases", table_path(base, "user_purchases"), "--output", out])
         assert spark.read.parquet(out).count() >= 0, job
+
+
+def test_existing_output_needs_overwrite(spark, data_root, tmp_path):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    lines = table_path(os.path.join(data_root, "sf0.001"), "text_lines")
+    out = str(tmp_path / "words")
+    jobs.run_word_count(spark, lines, out)
+    with pytest.raises(AnalysisException):
+        jobs.run_word_count(spark, lines, out)
+    jobs.run_word_count(spark, lines, out, overwrite=True)
+    assert rows_of(spark.read.parquet(out)) == rows_of(wordcount.word_count(read_records(spark, lines)))
