@@ -10,12 +10,16 @@ from tests.helpers import lines, rows_of
 
 
 def test_running_counts_of_one_line(spark):
-    got = wordcount.word_count_changelog(lines(spark, ["testing kafka kafka streams"]))
+    got = wordcount.word_count_changelog(lines(spark, ["testing spark spark streams", "to be or to"]))
     assert rows_of(got.orderBy("seq", "pos")) == [
         (1, 0, "testing", 1),
-        (1, 1, "kafka", 1),
-        (1, 2, "kafka", 2),
+        (1, 1, "spark", 1),
+        (1, 2, "spark", 2),
         (1, 3, "streams", 1),
+        (2, 0, "to", 1),
+        (2, 1, "be", 1),
+        (2, 2, "or", 1),
+        (2, 3, "to", 2),
     ]
 
 
