@@ -85,19 +85,31 @@ def vote_deltas(records: DataFrame, rows_per_split: int | None = None) -> DataFr
 def count_current(valid_votes: DataFrame, order: Column | None = None) -> DataFrame:
     """``(colour, count)`` from valid votes ``(seq, user, colour)``, emptied colours at 0.
 
-    Latest vote per user, then users per colour, both partial aggregates;
-    the colour is carried as its allow-list index, so with the default order
-    the first is a hash aggregate.  ``order`` ranks a user's votes (default:
-    ``seq``); the greatest wins.  The
-    colours that ever had a vote are a distinct over the allow-list, so that
-    side is bounded by the allow-list's size and is broadcast.
+    One linear plan, so the votes are scanned once: a partial aggregate per
+    user gives the current colour (as its allow-list index, so with the
+    default order the buffers are fixed-width and Spark hashes) and a bitmask
+    of every colour the user ever voted; an aggregate per current colour (at
+    most one row per allowed colour) counts users and unions their masks; a
+    final one-row aggregate turns the masks into the colours that ever had a
+    vote.  ``order`` ranks a user's votes (default: ``seq``); the greatest wins.
     """
     rank = F.col("seq") if order is None else order
-    latest = valid_votes.groupBy("user").agg(F.max_by(_colour_index(F.col("colour")), rank).alias("_c"))
-    current = latest.groupBy(_colour_name(F.col("_c")).alias("colour")).agg(F.count(F.lit(1)).alias("count"))
-    voted = valid_votes.select("colour").distinct()
-    return F.broadcast(voted).join(current, on="colour", how="left").select(
-        "colour", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count")
+    index = _colour_index(F.col("colour"))
+    per_user = valid_votes.groupBy("user").agg(
+        F.max_by(index, rank).alias("_c"), F.bit_or(F.call_function("shiftleft", F.lit(1), index)).alias("_ever")
+    )
+    per_colour = per_user.groupBy("_c").agg(F.count(F.lit(1)).alias("_n"), F.bit_or("_ever").alias("_mask"))
+    # per_colour has at most one row per allowed colour, so collecting it into one map is bounded.
+    summary = per_colour.agg(
+        F.bit_or("_mask").alias("_mask"), F.map_from_entries(F.collect_list(F.struct("_c", "_n"))).alias("_counts")
+    )
+    indexes = F.array(*[F.lit(i + 1) for i in range(len(ALLOWED_COLOURS))])
+    voted = summary.select(
+        F.explode(F.filter(indexes, lambda i: F.bit_get(F.col("_mask"), i) == 1)).alias("_c"), "_counts"
+    )
+    return voted.select(
+        _colour_name(F.col("_c")).alias("colour"),
+        F.coalesce(F.element_at(F.col("_counts"), F.col("_c")), F.lit(0)).cast("long").alias("count"),
     )
 
 
