@@ -11,9 +11,10 @@ cut into consecutive ranges of its position column ("buckets").  The window
 then runs per (key, bucket), and each bucket adds the combined totals of the
 buckets before it, computed from one small row per bucket.  Cold keys keep a
 single bucket and no offset.  The table of hot keys has at most
-``N / rows_per_split`` rows and the table of bucket offsets about twice that,
-so both are broadcast only under a checked row bound and joined by shuffle
-beyond it.
+``N / rows_per_split`` rows and the table of bucket offsets about twice that.
+Both are broadcast, under a checked row bound: when the counted hot keys or
+buckets would pass it, keys are split more coarsely until they fit, so the
+bound holds however large the data grows.
 
 Supported aggregates are those with an associative combine: ``sum``,
 ``max``, ``min`` and ``last`` (the last non-null value in order).  Results
@@ -84,6 +85,7 @@ def _hot_keys(df: DataFrame, keys: Sequence[str], position: str, rows_per_split:
         F.col("_lo"),
         (F.floor((F.col("_hi") - F.col("_lo")) / splits) + 1).alias("_width"),
         splits.alias("_splits"),
+        F.col("_n"),
     )
 
 
@@ -119,15 +121,21 @@ def running_by_key(
     keys = list(keys)
     order = [F.col(position), *tiebreak]
 
-    hot = _hot_keys(df if sizing is None else sizing, keys, position, rows_per_split)
-    n_hot, n_buckets = hot.agg(F.count(F.lit(1)), F.sum("_splits")).first()
+    sized = df if sizing is None else sizing
+    hot = _hot_keys(sized, keys, position, rows_per_split)
+    n_hot, n_buckets, hot_rows = hot.agg(F.count(F.lit(1)), F.sum("_splits"), F.sum("_n")).first()
+    # Both small tables are broadcast, so keep them under the bound: if the hot keys or
+    # their buckets would exceed it, split more coarsely (fewer, larger buckets).
+    while n_hot and (n_hot > broadcast_rows or n_buckets > broadcast_rows):
+        rows_per_split = max(rows_per_split * 2, -(-hot_rows // broadcast_rows))
+        hot = _hot_keys(sized, keys, position, rows_per_split)
+        n_hot, n_buckets, hot_rows = hot.agg(F.count(F.lit(1)), F.sum("_splits"), F.sum("_n")).first()
     if not n_hot:
         staged = df.withColumn("_bucket", F.lit(0).cast("long"))
     else:
-        side = F.broadcast(hot) if n_hot <= broadcast_rows else hot
         cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_hk{i}")) for i, k in enumerate(keys)])
         staged = (
-            df.join(side, cond, "left")
+            df.join(F.broadcast(hot), cond, "left")
             .withColumn(
                 "_bucket",
                 F.when(F.col("_lo").isNull(), F.lit(0).cast("long")).otherwise(
@@ -135,7 +143,7 @@ def running_by_key(
                 ),
             )
             .withColumn("_split", F.col("_lo").isNotNull())
-            .drop(*[f"_hk{i}" for i in range(len(keys))], "_lo", "_width", "_splits")
+            .drop(*[f"_hk{i}" for i in range(len(keys))], "_lo", "_width", "_splits", "_n")
         )
 
     if distinct:
@@ -165,7 +173,7 @@ def running_by_key(
             F.col("_bucket").alias("_ob"),
             *[_window_agg(a.kind, F.col(f"_tot_{a.name}")).over(before).alias(f"_off_{a.name}") for a in aggs],
         )
-        side = F.broadcast(offsets) if n_buckets <= broadcast_rows else offsets
+        side = F.broadcast(offsets)
         cond = reduce(
             lambda a, b: a & b,
             [F.col(k).eqNullSafe(F.col(f"_ok{i}")) for i, k in enumerate(keys)] + [F.col("_bucket") == F.col("_ob")],

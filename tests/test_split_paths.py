@@ -2,7 +2,7 @@
 
 With the default thresholds no key of the test tables is hot; here tiny
 thresholds make most keys hot, and a tiny broadcast bound makes the split
-tables take the shuffle-join path.
+coarsen until its tables fit under the bound.
 """
 
 from __future__ import annotations
