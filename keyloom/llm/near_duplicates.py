@@ -5,8 +5,8 @@
 2. Documents that share a band are compared with the smallest id in it, their
    hub: a star, not all pairs.  Confirmed links are joined into components.
 3. Where a band still spans several components, its members outside the hub's
-   component are compared with all others by their minima, in blocks; only
-   pairs that look alike are confirmed.  After that every pair that shares a
+   component are compared with all others in blocks: by their minima, and on
+   their full sets where those look alike.  After that every pair that shares a
    band is either compared or already connected.
 
 At the default setting, a pair at the threshold shares no band with a
@@ -145,38 +145,95 @@ def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
     return both.select("u", "v", "one", "other").mapInArrow(run, "u long, v long")
 
 
-def alike_across(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``(u, v)`` of different components in one band whose minima look alike.
+def _met_blocks(members: DataFrame, columns: list[str]) -> DataFrame:
+    """Pairs of blocks ``(band, few, others)`` of ``members (band, outside, doc_id, ...)``.
 
-    ``members (band, doc_id, component, hub_component, minima)`` are put into
-    blocks.  Only blocks of members outside the hub's component meet the other
-    blocks of their band, and a pair of blocks is compared as two matrices.
+    Only blocks of members outside the hub's component meet the blocks of their band.
+    """
+    sizes = stored(members.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS).cast("int").alias("blocks")), "band-sizes")
+    dealt = members.join(sizes, "band").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+    packed = stored(dealt.groupBy("band", "outside", "block").agg(F.collect_list(F.struct(*columns)).alias("docs")), "band-blocks")
+    few = packed.filter("outside").select("band", F.col("docs").alias("few"))
+    return few.join(packed.select("band", F.col("docs").alias("others")), "band").select("band", "few", "others")
+
+
+class _Members:
+    """One block of documents of a band."""
+
+    def __init__(self, docs: pa.StructArray) -> None:
+        self.docs = docs
+        self.ids, self.parts = docs.field("doc_id").to_numpy(), docs.field("component").to_numpy()
+        self.minima = np.frombuffer(b"".join(docs.field("minima").to_pylist()), np.uint8).reshape(len(docs), -1)
+        self.bands = docs.field("bands").flatten().to_numpy().reshape(len(docs), -1)
+
+    def like(self, other: _Members, i: int, band: int, least: float) -> np.ndarray:
+        """Members of another component whose minima look like those of ``other``'s document ``i``.
+
+        A pair that shares several bands is looked at in the first of them only.
+        """
+        near = np.flatnonzero((self.parts != other.parts[i]) & ((self.minima == other.minima[i]).sum(1) >= least))
+        same = self.bands[near] == other.bands[i]
+        return near[other.bands[i][same.argmax(1)] == band]
+
+
+def links_across(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links ``(u, v)`` between different components that share a band.
+
+    ``members`` is ``(band, doc_id, component, hub_component, bands, minima)``.
+    Minima tell first which documents have a possible partner; only their texts
+    are fetched.  Then every possible pair is confirmed on its full sets, and a
+    pair of blocks returns no more links than join its components.
     """
     share = percent / 100
     least = (share - MARGIN * (share * (1 - share) / len(_FACTORS)) ** 0.5) * len(_FACTORS)
-    outside = F.col("component") != F.col("hub_component")
-    sizes = stored(members.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS).cast("int").alias("blocks")), "band-sizes")
-    dealt = members.join(sizes, "band").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks"))).withColumn("outside", outside)
-    packed = dealt.groupBy("band", "outside", "block").agg(F.collect_list(F.struct("doc_id", "component", "minima")).alias("docs"))
-    packed = stored(packed, "band-blocks")
-    met = packed.filter("outside").select("band", F.col("docs").alias("few")).join(packed.select("band", F.col("docs").alias("others")), "band")
+    members = members.withColumn("outside", F.col("component") != F.col("hub_component")).drop("hub_component")
+    columns = ["doc_id", "component", "minima", "bands"]
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def read(docs: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            low = np.frombuffer(b"".join(docs.field("minima").to_pylist()), np.uint8).reshape(len(docs), -1)
-            return docs.field("doc_id").to_numpy(), docs.field("component").to_numpy(), low
+    def with_partner(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for band, few, others in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+                few, others = _Members(few.values), _Members(others.values)
+                near = [others.like(few, i, band, least) for i in range(len(few.ids))]
+                found = np.unique(np.concatenate([few.ids[[len(x) > 0 for x in near]], *(others.ids[x] for x in near)]))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), band)), pa.array(found)], ["band", "doc_id"])
 
+    def linked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for few, others in zip(batch.column(0), batch.column(1)):
-                (ids, parts, low), (other_ids, other_parts, other_low) = read(few.values), read(others.values)
-                found = []
-                for doc, part, own in zip(ids, parts, low):
-                    near = (other_parts != part) & ((other_low == own).sum(1) >= least)
-                    found.append(np.stack([np.maximum(doc, other_ids[near]), np.minimum(doc, other_ids[near])]))
-                pairs = np.concatenate(found, axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["u", "v"])
+            for band, few, others in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+                yield pa.RecordBatch.from_pylist(list(_confirmed_links(_Members(few.values), _Members(others.values), band, least, size, percent)), _LINK)
+
+    possible = _met_blocks(members, columns).mapInArrow(with_partner, "band long, doc_id long").distinct()
+    possible = stored(members.join(possible, ["band", "doc_id"]).join(texts, "doc_id"), "possible-partners")
+    return _met_blocks(possible, [*columns, "text"]).mapInArrow(linked, "u long, v long")
+
+
+_LINK = pa.schema([("u", pa.int64()), ("v", pa.int64())])
+
+
+def _confirmed_links(few: _Members, others: _Members, band: int, least: float, size: int, percent: int) -> Iterator[dict[str, int]]:
+    """A link for each two components that a pair of blocks joins, as long as others do not join them."""
+    sets = [shingles(t.as_py(), size) for t in others.docs.field("text").cast(pa.binary())]
+    above: dict[int, int] = {}
+
+    def top(part: int) -> int:
+        while part in above:
+            part = above[part]
+        return part
 
-    return met.select("few", "others").mapInArrow(run, "u long, v long").distinct()
+    for i, text in enumerate(few.docs.field("text").cast(pa.binary())):
+        near = others.like(few, i, band, least)
+        if not len(near):
+            continue
+        own = shingles(text.as_py(), size)
+        counts = np.array([len(sets[j]) for j in near])
+        every = np.concatenate([sets[j] for j in near])
+        hit = own[np.minimum(np.searchsorted(own, every), len(own) - 1)] == every
+        shared = np.add.reduceat(hit, np.cumsum(counts) - counts, dtype=np.int64)
+        for j in near[100 * shared >= percent * (len(own) + counts - shared)]:
+            a, b = top(int(few.parts[i])), top(int(others.parts[j]))
+            if a != b:
+                above[max(a, b)] = min(a, b)
+                yield {"u": int(few.ids[i]), "v": int(others.ids[j])}
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -206,8 +263,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     placed = stored(labelled(labelled(members, "doc_id", "component"), "hub", "hub_component"), "placed-members")
     split = placed.filter("component <> hub_component").select("band").distinct()
-    open_members = placed.join(split, "band", "left_semi").join(distinct.select("doc_id", "minima"), "doc_id")
-    more = confirmed(alike_across(open_members, percent), texts, size, percent)
+    open_members = placed.join(split, "band", "left_semi").join(distinct.select("doc_id", "minima", "bands"), "doc_id").drop("hub")
+    more = links_across(open_members, texts, size, percent)
     between = labelled(labelled(more, "u", "a"), "v", "b").select(F.col("a").alias("u"), F.col("b").alias("v")).distinct()
     merged = connected_components(between).select(F.col("node").alias("part"), "component")
 
