@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 MS_PER_DAY = 86_400_000
 
 # 'YYYY-MM-DDTHH:MM:SS', an optional fraction of 1 to 9 digits, then 'Z'.
-INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z$"
+INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z\z"
 
 
 def instant_text_to_millis(text: Column) -> Column:
@@ -25,12 +25,12 @@ def instant_text_to_millis(text: Column) -> Column:
     """
     shaped = text.rlike(INSTANT_PATTERN)
     day = F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")
-    hour = F.substring(text, 12, 2).cast("int")
-    minute = F.substring(text, 15, 2).cast("int")
-    second = F.substring(text, 18, 2).cast("int")
-    fraction = F.regexp_extract(text, r"\.(\d{1,9})Z$", 1)
+    hour = F.substring(text, 12, 2).try_cast("int")
+    minute = F.substring(text, 15, 2).try_cast("int")
+    second = F.substring(text, 18, 2).try_cast("int")
+    fraction = F.regexp_extract(text, r"\.(\d{1,9})Z\z", 1)
     millis = F.when(fraction == "", F.lit(0)).otherwise(
-        F.rpad(F.substring(fraction, 1, 3), 3, "0").cast("int")
+        F.rpad(F.substring(fraction, 1, 3), 3, "0").try_cast("int")
     )
     valid = shaped & day.isNotNull() & (hour < 24) & (minute < 60) & (second < 60)
     total = (

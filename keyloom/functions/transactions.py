@@ -28,9 +28,15 @@ MISSING_TIME = "missing time"
 BAD_TIME = "bad time"
 
 
+# A decimal number as text: digits with an optional sign, fraction and exponent.
+NUMBER_PATTERN = r"\A\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
+
+
 def lenient_amount(kind: Column, text: Column, as_long: Column) -> Column:
     """The amount as a BIGINT from its JSON type name, its text and its numeric reading."""
-    from_text = F.coalesce(text.try_cast("long"), text.try_cast("double").try_cast("long"))
+    number = F.when(text.rlike(NUMBER_PATTERN), F.trim(text))
+    # Through a decimal, because a double would round long numbers.
+    from_text = F.coalesce(number.try_cast("long"), number.try_cast("decimal(38,18)").try_cast("long"))
     return F.coalesce(F.when(kind == "STRING", from_text).otherwise(as_long), F.lit(0).cast("long"))
 
 
@@ -38,10 +44,18 @@ def with_parsed_transaction(df: DataFrame, value: str = "value") -> DataFrame:
     """Add ``reason``, ``amount`` and ``time_ms`` parsed from column ``value``.
 
     ``reason`` is null for a valid record and otherwise the first rule it
-    breaks; ``amount`` and ``time_ms`` are set only for valid records.
+    breaks; ``amount`` and ``time_ms`` are set only for valid records.  Of a
+    repeated field the last one counts.
+
+    The value is parsed as the first element of an array that has one more.
+    The parser ignores what follows a complete value, so text behind the
+    object would otherwise go unnoticed.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     cols = [F.col(c) for c in df.columns]
-    doc = df.select(*cols, F.try_parse_json(F.col(value)).alias("_doc"))
+    pair = df.select(*cols, F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit(",0]"))).alias("_pair"))
+    alone = F.try_variant_get("_pair", "$[1]", "variant").isNotNull() & F.try_variant_get("_pair", "$[2]", "variant").isNull()
+    doc = pair.select(*cols, F.when(alone, F.try_variant_get("_pair", "$[0]", "variant")).alias("_doc"))
     fields = doc.select(
         *cols,
         F.coalesce(F.schema_of_variant("_doc").startswith("OBJECT"), F.lit(False)).alias("_object"),

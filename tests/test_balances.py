@@ -113,3 +113,22 @@ def test_daily_closing_balances(spark):
             ("a", dt.datetime(2024, 1, 2), 3, -5, "2024-01-01T00:00:09Z"),
             ("b", dt.datetime(2024, 1, 2), 1, 7, "2024-01-02T00:00:00.500Z"),
         ]
+
+
+def test_values_that_only_look_valid(spark):
+    good = '{"amount":%s,"time":"2024-01-01T00:00:00Z"}'
+    rows = [
+        (1, "k", good % 1 + " junk"),
+        (2, "k", good % 1 + good % 2),
+        (3, "k", good % 1 + "," + good % 2),
+        (4, "k", '{"amount":1,"time":"2024-01-01T00:00:00Z\\n"}'),
+        (5, "k", '{"amount":1,"amount":2,"time":"2024-01-01T00:00:00Z"}'),
+        (6, "k", good % '"12d"'),
+        (7, "k", good % '"0x1p3"'),
+        (8, "k", good % '"9007199254740993.5"'),
+        (9, "k", " " + good % '"-7.9"' + " "),
+    ]
+    log = records(spark, rows)
+    assert [r[0] for r in rows_of(balances.rejected_transactions(log).select("seq"))] == [1, 2, 3, 4]
+    got = rows_of(balances.parsed_transactions(log).select("seq", "amount"))
+    assert got == [(5, 2), (6, 0), (7, 0), (8, 9007199254740993), (9, -7)]
