@@ -22,7 +22,7 @@ from keyloom.functions.votes import ALLOWED_COLOURS, field, vote_error, vote_fie
 from keyloom.operators.tables import latest_by_key
 from keyloom.plans.enrichment import inner_text, left_text
 from keyloom.session import prepare_streaming
-from keyloom.sources.records import read_record_stream
+from keyloom.sources.records import read_record_stream, read_records
 from keyloom.streaming.batches import per_batch_writer, read_batches, read_latest, write_batch
 from keyloom.streaming.position import after, resolve_start
 from keyloom.streaming.processors import (
@@ -311,6 +311,9 @@ def start_enrich_purchases_stream(
     stateful processor keeps each user's current profile and answers each
     purchase from it.  One read feeds both outputs: each micro-batch writes
     ``<output>/left`` (every purchase) and ``<output>/inner`` (hits only).
+
+    ``start`` says which purchases are enriched.  The profile table as of that
+    position is loaded first, so a purchase finds a profile from before it.
     """
     prepare_streaming(spark)
     position = resolve_start(spark, start, checkpoint, history=None if start == "earliest" else purchases_source)
@@ -320,8 +323,12 @@ def start_enrich_purchases_stream(
     facts = purchases.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select(
         "seq", "key", F.lit(1).alias("kind"), "value"
     )
+    before = None
+    if position is not None:
+        known = read_records(spark, profiles_source).where(F.col("key").isNotNull() & (F.col("seq") <= position))
+        before = latest_by_key(known, ["key"], "seq", ["value", "seq"]).select("key", "value", "seq").groupBy("key")
     enriched = changes.unionByName(facts).groupBy("key").transformWithStateInPandas(
-        statefulProcessor=ProfileAsOf(), outputStructType=ENRICHED_SCHEMA, outputMode="Append", timeMode="None"
+        statefulProcessor=ProfileAsOf(), outputStructType=ENRICHED_SCHEMA, outputMode="Append", timeMode="None", initialState=before
     )
     root = output.rstrip("/")
 
@@ -372,7 +379,7 @@ def start_records_from_position(
 def main(argv: list[str] | None = None) -> None:
     """Run one streaming job until stopped (or, with ``--available-now``, until its input is consumed).
 
-        spark-submit -m keyloom.streaming.jobs account_balances --input logs/tx/ --output out/balances/ \\
+        spark-submit --py-files keyloom.zip keyloom/streaming/jobs.py account_balances --input logs/tx/ --output out/balances/ \\
             --checkpoint ckpt/balances/ --quarantine out/rejected/ --every "30 seconds"
     """
     import argparse
@@ -386,11 +393,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output", required=True)
     parser.add_argument("--checkpoint", required=True, help="a folder on a shared file system")
     parser.add_argument("--quarantine")
-    parser.add_argument("--start", default="earliest", help="earliest, latest or a seq position (first start only)")
+    parser.add_argument("--start", help="earliest, latest or a seq position (first start only); enrich_purchases starts at the latest, others at the earliest")
     parser.add_argument("--every", default="30 seconds", help="micro-batch interval")
     parser.add_argument("--available-now", action="store_true", help="consume what is there, then stop")
     parser.add_argument("--max-files-per-trigger", type=int)
     args = parser.parse_args(argv)
+    args.start = args.start or ("latest" if args.job == "enrich_purchases" else "earliest")
     spark = SparkSession.builder.appName(f"keyloom-stream-{args.job}").getOrCreate()
     trigger = AVAILABLE_NOW if args.available_now else {"processingTime": args.every}
     common = dict(output=args.output, checkpoint=args.checkpoint, trigger=trigger, max_files_per_trigger=args.max_files_per_trigger)

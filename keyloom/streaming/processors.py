@@ -108,6 +108,11 @@ class ProfileAsOf(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.profile = handle.getValueState("profile", "seen boolean, profile string, seq long")
 
+    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
+        """Start from the profile that a user had before the stream's first record."""
+        for value, seq in zip(initialState["value"].tolist(), initialState["seq"].tolist()):
+            self.profile.update((True, value, int(seq)))
+
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         events = _gather(rows, ["seq", "kind"])
         seen, profile, last = self.profile.get() if self.profile.exists() else (False, None, None)

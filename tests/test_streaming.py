@@ -144,6 +144,26 @@ def test_enrich_purchases_stream(spark, data_root, tmp_path):
     assert rows_of(got.where("output = 'inner'").drop("output")) == rows_of(enrichment.enrich_purchases_inner(p, q))
 
 
+def test_latest_purchases_find_earlier_profiles(spark, data_root, tmp_path):
+    profiles, purchases = _log(data_root, "user_profiles"), _log(data_root, "user_purchases")
+    middle = int(purchases.column("seq")[purchases.num_rows // 2].as_py())
+    cut_p = [int((profiles.column("seq").to_numpy() <= s).sum()) for s in (middle // 2, middle)]
+    cut_q = [int((purchases.column("seq").to_numpy() <= middle).sum())]
+    root = str(tmp_path)
+    _write_parts(profiles, f"{root}/p", cut_p, stop=2)
+    _write_parts(purchases, f"{root}/q", cut_q, stop=1)
+    args = dict(output=f"{root}/out", checkpoint=f"{root}/ckpt")
+    jobs.wait_all(jobs.start_enrich_purchases_stream(spark, f"{root}/p", f"{root}/q", **args))
+    _write_parts(profiles, f"{root}/p", cut_p, start=2)
+    _write_parts(purchases, f"{root}/q", cut_q, start=1)
+    jobs.wait_all(jobs.start_enrich_purchases_stream(spark, f"{root}/p", f"{root}/q", **args))
+    got = jobs.read_enriched(spark, f"{root}/out")
+    base = os.path.join(data_root, "sf0.001")
+    p, q = (read_records(spark, table_path(base, n)) for n in ("user_profiles", "user_purchases"))
+    for output, want in (("left", enrichment.enrich_purchases_left(p, q)), ("inner", enrichment.enrich_purchases_inner(p, q))):
+        assert rows_of(got.where(f"output = '{output}'").drop("output")) == rows_of(want.where(f"seq > {middle}"))
+
+
 def test_records_from_position(spark, data_root, tmp_path):
     t = _log(data_root, "bank_transactions")
     src = str(tmp_path / "src")
