@@ -4,14 +4,18 @@ A store is a folder holding versions of the table and a log of applied
 increments::
 
     <store>/versions/v=<n>/      the full table after n merges
-    <store>/applied/increment=<id>/   one marker per applied increment, naming its version
-    <store>/quarantine/increment=<id>/  the increment's bad records
+    <store>/applied/v=<n>/            one file that lists the days merged into version n
+    <store>/quarantine/v=<n>/         the bad records of those days
 
 Applying increments reads the latest version, merges the increments'
-aggregate into it and writes version n+1, then writes their markers.  A marker that exists makes a rerun of that increment a no-op; a
-failure before the marker is written leaves only an unreferenced version
-folder, which the retry overwrites.  Readers use the version named by the
-newest marker, so they never see a half-written table.
+aggregate into it and writes version n+1, then writes one file with all of
+their days.  That file makes the merge count: a failure before it leaves only
+an unreferenced version folder, which the retry overwrites.  Readers use the
+newest version that has such a file, so they never see a half-written table.
+
+The file also says how far into each day the merge got, as the greatest
+``seq``.  Records of that day that arrive later are merged by the next run,
+and a rerun without new records is a no-op.
 
 Increments are the UTC days of the records' arrival time ``ts``.  Each merge
 rewrites the table, which is what a daily MERGE of a table-sized update costs
@@ -35,21 +39,28 @@ from keyloom.plans import balances, wordcount
 Merge = Callable[[DataFrame | None, DataFrame], DataFrame]
 
 
+APPLIED_SCHEMA = "version long, increment string, through long"
+
+
 def applied_increments(spark: SparkSession, store: str) -> DataFrame | None:
-    """The log ``(version, increment)`` of applied increments, or None if empty."""
+    """The log ``(version, increment, through)`` of applied increments, or None if empty."""
     try:
-        return spark.read.schema("version long, increment string").json(f"{store}/applied")
+        return spark.read.schema(APPLIED_SCHEMA).option("recursiveFileLookup", True).json(f"{store}/applied")
     except AnalysisException:
         return None
 
 
-def _applied(spark: SparkSession, store: str) -> tuple[set[str], int]:
-    """Ids of applied increments and the newest version (one row per increment, a small log)."""
+def _applied(spark: SparkSession, store: str) -> tuple[dict[str, int], int]:
+    """How far each increment is applied, and the newest version (a few rows per merge, a small log)."""
     log = applied_increments(spark, store)
     if log is None:
-        return set(), 0
-    rows = log.collect()
-    return {r["increment"] for r in rows}, max((r["version"] for r in rows), default=0)
+        return {}, 0
+    through: dict[str, int] = {}
+    version = 0
+    for row in log.collect():
+        through[row["increment"]] = max(row["through"], through.get(row["increment"], row["through"]))
+        version = max(version, row["version"])
+    return through, version
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame | None:
@@ -61,29 +72,28 @@ def read_store(spark: SparkSession, store: str) -> DataFrame | None:
 def apply_increments(
     spark: SparkSession,
     store: str,
-    increment_ids: list[str],
+    through: dict[str, int],
     increment: DataFrame,
     merge: Merge,
     quarantine: DataFrame | None = None,
 ) -> bool:
     """Merge the aggregate of one or more increments into the store as one new version.
 
-    Increments already in the log are refused (returns False); the caller
-    passes only pending ones.  The merge functions here are associative, so
-    merging several pending increments at once gives the table that merging
-    them one by one would.
+    ``through`` names the increments and the greatest ``seq`` of each.  If one
+    of them is already applied that far, nothing is merged (returns False).
+    The merge functions here are associative, so merging several pending
+    increments at once gives the table that merging them one by one would.
     """
     applied, version = _applied(spark, store)
-    if not increment_ids or applied & set(increment_ids):
+    if not through or any(seq <= applied.get(i, seq - 1) for i, seq in through.items()):
         return False
     current = spark.read.parquet(f"{store}/versions/v={version}") if version else None
+    version += 1
     if quarantine is not None:
-        quarantine.write.mode("overwrite").parquet(f"{store}/quarantine/version={version + 1}")
-    merge(current, increment).write.mode("overwrite").parquet(f"{store}/versions/v={version + 1}")
-    markers = spark.createDataFrame([(version + 1, i) for i in increment_ids], "version long, increment string")
-    markers.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "increment"
-    ).json(f"{store}/applied")
+        quarantine.write.mode("overwrite").parquet(f"{store}/quarantine/v={version}")
+    merge(current, increment).write.mode("overwrite").parquet(f"{store}/versions/v={version}")
+    days = spark.createDataFrame([(version, i, seq) for i, seq in through.items()], APPLIED_SCHEMA)
+    days.coalesce(1).write.mode("overwrite").json(f"{store}/applied/v={version}")
     return True
 
 
@@ -109,7 +119,7 @@ def apply_days(
     errors: Callable[[DataFrame], DataFrame] | None = None,
     one_at_a_time: bool = False,
 ) -> int:
-    """Apply every day of ``records`` not yet applied, in date order.
+    """Apply every record not yet applied, by day and in date order.
 
     A daily run finds one pending day.  After an outage several are pending;
     by default they are merged together in one new version (one job instead
@@ -117,13 +127,18 @@ def apply_days(
     Returns how many days were merged.
     """
     applied, _ = _applied(spark, store)
-    pending = [d for d in days_of(records) if d.isoformat() not in applied]
-    groups = [[d] for d in pending] if one_at_a_time else ([pending] if pending else [])
+    day = utc_date(F.col("ts"))
+    if applied:
+        known = F.create_map(*(F.lit(x) for pair in applied.items() for x in pair))
+        through = F.try_element_at(known, day.cast("string"))
+        records = records.where(through.isNull() | (F.col("seq") > through))
+    found = records.groupBy(day.alias("day")).agg(F.max("seq").alias("through")).orderBy("day").collect()
+    groups = [[r] for r in found] if one_at_a_time else ([found] if found else [])
     merged = 0
     for group in groups:
-        part = days_slice(records, group)
-        ids = [d.isoformat() for d in group]
-        if apply_increments(spark, store, ids, aggregate(part), merge, errors(part) if errors is not None else None):
+        part = days_slice(records, [r["day"] for r in group])
+        through = {r["day"].isoformat(): r["through"] for r in group}
+        if apply_increments(spark, store, through, aggregate(part), merge, errors(part) if errors is not None else None):
             merged += len(group)
     return merged
 

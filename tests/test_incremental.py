@@ -58,3 +58,24 @@ def test_profiles_late_records_do_not_revive(spark, tmp_path):
     got = incremental.profiles_upsert_merge(spark, df, store, one_at_a_time=True)
     assert rows_of(got) == [("u2", "C", 5)]
     assert rows_of(got) == rows_of(enrichment.current_profiles(df))
+
+
+def test_records_of_a_merged_day_that_come_later_are_added(spark, tmp_path):
+    import datetime as dt
+
+    when = dt.datetime(2026, 1, 5, 8, tzinfo=dt.timezone.utc)
+    store = str(tmp_path / "w")
+    morning = [(1, None, "a b", when), (2, None, "a", when)]
+    incremental.word_count_incremental(spark, records(spark, morning), store)
+    both = records(spark, [*morning, (3, None, "a c", when + dt.timedelta(hours=9))])
+    assert rows_of(incremental.word_count_incremental(spark, both, store)) == [("a", 3), ("b", 1), ("c", 1)]
+    assert rows_of(incremental.word_count_incremental(spark, both, store)) == [("a", 3), ("b", 1), ("c", 1)]
+
+
+def test_a_version_without_its_log_is_merged_again(spark, tmp_path):
+    lines = records(spark, [(1, None, "a b"), (2, None, "a")])
+    store = str(tmp_path / "w")
+    increment = wordcount.word_count(lines)
+    incremental.merge_word_counts(None, increment).write.parquet(f"{store}/versions/v=1")  # stopped before its log
+    assert incremental.read_store(spark, store) is None
+    assert rows_of(incremental.word_count_incremental(spark, lines, store)) == [("a", 2), ("b", 1)]
