@@ -1,14 +1,14 @@
 """Batch jobs with input and output locations, runnable from the command line.
 
-    spark-submit -m keyloom.jobs word_count --input lines/ --output words/ --quarantine bad/
-    spark-submit -m keyloom.jobs enrich_purchases_left --input profiles/ --purchases purchases/ --output out/
+    spark-submit --py-files keyloom.zip keyloom/jobs.py word_count --input lines/ --output words/ --quarantine bad/
+    spark-submit --py-files keyloom.zip keyloom/jobs.py enrich_purchases_left --input profiles/ --purchases purchases/ --output out/
 
 Inputs are record logs ``(seq, key, value, ts)`` in Parquet (or another
 format with ``--format``), read with the declared schema.  A table output
 must not exist yet unless ``--overwrite`` is given, which replaces it (so a
 rerun after a failure gives the same result); keyed record exports are
 appended.  Jobs that can meet bad records write them, with a reason, to
-``--quarantine``.
+``--quarantine``, by default beside the output.
 """
 
 from __future__ import annotations
@@ -134,13 +134,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--input", required=True, help="the record log; for purchase jobs the profile log")
     parser.add_argument("--purchases", help="the purchase log, for purchase jobs")
     parser.add_argument("--output", required=True)
-    parser.add_argument("--quarantine", help="where bad records go, with their reason")
+    parser.add_argument("--quarantine", help="where bad records go, with their reason; by default <output>_quarantine")
     parser.add_argument("--format", default="parquet")
     parser.add_argument("--overwrite", action="store_true", help="replace existing outputs")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"keyloom-{args.job}").getOrCreate()
     if args.job in ONE_LOG:
-        run_one_log(spark, args.job, args.input, args.output, args.quarantine, args.format, args.overwrite)
+        quarantine = args.quarantine or f"{args.output.rstrip('/')}_quarantine"
+        run_one_log(spark, args.job, args.input, args.output, quarantine, args.format, args.overwrite)
     else:
         if not args.purchases:
             parser.error(f"{args.job} needs --purchases")

@@ -2,87 +2,29 @@
 
 Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``) and
 quantiles its Greenwald-Khanna summary (``percentile_approx``); both merge
-partial sketches across tasks.  Heavy hitters use Misra-Gries summaries:
-each task folds its rows, one Arrow batch at a time, into at most ``k``
-counters, and Spark merges the per-task summaries with a keyed aggregate.
+partial sketches across tasks.  Heavy hitters use Spark's frequent-items
+sketch (``approx_top_k``), which does the same.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-import sys
-
-from keyloom.session import ship_by_value
-
-
-def _misra_gries(column: str, k: int):
-    """A task-local fold of one column into at most ``k`` Misra-Gries counters."""
-
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        slack = 0
-        seen = 0
-        for batch in batches:
-            items = batch[column]
-            seen += len(items)
-            merged = counters.add(items.value_counts(), fill_value=0).astype("int64")
-            if len(merged) > k:
-                cut = int(merged.nlargest(k + 1).iloc[-1])
-                slack += cut
-                merged = merged[merged > cut] - cut
-            counters = merged
-        yield pd.DataFrame(
-            {
-                "item": pd.Series(list(counters.index), dtype="object"),
-                "kept": counters.to_numpy(dtype="int64"),
-                "slack": pd.Series([0] * len(counters), dtype="int64"),
-                "seen": pd.Series([0] * len(counters), dtype="int64"),
-            }
-        )
-        yield pd.DataFrame({"item": pd.Series([None], dtype="object"), "kept": [0], "slack": [slack], "seen": [seen]})
-
-    return fold
 
 
 def heavy_hitters(df: DataFrame, column: str, support: float, error: float) -> DataFrame:
-    """Items whose share of rows may reach ``support``, with upper-bound counts.
+    """Items whose share of rows may reach ``support``, with their counts: ``(item, est_count, total)``.
 
-    Returns ``(item, est_count, total)``.  Every item with an exact count of
-    at least ``support * total`` is returned, and ``est_count`` lies between
-    the exact count and the exact count plus ``error * total``.  Items whose
-    estimate is below ``support * total`` are left out, so nothing with an
-    exact count below ``(support - error) * total`` is returned.  Each task
-    keeps at most ``1 / error`` counters.  Null items are not counted.
+    Every item with an exact count of at least ``support * total`` is returned,
+    and ``est_count`` lies between the exact count and the exact count plus
+    ``error * total``.  Null items are not counted.
     """
-    k = int(1 / error) + 1
-    schema = T.StructType(
-        [
-            T.StructField("item", df.schema[column].dataType, True),
-            T.StructField("kept", T.LongType(), False),
-            T.StructField("slack", T.LongType(), False),
-            T.StructField("seen", T.LongType(), False),
-        ]
-    )
-    summaries = df.select(column).where(F.col(column).isNotNull()).mapInPandas(_misra_gries(column, k), schema)
-    # One keyed aggregate merges the counters and, under the null item, the per-task
-    # totals; both branches below read its (reused) shuffle, so the fold runs once.
-    merged = summaries.groupBy("item").agg(
-        F.sum("kept").alias("kept"), F.sum("slack").alias("slack"), F.sum("seen").alias("total")
-    )
-    totals = merged.where(F.col("item").isNull()).select("slack", "total", F.lit(1).alias("_one"))
-    items = merged.where(F.col("item").isNotNull() & (F.col("kept") > 0)).select("item", "kept", F.lit(1).alias("_one"))
-    # totals is a single row, so broadcasting it is always safe.
-    return (
-        items.join(F.broadcast(totals), on="_one")
-        .select("item", (F.col("kept") + F.col("slack")).alias("est_count"), "total")
-        .where(F.col("est_count") >= F.lit(support) * F.col("total"))
-    )
+    tracked = min(int(10 / error), 1_000_000)
+    top = F.expr(f"approx_top_k(`{column}`, {int(2 / support)}, {tracked})")
+    found = df.where(F.col(column).isNotNull()).agg(top.alias("top"), F.count(F.lit(1)).alias("total"))
+    items = found.select(F.explode("top").alias("found"), "total")
+    counted = items.select(F.col("found.item").alias("item"), F.col("found.count").alias("est_count"), "total")
+    return counted.where(F.col("est_count") >= F.lit(support) * F.col("total"))
 
 
 def distinct_estimate(df: DataFrame, column: str, rsd: float = 0.01) -> DataFrame:
@@ -96,6 +38,3 @@ def quantiles(df: DataFrame, column: str, qs: list[float], accuracy: int = 10_00
     return est.select(F.explode(F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("q"), F.col("_v").alias("v"))).alias("_z")).select(
         F.col("_z.q").alias("q"), F.col("_z.v").alias("value")
     )
-
-
-ship_by_value(sys.modules[__name__])

@@ -12,15 +12,11 @@ from pyspark.sql import functions as F
 
 from keyloom.plans import balances, colours, enrichment, incremental, wordcount
 from keyloom.session import fresh_location
-from keyloom.sources.records import distinct_records, read_records, spread, table_path, table_pattern
+from keyloom.sources.records import distinct_records, read_records, table_path, table_pattern
 from keyloom.streaming import jobs
 
 
 def _log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spread(read_records(spark, table_path(data_dir, name)))
-
-
-def _raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_records(spark, table_path(data_dir, name))
 
 
@@ -114,7 +110,7 @@ def daily_closing_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balances_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    at_seq = _midpoint(_raw(spark, data_dir, "bank_transactions"))
+    at_seq = _midpoint(_log(spark, data_dir, "bank_transactions"))
     return balances.balances_as_of(_log(spark, data_dir, "bank_transactions"), at_seq)
 
 
@@ -154,7 +150,7 @@ def colour_counts_binary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def colour_counts_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    at_seq = _midpoint(_raw(spark, data_dir, "colour_votes"))
+    at_seq = _midpoint(_log(spark, data_dir, "colour_votes"))
     return colours.colour_counts_as_of(_log(spark, data_dir, "colour_votes"), at_seq)
 
 
@@ -313,14 +309,14 @@ def records_from_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     store = fresh_location(spark, "word_count_incremental")
-    return incremental.word_count_incremental(spark, _raw(spark, data_dir, "text_lines"), store)
+    return incremental.word_count_incremental(spark, _log(spark, data_dir, "text_lines"), store)
 
 
 def account_balances_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     store = fresh_location(spark, "account_balances_incremental")
-    return incremental.account_balances_incremental(spark, _raw(spark, data_dir, "bank_transactions"), store)
+    return incremental.account_balances_incremental(spark, _log(spark, data_dir, "bank_transactions"), store)
 
 
 def profiles_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     store = fresh_location(spark, "profiles_upsert_merge")
-    return incremental.profiles_upsert_merge(spark, _raw(spark, data_dir, "user_profiles"), store)
+    return incremental.profiles_upsert_merge(spark, _log(spark, data_dir, "user_profiles"), store)

@@ -249,11 +249,11 @@ def purchases_per_user(purchases: DataFrame) -> DataFrame:
     return pairs.groupBy(F.col("key").alias("user")).agg(F.count(F.lit(1)).alias("purchases"))
 
 
-def daily_buyers_approx(purchases: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct buyers per UTC day of arrival (HyperLogLog++, 1% standard error)."""
+def daily_buyers_approx(purchases: DataFrame, precision: int = 14) -> DataFrame:
+    """Estimated distinct buyers per UTC day of arrival (HyperLogLog, under 1% standard error, exact on small days)."""
     facts = purchases.where(F.col("key").isNotNull() & F.col("value").isNotNull())
     return facts.groupBy(utc_date(F.col("ts")).alias("day")).agg(
-        F.greatest(F.approx_count_distinct("key", rsd), F.lit(1)).cast("long").alias("buyers")
+        F.hll_sketch_estimate(F.hll_sketch_agg("key", precision)).alias("buyers")
     )
 
 

@@ -15,16 +15,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     It comes from ``spark.checkpoint.dir`` (or the context's checkpoint
     folder).  On a cluster this must be a shared file system such as HDFS or
     an object store, so that a lost executor or a restarted driver finds its
-    state again.
+    state again.  Without that setting it lies beside the session's tables,
+    under ``spark.sql.warehouse.dir``.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(HDFS, S3, ...) before running stateful or incremental jobs"
-        )
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
     return root.rstrip("/")
 
 

@@ -60,11 +60,12 @@ def read_record_stream(
 def kafka_to_records(raw: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source as a record log ``(seq, key, value, ts)``.
 
-    ``seq`` is the offset, which orders a key's records while the key stays in
-    one partition; key and value bytes are decoded as UTF-8 text, nulls kept.
+    ``seq`` is made of the offset and, in its last 16 bits, the partition.  It
+    never repeats within a topic and orders a key's records while the key stays
+    in one partition.  Key and value bytes are decoded as UTF-8 text, nulls kept.
     """
     return raw.select(
-        F.col("offset").cast("long").alias("seq"),
+        (F.shiftleft(F.col("offset").cast("long"), 16) + F.col("partition")).alias("seq"),
         F.col("key").cast("string").alias("key"),
         F.col("value").cast("string").alias("value"),
         F.col("timestamp").alias("ts"),
@@ -94,23 +95,6 @@ def read_kafka_records(
     return kafka_to_records(raw)
 
 
-def spread(df: DataFrame, key: str = "seq") -> DataFrame:
-    """Spread a batch scan that yields fewer tasks than the session has cores.
-
-    A large input already arrives in many splits and is returned unchanged.
-    A small one (a single file or row group) would otherwise run everything
-    before its first shuffle in one task; it is hash-partitioned by ``key``
-    instead, which also places the copies of a record together, so a later
-    :func:`distinct_records` on ``key`` needs no shuffle of its own.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, key)
-
-
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per record: drop repeated deliveries.
 

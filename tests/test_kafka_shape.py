@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from keyloom.plans import balances
 from keyloom.functions.wire import long_to_bytes
 from keyloom.sinks import to_kafka_rows
 from keyloom.sources.records import RECORD_SCHEMA, kafka_to_records
@@ -26,7 +27,15 @@ def test_kafka_rows_become_records(spark):
     )
     got = kafka_to_records(raw)
     assert got.schema == RECORD_SCHEMA
-    assert [r[:3] for r in rows_of(got)] == [(5, "AC1", '{"amount":1}'), (6, None, "line"), (7, "u1", None)]
+    assert [r[:3] for r in rows_of(got)] == [(5 << 16, "AC1", '{"amount":1}'), (6 << 16, None, "line"), ((7 << 16) + 1, "u1", None)]
+
+
+def test_partitions_with_equal_offsets_all_count(spark):
+    when = dt.datetime(2026, 1, 5, tzinfo=dt.timezone.utc)
+    value = b'{"amount":1,"time":"2026-01-05T00:00:00Z"}'
+    raw = spark.createDataFrame([(b"AC%d" % p, value, "t", p, o, when, 0) for p in range(3) for o in range(4)], KAFKA_SCHEMA)
+    got = rows_of(balances.account_balances(kafka_to_records(raw)).select("account", "count"))
+    assert got == [("AC0", 4), ("AC1", 4), ("AC2", 4)]
 
 
 def test_counts_go_out_as_eight_bytes(spark):
