@@ -35,7 +35,7 @@ PRE_TOKENS = regex.compile(
 _TWO_SPACES = re.compile(r"\s\s")
 _NEVER = 1 << 62
 BLOCK_CHARS = 1 << 16
-CACHED_SEGMENTS = 400_000
+CACHED_SEGMENTS = 250_000
 
 
 def byte_characters() -> dict[str, int]:

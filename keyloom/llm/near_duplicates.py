@@ -31,7 +31,7 @@ BANDS, BAND_ROWS = 30, 5
 BLOCK_DOCUMENTS = 512
 #: Share of equal minima below which a pair is not confirmed: five standard errors under the threshold.
 MARGIN = 5
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 200_000
 _random = np.random.default_rng(20_240_229)
 _FACTORS = _random.integers(0, 1 << 63, BANDS * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _ADDENDS = _random.integers(0, 1 << 63, BANDS * BAND_ROWS, dtype=np.uint64)

@@ -229,7 +229,8 @@ def repeated_pieces(docs: DataFrame, length: int, spread: DataFrame) -> tuple[Da
     """``(doc_id, found)`` for documents with repeats, and the frequent anchors.
 
     ``found`` lists the repeated pieces of the document with their spans.
-    ``spread`` is ``docs`` partitioned by ``doc_id``.
+    ``spread`` is ``docs`` partitioned by ``doc_id``.  It is joined in the same
+    way here and by the caller, so its texts are shuffled once for both.
     """
     sc = docs.sparkSession.sparkContext
     none = sc.broadcast(np.empty(0, np.uint64))
@@ -258,6 +259,8 @@ def repeated_pieces(docs: DataFrame, length: int, spread: DataFrame) -> tuple[Da
     def texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, text, asked in zip(*(batch.column(n) for n in ("doc_id", "text", "wanted"))):
+                if not asked.is_valid:
+                    continue
                 data, asked = text.as_py().encode("utf-8"), asked.values
                 key, piece, first, count = pieces(data, length, frequent.value)
                 known, at = np.unique(piece.view(np.int64), return_index=True)
@@ -266,7 +269,7 @@ def repeated_pieces(docs: DataFrame, length: int, spread: DataFrame) -> tuple[Da
                 columns = [asked.field("anchor"), asked.field("piece"), asked.field("times"), pa.array([doc.as_py()] * len(at), pa.int64()), pa.array(out, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["anchor", "piece", "times", "first", "text"])
 
-    read = spread.join(wanted, "doc_id").select("doc_id", "text", "wanted")
+    read = spread.join(wanted, "doc_id", "left").select(*spread.columns, "wanted")
     read = read.mapInArrow(texts, "anchor long, piece long, times long, first long, text binary")
     decided = _ordered(read, length).filter(F.size("spans") > 0).unionByName(alone)
     found = rows.select("anchor", "piece", "doc_id").join(decided, ["anchor", "piece"])
@@ -300,12 +303,15 @@ def covered_bytes(data: bytes, doc: int, found: pa.Array | None, length: int, fr
     return np.cumsum(covered[:-1]) > 0
 
 
-def _cut(docs: DataFrame, length: int, keep_first: bool, schema: str, result) -> DataFrame:
-    """Apply ``result(data, mask)`` to every document; it returns a tuple in the order of ``schema``."""
-    rows = docs.select("doc_id", "text")
+def _cut(rows: DataFrame, length: int, keep_first: bool, schema: str, result) -> DataFrame:
+    """Apply ``result(data, mask)`` to every row of ``rows (doc_id, text, ...)``.
+
+    It returns a tuple in the order of ``schema``, which takes the text's place.
+    """
     spread = rows.repartition("doc_id")
-    found, frequent = repeated_pieces(rows.filter("doc_id IS NOT NULL AND text IS NOT NULL"), length, spread)
+    found, frequent = repeated_pieces(rows.filter("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text"), length, spread)
     names = [c.split()[0] for c in schema.split(", ")]
+    others = [c for c in rows.columns if c != "text"]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -314,20 +320,20 @@ def _cut(docs: DataFrame, length: int, keep_first: bool, schema: str, result) ->
                 data = (text.as_py() or "").encode("utf-8")
                 mask = covered_bytes(data, doc.as_py(), pieces_found.values, length, frequent.value, keep_first)
                 out.append(result(data, mask))
-            columns = [pa.array(c) for c in zip(*out)] if out else []
-            if columns:
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", *names])
+            if out:
+                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), *(pa.array(c) for c in zip(*out))], [*others, *names])
 
-    return spread.join(found, "doc_id", "left").select("doc_id", "text", "found").mapInArrow(run, f"doc_id long, {schema}")
+    kinds = [f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in others]
+    return spread.join(found, "doc_id", "left").select(*rows.columns, "found").mapInArrow(run, ", ".join([*kinds, schema]))
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``(doc_id, text)`` without later copies of passages of ``length`` bytes or more.
+    """``docs (doc_id, text, ...)`` without later copies of passages of ``length`` bytes or more.
 
     The first copy stays: that in the document with the smallest id, and in it
     the one that comes first.  Copies are judged on the input.  Characters are
-    never cut apart.  Null texts come back empty; rows without an id, and
-    texts shorter than ``length``, come back as they are.
+    never cut apart.  Null texts, rows without an id, texts shorter than
+    ``length`` and all other columns come back as they are.
     """
 
     def kept(data: bytes, mask: np.ndarray) -> tuple[str]:
@@ -338,7 +344,11 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         whole = np.repeat(np.logical_and.reduceat(mask, lead), np.diff(np.r_[lead, len(data)]))
         return (np.frombuffer(data, np.uint8)[~whole].tobytes().decode("utf-8"),)
 
-    return _cut(docs, length, True, "text string", kept)
+    others = [F.col(c).alias(f"_{i}") for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")]
+    rows = docs.select("doc_id", "text", F.struct(F.col("text").isNull().alias("empty"), *others).alias("row"))
+    cut = _cut(rows, length, True, "text string", kept)
+    own = {"doc_id": F.col("doc_id"), "text": F.when(~F.col("row.empty"), F.col("text"))}
+    return cut.select(*((own[c] if c in own else F.col(f"row._{i}")).alias(c) for i, c in enumerate(docs.columns)))
 
 
 def repeat_digests(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -354,4 +364,4 @@ def repeat_digests(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         spans = int(np.count_nonzero(mask[1:] & ~mask[:-1]) + (len(mask) > 0 and mask[0]))
         return len(data), len(data) - len(left), spans, hashlib.sha256(left).hexdigest()
 
-    return _cut(docs, length, False, "n_bytes long, n_removed long, n_spans long, kept_sha256 string", digest)
+    return _cut(docs.select("doc_id", "text"), length, False, "n_bytes long, n_removed long, n_spans long, kept_sha256 string", digest)

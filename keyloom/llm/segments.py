@@ -14,7 +14,7 @@ from collections.abc import Callable, Mapping
 
 from keyloom.llm.bpe import byte_characters
 
-CACHED_SEGMENTS = 600_000
+CACHED_SEGMENTS = 300_000
 _AS_CHARACTER = {b: c for c, b in byte_characters().items()}
 
 
