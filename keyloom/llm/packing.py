@@ -21,7 +21,7 @@ from keyloom.llm.tables import stored
 
 SEQUENCE_TOKENS = 4096
 OPEN_SEQUENCES = 16_384
-PIECES_PER_TASK = 1 << 16
+PIECES_PER_TASK = 1 << 14
 
 
 class Packer:
