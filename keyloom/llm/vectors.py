@@ -77,8 +77,9 @@ def build_index(vectors: DataFrame, pivots: int = PIVOTS) -> tuple[DataFrame, In
 
     Pivots are ``pivots`` vectors drawn by a hash of their id; every vector is
     filed.  Returns the stored rows ``(ring_key, block, vec_id, vector)`` and
-    the index.  Rings hold about equally many vectors, and a ring is split
-    into blocks of about :data:`BLOCK_VECTORS`, also when many vectors are equal.
+    the index.  A pivot has at most :data:`RINGS` rings with about equally many
+    vectors, fewer if they would not fill a block.  A ring is split into blocks
+    of about :data:`BLOCK_VECTORS`, also when many vectors are equal.
     """
     square = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double"))
     size = vectors.agg(F.max(square).alias("square"), F.max(F.size("vector")).alias("width")).first()
@@ -99,7 +100,7 @@ def build_index(vectors: DataFrame, pivots: int = PIVOTS) -> tuple[DataFrame, In
     cells = filed.groupBy("pivot", "cell").agg(F.count(F.lit(1)).alias("n"), F.min("away").alias("low"), F.max("away").alias("high"))
     outward = Window.partitionBy("pivot").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
     before, total = F.coalesce(F.sum("n").over(outward), F.lit(0)), F.sum("n").over(Window.partitionBy("pivot"))
-    cells = cells.withColumn("ring", F.floor(before * RINGS / total).cast("int"))
+    cells = cells.withColumn("ring", F.floor(before / F.greatest(total / RINGS, F.lit(BLOCK_VECTORS))).cast("int"))
     of_ring = Window.partitionBy("pivot", "ring")
     cells = stored(cells.withColumn("blocks", F.ceil(F.sum("n").over(of_ring) / BLOCK_VECTORS).cast("int")), "pivot-rings")
     rings = cells.groupBy("pivot", "ring").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.first("blocks").alias("blocks")).toPandas()
