@@ -7,11 +7,12 @@ key, but then every row of a key goes through one task: a key holding a third
 of all rows would hold a third of the data in one task.
 
 Here keys are first sized.  A key with more than ``rows_per_split`` rows is
-cut into consecutive ranges of its position column ("buckets").  The window
+cut into consecutive ranges of its position column ("buckets") with about
+equally many rows, also when they arrived in bursts.  The window
 then runs per (key, bucket), and each bucket adds the combined totals of the
 buckets before it, computed from one small row per bucket.  Cold keys keep a
 single bucket and no offset.  The table of hot keys has at most
-``N / rows_per_split`` rows and the table of bucket offsets about twice that.
+``N / rows_per_split`` rows, and their ranges are about twice as many.
 Both are broadcast, under a checked row bound: when the counted hot keys or
 buckets would pass it, keys are split more coarsely until they fit, so the
 bound holds however large the data grows.
@@ -35,6 +36,8 @@ from keyloom.session import setting
 DEFAULT_ROWS_PER_SPLIT = 1 << 20
 DEFAULT_BROADCAST_ROWS = 1 << 18
 KINDS = ("sum", "max", "min", "last")
+#: Positions looked at for each range of a hot key; its row count is then off by about an eighth.
+SAMPLES_PER_SPLIT = 64
 
 
 @dataclass(frozen=True)
@@ -73,22 +76,54 @@ def _combine(kind: str, earlier: Column, local: Column) -> Column:
 
 
 def _hot_keys(df: DataFrame, keys: Sequence[str], position: str, rows_per_split: int) -> DataFrame:
-    """Keys with more than ``rows_per_split`` rows and the width of their buckets."""
-    stats = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min(position).alias("_lo"),
-        F.max(position).alias("_hi"),
-    )
-    splits = F.ceil(F.col("_n") / F.lit(rows_per_split))
+    """Keys with more than ``rows_per_split`` rows, their rows and how many ranges they need."""
+    stats = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     return stats.where(F.col("_n") > rows_per_split).select(
         *[F.col(k).alias(f"_hk{i}") for i, k in enumerate(keys)],
-        F.col("_lo"),
-        (F.floor((F.col("_hi") - F.col("_lo")) / splits) + 1).alias("_width"),
-        splits.alias("_splits"),
+        F.ceil(F.col("_n") / F.lit(rows_per_split)).alias("_splits"),
         F.col("_n"),
     )
 
 
+def _same_key(keys: Sequence[str], prefix: str) -> Column:
+    return reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"{prefix}{i}")) for i, k in enumerate(keys)])
+
+
+def _range_starts(df: DataFrame, hot: DataFrame, keys: Sequence[str], position: str, rows_per_split: int) -> DataFrame:
+    """Each hot key with the sorted first positions of its ranges, ``_starts``.
+
+    They are quantiles of the key's positions, from a share of them that a
+    hash picks, so that every reading of the same rows gives the same ranges.
+    """
+    every = max(rows_per_split // SAMPLES_PER_SPLIT, 1)
+    picked = df.where(F.pmod(F.xxhash64(*keys, position), F.lit(every)) == 0)
+    names = [f"_hk{i}" for i in range(len(keys))]
+    counted = picked.join(F.broadcast(hot), _same_key(keys, "_hk")).groupBy(*names, position).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = F.sum("_n").over(Window.partitionBy(*names).orderBy(position)) - F.col("_n")
+    ranges = counted.withColumn("_range", F.floor(earlier / -(-rows_per_split // every)))
+    starts = ranges.groupBy(*names, "_range").agg(F.min(position).alias("_start"))
+    return starts.groupBy(*names).agg(F.sort_array(F.collect_list("_start")).alias("_starts"))
+
+
+def _bucket(position: str, ranges: int) -> Column:
+    """How many of ``_starts`` are not above the position, by binary search."""
+    steps = F.array(*[F.lit(1 << b) for b in reversed(range((2 * ranges).bit_length()))])
+    return F.aggregate(
+        steps,
+        F.lit(0),
+        lambda found, step: F.when(F.get("_starts", found + step - 1) <= F.col(position), found + step).otherwise(found),
+    )
+
+
+def split_hot_keys(df: DataFrame, hot: DataFrame, ranges: int, keys: Sequence[str], position: str, sized: DataFrame, rows_per_split: int) -> DataFrame:
+    """Add ``_bucket``, the range of each row within its key, and ``_split``, whether the key has several."""
+    starts = _range_starts(sized, hot, keys, position, rows_per_split)
+    joined = df.join(F.broadcast(starts), _same_key(keys, "_hk"), "left")
+    split = F.col("_starts").isNotNull()
+    bucket = F.when(split, _bucket(position, ranges)).otherwise(F.lit(0)).cast("long")
+    return joined.withColumn("_bucket", bucket).withColumn("_split", split).drop(*[f"_hk{i}" for i in range(len(keys))], "_starts")
+
+
 def running_by_key(
     df: DataFrame,
     keys: Sequence[str],
@@ -133,18 +168,7 @@ def running_by_key(
     if not n_hot:
         staged = df.withColumn("_bucket", F.lit(0).cast("long"))
     else:
-        cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_hk{i}")) for i, k in enumerate(keys)])
-        staged = (
-            df.join(F.broadcast(hot), cond, "left")
-            .withColumn(
-                "_bucket",
-                F.when(F.col("_lo").isNull(), F.lit(0).cast("long")).otherwise(
-                    F.floor((F.col(position) - F.col("_lo")) / F.col("_width"))
-                ),
-            )
-            .withColumn("_split", F.col("_lo").isNotNull())
-            .drop(*[f"_hk{i}" for i in range(len(keys))], "_lo", "_width", "_splits", "_n")
-        )
+        staged = split_hot_keys(df, hot, n_buckets, keys, position, sized, rows_per_split)
 
     if distinct:
         staged = staged.distinct()
@@ -174,11 +198,7 @@ def running_by_key(
             *[_window_agg(a.kind, F.col(f"_tot_{a.name}")).over(before).alias(f"_off_{a.name}") for a in aggs],
         )
         side = F.broadcast(offsets)
-        cond = reduce(
-            lambda a, b: a & b,
-            [F.col(k).eqNullSafe(F.col(f"_ok{i}")) for i, k in enumerate(keys)] + [F.col("_bucket") == F.col("_ob")],
-        )
-        out = local.join(side, cond, "left")
+        out = local.join(side, _same_key(keys, "_ok") & (F.col("_bucket") == F.col("_ob")), "left")
         for a in aggs:
             # Rows of unsplit keys keep their window value; reading _split here also keeps
             # this branch's shuffle identical to the totals branch's, so Spark reuses it.

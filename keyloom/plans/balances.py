@@ -12,7 +12,7 @@ transaction sent twice under two positions counts twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyloom.functions.instants import millis_to_instant_text, millis_to_utc_date, utc_date
@@ -23,7 +23,7 @@ from keyloom.sources.records import distinct_records
 
 
 def _checked(records: DataFrame) -> DataFrame:
-    """One row per keyed record with its parse: ``(seq, account, reason, amount, time_ms, bad_value)``.
+    """One row per keyed record with its verdict: ``(seq, account, reason, bad_value)``.
 
     The JSON is parsed before copies are removed, so the shuffle on ``seq``
     carries small columns; the value text rides along only for rejected
@@ -38,8 +38,6 @@ def _checked(records: DataFrame) -> DataFrame:
         "seq",
         "account",
         "reason",
-        "amount",
-        "time_ms",
         F.when(F.col("reason").isNotNull(), F.col("value")).alias("bad_value"),
     )
     return slim.dropDuplicates(["seq"])
@@ -47,7 +45,22 @@ def _checked(records: DataFrame) -> DataFrame:
 
 def parsed_transactions(records: DataFrame) -> DataFrame:
     """One row per valid record: ``(seq, account, amount, time_ms)``."""
-    return _checked(records).where(F.col("reason").isNull()).select("seq", "account", "amount", "time_ms")
+    return _valid(records)
+
+
+def _valid(records: DataFrame, **carry: Column) -> DataFrame:
+    """``(seq, account, amount, time_ms)`` of every valid record, and the fixed-width columns ``carry``.
+
+    Copies are combined by aggregates of numbers and dates only, so Spark
+    hashes them and never sorts the log.  The check of the error mark comes
+    after that, where it cannot be pushed into the parse.
+    """
+    kept = records.where(F.col("key").isNotNull() & F.col("value").isNotNull())
+    parsed = with_parsed_transaction(kept.select("seq", F.col("key").alias("account"), "value", *[c.alias(n) for n, c in carry.items()]))
+    marked = parsed.withColumn("_bad", F.col("reason").isNotNull().cast("int"))
+    names = ["amount", "time_ms", *carry]
+    single = marked.groupBy("seq", "account").agg(*[F.max(n).alias(n) for n in names], F.max("_bad").alias("_bad"))
+    return single.where(F.col("_bad") == 0).select("seq", "account", *names)
 
 
 def rejected_transactions(records: DataFrame) -> DataFrame:
@@ -197,14 +210,14 @@ def repeated_transactions(records: DataFrame) -> DataFrame:
     """Records whose exact key and value text arrived before: ``(seq, account, first_seq)``.
 
     Copies of one record are combined before any shuffle; the first position
-    of each (key, value) is a partial aggregate, and a hot (key, value) in the
-    join back is split by adaptive execution's skew handling.
+    of each (key, value) is a partial aggregate.  It is shuffled once more for
+    the join back, so that adaptive execution can split a hot (key, value).
     """
     kept = distinct_records(
         records.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select("seq", "key", "value")
     )
     first = kept.groupBy("key", "value").agg(F.min("seq").alias("first_seq"))
-    repeats = kept.join(first, on=["key", "value"]).where(F.col("seq") > F.col("first_seq"))
+    repeats = kept.join(first.hint("rebalance"), on=["key", "value"]).where(F.col("seq") > F.col("first_seq"))
     return repeats.select("seq", F.col("key").alias("account"), "first_seq")
 
 
@@ -217,7 +230,7 @@ def daily_closing_balances(records: DataFrame, rows_per_split: int | None = None
     values come from the changelog; the close of each day is a partial
     ``max_by`` aggregate per (account, day).
     """
-    parsed = _checked_with_day(records)
+    parsed = _valid(records, day=utc_date(F.col("ts")))
     running = running_by_key(
         parsed,
         ["account"],
@@ -240,11 +253,3 @@ def daily_closing_balances(records: DataFrame, rows_per_split: int | None = None
         F.col("_close.balance").alias("balance"),
         millis_to_instant_text(F.greatest(F.col("_close._ms"), F.lit(0))).alias("time"),
     )
-
-
-def _checked_with_day(records: DataFrame) -> DataFrame:
-    """Valid transactions with the UTC day of their arrival: ``(seq, account, amount, time_ms, day)``."""
-    kept = records.where(F.col("key").isNotNull() & F.col("value").isNotNull())
-    parsed = with_parsed_transaction(kept.select("seq", F.col("key").alias("account"), "value", "ts"))
-    slim = parsed.select("seq", "account", "reason", "amount", "time_ms", utc_date(F.col("ts")).alias("day"))
-    return slim.dropDuplicates(["seq"]).where(F.col("reason").isNull()).drop("reason")

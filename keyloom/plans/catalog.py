@@ -7,6 +7,8 @@ declared schemas and return the job's result without writing it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,11 @@ from keyloom.sources.records import distinct_records, read_records, table_path,
 from keyloom.streaming import jobs
 
 
+LOGS = ("text_lines", "colour_votes", "bank_transactions", "user_profiles", "user_purchases")
+#: A first merge of a long history writes one version of the stored table for so many days.
+DAYS_PER_VERSION = 30
+
+
 def _log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_records(spark, table_path(data_dir, name))
 
@@ -36,6 +43,10 @@ def word_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     return wordcount.word_count_changelog(_log(spark, data_dir, "text_lines"))
 
 
+def weekly_word_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wordcount.weekly_word_trends(_log(spark, data_dir, "text_lines"))
+
+
 def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return wordcount.top_words(_log(spark, data_dir, "text_lines"))
 
@@ -224,9 +235,14 @@ def profile_purchase_log_export(spark: SparkSession, data_dir: str) -> DataFrame
 # Reading a log.
 
 
+def purchases_by_colour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrichment.purchases_by_colour(_log(spark, data_dir, "colour_votes"), _log(spark, data_dir, "user_purchases"))
+
+
 def read_record_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transaction log read with its declared schema, one row per record."""
-    return distinct_records(_log(spark, data_dir, "bank_transactions"))
+    """All five record logs read with their declared schema, one row per log and record."""
+    logs = [distinct_records(_log(spark, data_dir, name)).select(F.lit(name).alias("log"), "*") for name in LOGS]
+    return reduce(DataFrame.unionByName, logs)
 
 
 # Streaming jobs, run over the whole table until it is consumed.
@@ -309,14 +325,14 @@ def records_from_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     store = fresh_location(spark, "word_count_incremental")
-    return incremental.word_count_incremental(spark, _log(spark, data_dir, "text_lines"), store)
+    return incremental.word_count_incremental(spark, _log(spark, data_dir, "text_lines"), store, DAYS_PER_VERSION)
 
 
 def account_balances_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     store = fresh_location(spark, "account_balances_incremental")
-    return incremental.account_balances_incremental(spark, _log(spark, data_dir, "bank_transactions"), store)
+    return incremental.account_balances_incremental(spark, _log(spark, data_dir, "bank_transactions"), store, DAYS_PER_VERSION)
 
 
 def profiles_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     store = fresh_location(spark, "profiles_upsert_merge")
-    return incremental.profiles_upsert_merge(spark, _log(spark, data_dir, "user_profiles"), store)
+    return incremental.profiles_upsert_merge(spark, _log(spark, data_dir, "user_profiles"), store, DAYS_PER_VERSION)

@@ -19,6 +19,7 @@ from keyloom.functions.instants import utc_date
 from keyloom.operators.lookup import asof_lookup, lookup
 from keyloom.operators.running import Running, running_by_key
 from keyloom.operators.tables import compact_changelog, latest_by_key
+from keyloom.plans.colours import latest_vote_per_user
 from keyloom.sources.records import distinct_records
 
 NO_PROFILE = "no profile"
@@ -136,7 +137,8 @@ def enrich_purchases_left(profiles: DataFrame, purchases: DataFrame) -> DataFram
 
 
 def _snapshot(profiles: DataFrame, purchases: DataFrame, how: str) -> DataFrame:
-    table = current_profiles(profiles).select(F.col("user").alias("key"), "profile")
+    # Shuffled once more after its aggregate, so that adaptive execution can split a hot buyer's purchases.
+    table = current_profiles(profiles).select(F.col("user").alias("key"), "profile").hint("rebalance")
     facts = distinct_records(purchase_facts(purchases))
     return lookup(facts, table, "key", how)
 
@@ -170,12 +172,24 @@ def enrichment_drift(profiles: DataFrame, purchases: DataFrame) -> DataFrame:
     ``(seq, user, profile_then, profile_now)``, null meaning none."""
     at = profiles_at_purchase(profiles, purchases)
     now = current_profiles(profiles).select(F.col("user").alias("key"), F.col("profile").alias("profile_now"))
-    joined = at.join(now, on="key", how="left")
+    joined = at.join(now.hint("rebalance"), on="key", how="left")
     return joined.where(~F.col("profile").eqNullSafe(F.col("profile_now"))).select(
         "seq", F.col("key").alias("user"), F.col("profile").alias("profile_then"), "profile_now"
     )
 
 
+def purchases_by_colour(votes: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Purchases and buyers by the buyer's current favourite colour: ``(colour, purchases, buyers)``.
+
+    Buyers without a valid vote count under ``none``.  Purchases are counted
+    per buyer before the join, so a frequent buyer is one row in it.
+    """
+    buyers = distinct_records(purchase_facts(purchases).select("seq", "key")).groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    colours = latest_vote_per_user(votes).select(F.col("user").alias("key"), "colour")
+    by_colour = buyers.join(colours, "key", "left").groupBy(F.coalesce("colour", F.lit("none")).alias("colour"))
+    return by_colour.agg(F.sum("n").alias("purchases"), F.count(F.lit(1)).alias("buyers"))
+
+
 def profile_history(profiles: DataFrame, rows_per_split: int | None = None) -> DataFrame:
     """Validity intervals ``(user, profile, valid_from, valid_to)`` of each profile record."""
     changes = profile_changes(profiles).select("seq", "key", "value").withColumn("_back", -F.col("seq"))

@@ -101,7 +101,15 @@ UNION ALL
 SELECT DISTINCT seq, 'purchase' AS source, key, value FROM user_purchases WHERE key IS NOT NULL
 """
 
-READ_RECORD_LOG = "SELECT DISTINCT seq, key, value, ts FROM bank_transactions"
+RECORDS_FROM_POSITION = "SELECT DISTINCT seq, key, value, ts FROM bank_transactions"
+
+READ_RECORD_LOG = """
+SELECT DISTINCT 'text_lines' AS log, seq, key, value, ts FROM text_lines
+UNION ALL SELECT DISTINCT 'colour_votes', seq, key, value, ts FROM colour_votes
+UNION ALL SELECT DISTINCT 'bank_transactions', seq, key, value, ts FROM bank_transactions
+UNION ALL SELECT DISTINCT 'user_profiles', seq, key, value, ts FROM user_profiles
+UNION ALL SELECT DISTINCT 'user_purchases', seq, key, value, ts FROM user_purchases
+"""
 
 ENRICH_PURCHASES_STREAM = (
     CHANGES
@@ -116,7 +124,20 @@ FROM at_purchase WHERE profile IS NOT NULL
 """
 )
 
+PURCHASES_BY_COLOUR = """
+WITH votes AS (
+    SELECT seq, string_split(value, ',')[1] AS key, string_split(value, ',')[2] AS colour FROM colour_votes
+), latest AS (
+    SELECT key, arg_max(colour, seq) AS colour FROM votes WHERE colour IN ('red', 'green', 'blue') GROUP BY key
+), bought AS (
+    SELECT DISTINCT seq, key FROM user_purchases WHERE key IS NOT NULL AND value IS NOT NULL
+)
+SELECT coalesce(colour, 'none') AS colour, count(*) AS purchases, count(DISTINCT key) AS buyers
+FROM bought LEFT JOIN latest USING (key) GROUP BY ALL
+"""
+
 BY_QUERY = {
+    "purchases_by_colour": PURCHASES_BY_COLOUR,
     "current_profiles": CURRENT_PROFILES,
     "compacted_profile_log": COMPACTED_PROFILE_LOG,
     "enrich_purchases_inner": ENRICH_PURCHASES_INNER,
@@ -132,7 +153,7 @@ BY_QUERY = {
     "profile_purchase_log_export": PROFILE_PURCHASE_LOG_EXPORT,
     "read_record_log": READ_RECORD_LOG,
     "current_profiles_stream": CURRENT_PROFILES,
-    "records_from_position": READ_RECORD_LOG,
+    "records_from_position": RECORDS_FROM_POSITION,
     "enrich_purchases_stream": ENRICH_PURCHASES_STREAM,
     "profiles_upsert_merge": CURRENT_PROFILES,
 }

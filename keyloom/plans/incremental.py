@@ -117,13 +117,13 @@ def apply_days(
     aggregate: Callable[[DataFrame], DataFrame],
     merge: Merge,
     errors: Callable[[DataFrame], DataFrame] | None = None,
-    one_at_a_time: bool = False,
+    days_per_version: int | None = None,
 ) -> int:
     """Apply every record not yet applied, by day and in date order.
 
     A daily run finds one pending day.  After an outage several are pending;
     by default they are merged together in one new version (one job instead
-    of one per day), with ``one_at_a_time`` each gets its own version.
+    of one per day), otherwise ``days_per_version`` at a time.
     Returns how many days were merged.
     """
     applied, _ = _applied(spark, store)
@@ -133,7 +133,8 @@ def apply_days(
         through = F.try_element_at(known, day.cast("string"))
         records = records.where(through.isNull() | (F.col("seq") > through))
     found = records.groupBy(day.alias("day")).agg(F.max("seq").alias("through")).orderBy("day").collect()
-    groups = [[r] for r in found] if one_at_a_time else ([found] if found else [])
+    size = days_per_version or max(len(found), 1)
+    groups = [found[i : i + size] for i in range(0, len(found), size)]
     merged = 0
     for group in groups:
         part = days_slice(records, [r["day"] for r in group])
@@ -152,9 +153,9 @@ def merge_word_counts(current: DataFrame | None, increment: DataFrame) -> DataFr
     return both.groupBy("word").agg(F.sum("count").cast("long").alias("count"))
 
 
-def word_count_incremental(spark: SparkSession, lines: DataFrame, store: str, one_at_a_time: bool = False) -> DataFrame:
+def word_count_incremental(spark: SparkSession, lines: DataFrame, store: str, days_per_version: int | None = None) -> DataFrame:
     """Bring the stored word table up to date with every pending day of lines, and return it."""
-    apply_days(spark, store, lines, wordcount.word_count, merge_word_counts, wordcount.null_lines, one_at_a_time)
+    apply_days(spark, store, lines, wordcount.word_count, merge_word_counts, wordcount.null_lines, days_per_version)
     return read_store(spark, store).select("word", "count")
 
 
@@ -180,11 +181,11 @@ def merge_balances(current: DataFrame | None, increment: DataFrame) -> DataFrame
 
 
 def account_balances_incremental(
-    spark: SparkSession, transactions: DataFrame, store: str, one_at_a_time: bool = False
+    spark: SparkSession, transactions: DataFrame, store: str, days_per_version: int | None = None
 ) -> DataFrame:
     """Bring the stored balance table up to date with every pending day, and return it."""
     apply_days(
-        spark, store, transactions, _balance_increment, merge_balances, balances.rejected_transactions, one_at_a_time
+        spark, store, transactions, _balance_increment, merge_balances, balances.rejected_transactions, days_per_version
     )
     table = read_store(spark, store)
     return table.select("account", "count", "balance", millis_to_instant_text(F.col("ms")).alias("time"))
@@ -210,7 +211,7 @@ def merge_profiles(current: DataFrame | None, increment: DataFrame) -> DataFrame
     return latest_by_key(both, ["user"], "seq", ["profile", "seq"])
 
 
-def profiles_upsert_merge(spark: SparkSession, profiles: DataFrame, store: str, one_at_a_time: bool = False) -> DataFrame:
+def profiles_upsert_merge(spark: SparkSession, profiles: DataFrame, store: str, days_per_version: int | None = None) -> DataFrame:
     """Bring the stored user table up to date with every pending day of changes; return live users."""
-    apply_days(spark, store, profiles, _profile_increment, merge_profiles, one_at_a_time=one_at_a_time)
+    apply_days(spark, store, profiles, _profile_increment, merge_profiles, days_per_version=days_per_version)
     return read_store(spark, store).where(F.col("profile").isNotNull()).select("user", "profile", "seq")

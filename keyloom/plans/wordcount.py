@@ -7,9 +7,12 @@ ignored.  A null line is an error: it is skipped here and reported by
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyloom.functions.instants import utc_date
 from keyloom.functions.text import lowercase, split_words, trim_token
 from keyloom.functions.wire import long_to_bytes
 from keyloom.operators.running import Running, running_by_key
@@ -31,17 +34,19 @@ def null_lines(records: DataFrame) -> DataFrame:
     )
 
 
-def line_tokens(records: DataFrame, distinct: bool = True) -> DataFrame:
+def line_tokens(records: DataFrame, distinct: bool = True, carry: Sequence[str] = ()) -> DataFrame:
     """One row per token: ``(seq, pos, token)``, pos counting from 0 in each line.
 
+    The columns ``carry`` of a line are repeated on each of its tokens.
+
     With ``distinct=False`` copies of a line are kept, for callers that drop
     them later in a shuffle they need anyway.
     """
-    lines = records.where(F.col("value").isNotNull()).select("seq", "value")
+    lines = records.where(F.col("value").isNotNull()).select("seq", "value", *carry)
     if distinct:
         lines = distinct_records(lines)
-    return lines.select("seq", F.posexplode(split_words(lowercase(F.col("value")))).alias("pos", "_raw")).select(
-        "seq", F.col("pos").cast("int").alias("pos"), trim_token(F.col("_raw")).alias("token")
+    return lines.select("seq", *carry, F.posexplode(split_words(lowercase(F.col("value")))).alias("pos", "_raw")).select(
+        "seq", F.col("pos").cast("int").alias("pos"), trim_token(F.col("_raw")).alias("token"), *carry
     )
 
 
@@ -68,6 +73,19 @@ def word_count_changelog(records: DataFrame, rows_per_split: int | None = None)
     ).select("seq", "pos", "word", "count")
 
 
+def weekly_word_trends(records: DataFrame) -> DataFrame:
+    """Each word's count per week and its change from the week before: ``(week, word, count, change)``.
+
+    ``week`` is the Monday (UTC) of the line's arrival.  A word that the week
+    before did not have rose by its whole count.
+    """
+    dated = records.withColumn("week", F.trunc(utc_date(F.col("ts")), "week"))
+    counts = line_tokens(dated, carry=["week"]).groupBy("week", F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("count"))
+    by_week = Window.partitionBy("word").orderBy("week")
+    before = F.when(F.lag("week").over(by_week) == F.date_sub("week", 7), F.lag("count").over(by_week)).otherwise(0)
+    return counts.select("week", "word", "count", (F.col("count") - before).alias("change"))
+
+
 def top_words(records: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` most frequent words, ``(rank, word, count)``; ties by word."""
     top = word_count(records).orderBy(F.col("count").desc(), F.col("word").asc()).limit(n)

@@ -48,7 +48,18 @@ WORD_COUNTS_BINARY = TOKENS + """
 SELECT word AS key, unhex(lpad(hex(count), 16, '0')) AS value FROM counts
 """
 
+WEEKLY_WORD_TRENDS = TOKENS + """
+, dated AS (
+    SELECT DISTINCT seq, CAST(date_trunc('week', CAST(ts AS DATE)) AS DATE) AS week FROM text_lines
+), weekly AS (
+    SELECT week, token AS word, count(*) AS n FROM tokens JOIN dated USING (seq) GROUP BY ALL
+)
+SELECT now.week, now.word, now.n AS count, now.n - coalesce(before.n, 0) AS change
+FROM weekly AS now LEFT JOIN weekly AS before ON before.word = now.word AND before.week = now.week - 7
+"""
+
 BY_QUERY = {
+    "weekly_word_trends": WEEKLY_WORD_TRENDS,
     "line_tokens": LINE_TOKENS,
     "word_count": WORD_COUNT,
     "lowercase_lines": LOWERCASE_LINES,

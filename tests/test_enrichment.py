@@ -69,3 +69,9 @@ def test_history_orphans_and_live_count(spark):
         assert [got[s] for s in sorted(got)] == [1, 1, 2, 1, 2, 1, 1, 0, 0, 1]
     compacted = rows_of(enrichment.compacted_profile_log(p).select("seq", "key", "value"))
     assert compacted == [(11, "u4", None), (13, "u5", None), (16, "u1", ""), (9, "u3", None)]
+
+
+def test_purchases_count_under_the_buyers_last_valid_colour(spark):
+    votes = records(spark, [(1, None, "ann,red"), (2, None, "ann,blue"), (3, None, "ann,Red"), (4, None, "bob,blue,x"), (5, None, None)])
+    bought = records(spark, [(1, "ann", "map"), (1, "ann", "map"), (2, "ann", "cup"), (3, "bob", ""), (4, "eve", "pen"), (5, None, "hat"), (6, "eve", None)])
+    assert rows_of(enrichment.purchases_by_colour(votes, bought)) == [("blue", 3, 2), ("none", 1, 1)]

@@ -32,8 +32,8 @@ def test_balances_day_by_day_equals_catch_up(spark, data_root, tmp_path):
     half = days[len(days) // 2]
     early = tx.where(F.col("ts") < F.lit(str(half)).cast("timestamp"))
     one = str(tmp_path / "one")
-    incremental.account_balances_incremental(spark, early, one, one_at_a_time=True)
-    got = incremental.account_balances_incremental(spark, tx, one, one_at_a_time=True)
+    incremental.account_balances_incremental(spark, early, one, days_per_version=1)
+    got = incremental.account_balances_incremental(spark, tx, one, days_per_version=1)
     assert incremental._applied(spark, one)[1] == len(days)
     assert rows_of(got) == rows_of(balances.account_balances(tx))
     caught = incremental.account_balances_incremental(spark, tx, str(tmp_path / "all"))
@@ -55,7 +55,7 @@ def test_profiles_late_records_do_not_revive(spark, tmp_path):
     ]
     df = records(spark, rows)
     store = str(tmp_path / "p")
-    got = incremental.profiles_upsert_merge(spark, df, store, one_at_a_time=True)
+    got = incremental.profiles_upsert_merge(spark, df, store, days_per_version=1)
     assert rows_of(got) == [("u2", "C", 5)]
     assert rows_of(got) == rows_of(enrichment.current_profiles(df))
 

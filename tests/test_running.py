@@ -7,8 +7,9 @@ import random
 import pandas as pd
 from pyspark.sql import functions as F
 
-from keyloom.operators.running import Running, running_by_key
-from tests.helpers import rows_of
+from keyloom.operators.running import Running, _hot_keys, running_by_key, split_hot_keys
+from keyloom.plans import enrichment
+from tests.helpers import records, rows_of
 
 
 def _brute(pdf: pd.DataFrame, inclusive: bool) -> list[tuple]:
@@ -77,3 +78,38 @@ def test_hot_group_of_copies_is_combined_before_the_shuffle(spark):
     # The distinct runs as a partial aggregate in each task and a final one after its shuffle.
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert plan.count("functions=[]") >= 2, "copies must be combined before the first shuffle"
+
+
+def test_a_late_burst_is_split_by_rows(spark):
+    rows_per_split = 1000
+    burst = spark.range(20_000).select((F.col("id") + 10**9).alias("seq"))
+    df = spark.range(1).select(F.col("id").alias("seq")).unionByName(burst).select(F.lit("hot").alias("k"), "seq")
+    hot = _hot_keys(df, ["k"], "seq", rows_per_split)
+    split = split_hot_keys(df, hot, 21, ["k"], "seq", df, rows_per_split)
+    sizes = [r["count"] for r in split.groupBy("_bucket").count().collect()]
+    assert sum(sizes) == 20_001 and max(sizes) <= 2 * rows_per_split
+
+
+def test_joins_with_an_aggregated_table_split_a_hot_key(spark):
+    small = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    }
+    before = {name: spark.conf.get(name, None) for name in small}
+    profiles = records(spark, [(i, f"u{i}", f"First=A{i}") for i in range(200)])
+    bought = spark.range(200, 40_200).select(
+        F.col("id").alias("seq"), F.when(F.col("id") % 3 > 0, "u1").otherwise(F.concat(F.lit("u"), F.col("id") % 200)).alias("key"), F.lit("map").alias("value")
+    )
+    try:
+        for name, value in small.items():
+            spark.conf.set(name, value)
+        got = enrichment.enrich_purchases_snapshot_left(profiles, bought.repartition(8))
+        assert len(got.collect()) == 40_000
+        assert "skew=true" in got._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import functions as F
 
 from keyloom.functions.wire import bytes_to_long
 from keyloom.plans import wordcount
-from tests.helpers import lines, rows_of
+from tests.helpers import lines, records, rows_of
 
 
 def test_running_counts_of_one_line(spark):
@@ -104,3 +106,12 @@ def test_distinct_words_estimate(spark):
     text = [" ".join(f"w{i}_{j}" for j in range(20)) for i in range(500)]
     (est,) = rows_of(wordcount.distinct_words_approx(lines(spark, text)))[0]
     assert abs(est - 10_000) <= 500
+
+
+def test_weekly_trends_compare_with_the_calendar_week_before(spark):
+    sunday = datetime.datetime(2026, 1, 11, 23, 59, tzinfo=datetime.timezone.utc)
+    monday, later = sunday + datetime.timedelta(minutes=1), sunday + datetime.timedelta(days=15)
+    rows = [(1, None, "tea tea", sunday), (1, None, "tea tea", sunday), (2, None, "tea milk", monday), (3, None, "milk", later)]
+    assert rows_of(wordcount.weekly_word_trends(records(spark, rows)).withColumn("week", F.dayofmonth("week"))) == sorted(
+        [(5, "tea", 2, 2), (12, "milk", 1, 1), (12, "tea", 1, -1), (26, "milk", 1, 1)], key=repr
+    )
