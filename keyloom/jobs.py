@@ -6,8 +6,9 @@
 Inputs are record logs ``(seq, key, value, ts)`` in Parquet (or another
 format with ``--format``), read with the declared schema.  A table output
 must not exist yet unless ``--overwrite`` is given, which replaces it (so a
-rerun after a failure gives the same result); keyed record exports are
-appended.  Jobs that can meet bad records write them, with a reason, to
+rerun after a failure gives the same result); keyed record exports and
+enriched purchases are appended.  The daily merges (``word_count_incremental``
+and others) bring the stored table at ``--output`` up to date.  Jobs that can meet bad records write them, with a reason, to
 ``--quarantine``, by default beside the output.
 """
 
@@ -17,8 +18,9 @@ import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
-from keyloom.plans import balances, colours, enrichment, wordcount
+from keyloom.plans import balances, colours, enrichment, incremental, wordcount
 from keyloom.sinks import append_records, write_table
 from keyloom.sources.records import read_records
 
@@ -57,6 +59,19 @@ TWO_LOGS: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
     "enrichment_drift": enrichment.enrichment_drift,
 }
 
+# Jobs over one log up to a position of it.
+AS_OF: dict[str, Callable[[DataFrame, int], DataFrame]] = {
+    "balances_as_of": balances.balances_as_of,
+    "colour_counts_as_of": colours.colour_counts_as_of,
+}
+
+# Daily merges of one log into a stored table.
+MERGES: dict[str, Callable[[SparkSession, DataFrame, str], DataFrame]] = {
+    "word_count_incremental": incremental.word_count_incremental,
+    "account_balances_incremental": incremental.account_balances_incremental,
+    "profiles_upsert_merge": incremental.profiles_upsert_merge,
+}
+
 # Keyed record exports, appended to their output.
 EXPORTS = {"profile_purchase_log_export": enrichment.profile_purchase_log_export}
 
@@ -81,18 +96,35 @@ def run_one_log(
 def run_enrich_purchases(
     spark: SparkSession, profiles_path: str, purchases_path: str, output: str, fmt: str = "parquet", overwrite: bool = False
 ) -> None:
-    """Enriched purchases as of arrival: ``<output>/inner`` and ``<output>/left``.
+    """Enriched purchases as of arrival, appended to ``<output>/inner`` and ``<output>/left``.
 
-    Both outputs come from one as-of lookup, computed once and persisted.
+    Each output gets the purchases that it does not hold yet, so a rerun
+    repeats none and a run that failed between the two loses none.
+    Both come from one as-of lookup, computed once and persisted.
     """
     profiles, purchases = read_records(spark, profiles_path, fmt), read_records(spark, purchases_path, fmt)
     at = enrichment.profiles_at_purchase(profiles, purchases).persist()
     inner, left = enrichment.enrich_as_of(at)
-    write_table(inner, f"{output.rstrip('/')}/inner", overwrite=overwrite)
-    write_table(left, f"{output.rstrip('/')}/left", overwrite=overwrite)
+    for name, rows in (("inner", inner), ("left", left)):
+        path = f"{output.rstrip('/')}/{name}"
+        if overwrite:
+            write_table(rows, path, overwrite=True)
+        else:
+            append_records(_not_in(spark, rows, path), path)
     at.unpersist()
 
 
+def _not_in(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """The ``rows`` whose ``seq`` the output at ``path`` does not hold yet."""
+    try:
+        written = spark.read.schema("seq long").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return rows
+    return rows.join(written, "seq", "left_anti")
+
+
 def run_two_logs(
     spark: SparkSession,
     job: str,
@@ -130,11 +162,12 @@ def run_account_balances(spark: SparkSession, input_path: str, output: str, quar
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="keyloom.jobs", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted([*ONE_LOG, *TWO_LOGS, *EXPORTS, "enrich_purchases"]))
+    parser.add_argument("job", choices=sorted([*ONE_LOG, *AS_OF, *MERGES, *TWO_LOGS, *EXPORTS, "enrich_purchases"]))
     parser.add_argument("--input", required=True, help="the record log; for purchase jobs the profile log")
     parser.add_argument("--purchases", help="the purchase log, for purchase jobs")
     parser.add_argument("--output", required=True)
     parser.add_argument("--quarantine", help="where bad records go, with their reason; by default <output>_quarantine")
+    parser.add_argument("--at-seq", type=int, help="the last position that counts, for the as-of jobs")
     parser.add_argument("--format", default="parquet")
     parser.add_argument("--overwrite", action="store_true", help="replace existing outputs")
     args = parser.parse_args(argv)
@@ -142,6 +175,12 @@ def main(argv: list[str] | None = None) -> None:
     if args.job in ONE_LOG:
         quarantine = args.quarantine or f"{args.output.rstrip('/')}_quarantine"
         run_one_log(spark, args.job, args.input, args.output, quarantine, args.format, args.overwrite)
+    elif args.job in AS_OF:
+        if args.at_seq is None:
+            parser.error(f"{args.job} needs --at-seq")
+        write_table(AS_OF[args.job](read_records(spark, args.input, args.format), args.at_seq), args.output, overwrite=args.overwrite)
+    elif args.job in MERGES:
+        MERGES[args.job](spark, read_records(spark, args.input, args.format), args.output)
     else:
         if not args.purchases:
             parser.error(f"{args.job} needs --purchases")

@@ -5,9 +5,9 @@ from __future__ import annotations
 import os
 
 from keyloom import jobs
-from keyloom.plans import balances, enrichment, wordcount
+from keyloom.plans import balances, enrichment, incremental, wordcount
 from keyloom.sources.records import read_records, table_path
-from tests.helpers import rows_of
+from tests.helpers import records, rows_of
 
 
 def test_jobs_write_outputs(spark, data_root, tmp_path):
@@ -37,6 +37,34 @@ def test_jobs_write_outputs(spark, data_root, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "enriched/left"))) == rows_of(enrichment.enrich_purchases_left(p, q))
 
 
+def test_enriched_purchases_are_appended_once(spark, tmp_path):
+    profiles, early, late = (str(tmp_path / name) for name in ("profiles", "early", "late"))
+    records(spark, [(1, "u1", "First=Ann"), (4, "u1", "First=Bea")]).write.parquet(profiles)
+    records(spark, [(2, "u1", "map"), (5, "u2", "pen")]).write.parquet(early)
+    # The record at 3 comes from a slower part of the log.
+    records(spark, [(2, "u1", "map"), (3, "u1", "cup"), (5, "u2", "pen"), (6, "u1", "hat")]).write.parquet(late)
+    out = str(tmp_path / "out")
+    for purchases in (early, late, late):
+        jobs.run_enrich_purchases(spark, profiles, purchases, out)
+    assert rows_of(spark.read.parquet(f"{out}/inner").select("seq", "value")) == [
+        (2, "Purchase=map, UserInfo = [First=Ann]"),
+        (3, "Purchase=cup, UserInfo = [First=Ann]"),
+        (6, "Purchase=hat, UserInfo = [First=Bea]"),
+    ]
+    assert [r[0] for r in rows_of(spark.read.parquet(f"{out}/left").select("seq"))] == [2, 3, 5, 6]
+
+
+def test_positions_and_daily_merges_from_the_command_line(spark, tmp_path):
+    votes, lines = str(tmp_path / "votes"), str(tmp_path / "lines")
+    records(spark, [(1, None, "ann,red"), (2, None, "bob,red"), (3, None, "ann,blue")]).write.parquet(votes)
+    records(spark, [(1, None, "a b"), (2, None, "a")]).write.parquet(lines)
+    jobs.main(["colour_counts_as_of", "--input", votes, "--at-seq", "2", "--output", str(tmp_path / "then")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "then"))) == [("red", 2)]
+    for _ in range(2):
+        jobs.main(["word_count_incremental", "--input", lines, "--output", str(tmp_path / "store")])
+    assert rows_of(incremental.read_store(spark, str(tmp_path / "store"))) == [("a", 2), ("b", 1)]
+
+
 def test_every_command_line_job_runs(spark, data_root, tmp_path):
     base = os.path.join(data_root, "sf0.001")
     logs = {
