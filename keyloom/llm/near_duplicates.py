@@ -9,8 +9,8 @@
    their full sets where those look alike.  After that every pair that shares a
    band is either compared or already connected.
 
-At the default setting, a pair at the threshold shares no band with a
-probability of about two in a hundred million.
+A pair at the threshold shares no band with a probability of about seven in a
+million at 80 per cent, and two in a hundred million at 85.
 """
 
 from __future__ import annotations
