@@ -12,7 +12,9 @@ equal strings are first brought together:
    shorter pieces under nearly the whole string, which spreads them.
 3. Where an anchor has different pieces, their positions are put into suffix
    order.  Positions with equal strings are then neighbours, and the one that
-   is smallest in the corpus is the earlier match of the others.
+   is smallest in the corpus is the earlier match of the others.  Groups that
+   are too large for one task, as at the edges of a passage that very many
+   documents have, are not put in order: their equal strings meet by a hash.
 4. Documents look up their pieces and cut the bytes that are covered.
 """
 
@@ -37,7 +39,8 @@ FINE = 16
 FREQUENT_PIECES, FREQUENT_SHARE = 1000, 1e-6
 #: Positions are hashed in blocks of this size, so long texts need no more memory than others.
 BLOCK = 1 << 17
-#: Bytes that are put into suffix order together; ranks then fit into 21 bits.
+#: An anchor with more bytes in different pieces is not put into suffix order.  Tasks order up to twice as much
+#: together, so ranks fit into 21 bits.
 SORTED_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -120,6 +123,8 @@ def suffix_ranks(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarra
     positions at once.  ``data`` has at most 2**21 bytes.
     """
     n = len(data)
+    if n > 1 << 21:
+        raise ValueError(f"{n} bytes are too many to be ranked together")
     padded = np.r_[data, np.zeros(8, np.uint8)].astype(np.uint64)
     depth = min(8, length)
     value = np.zeros(n, np.uint64)
@@ -225,6 +230,36 @@ def _ordered(rows: DataFrame, length: int) -> DataFrame:
     return together.mapInArrow(run, f"anchor long, piece long, spans {_SPANS}")
 
 
+def _matched(rows: DataFrame, length: int) -> DataFrame:
+    """What :func:`_ordered` returns, by a hash of each position's string; no task holds the pieces of an anchor."""
+
+    def strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            digests = [string_digests(t.as_py(), length).view(np.int64) for t in batch.column("text")]
+            if digests:
+                row = pa.array(np.repeat(np.arange(len(digests)), [len(d) for d in digests]))
+                columns = [batch.column(c).take(row) for c in ("anchor", "piece", "times", "first")]
+                at = pa.array(np.concatenate([np.arange(len(d), dtype=np.int32) for d in digests]))
+                yield pa.RecordBatch.from_arrays([*columns, at, pa.array(np.concatenate(digests))], ["anchor", "piece", "times", "first", "at", "string"])
+
+    def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for places in batch.column("places").to_pylist():
+                spans: list[tuple[int, int, int]] = []
+                for at, first in sorted((p["at"], p["first"]) for p in places):
+                    low = spans.pop()[0] if spans and spans[-1][1:] == (at - 1, first) else at
+                    spans.append((low, at, first))
+                found.append(spans)
+            yield pa.RecordBatch.from_arrays([batch.column("anchor"), batch.column("piece"), _spans(found)], ["anchor", "piece", "spans"])
+
+    each = stored(rows.mapInArrow(strings, "anchor long, piece long, times long, first long, at int, string long"), "strings")
+    equal = each.groupBy("anchor", "string").agg(F.sum("times").alias("times"), F.min("first").alias("first")).filter("times > 1")
+    places = each.select("anchor", "piece", "at", "string").join(equal, ["anchor", "string"])
+    places = places.groupBy("anchor", "piece").agg(F.collect_list(F.struct("at", "first")).alias("places"))
+    return places.mapInArrow(runs, f"anchor long, piece long, spans {_SPANS}")
+
+
 def repeated_pieces(docs: DataFrame, length: int, spread: DataFrame) -> tuple[DataFrame, object]:
     """``(doc_id, found)`` for documents with repeats, and the frequent anchors.
 
@@ -248,14 +283,12 @@ def repeated_pieces(docs: DataFrame, length: int, spread: DataFrame) -> tuple[Da
 
     each = rows.groupBy("anchor", "piece").agg(F.sum("times").alias("times"), F.min("doc_id").alias("first"), F.max("positions").alias("positions"))
     each = stored(each, "different-pieces")
-    several = stored(each.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")), "anchor-sizes")
+    size = F.sum(F.col("positions") + (length - 1))
+    several = stored(each.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), size.alias("bytes")), "anchor-sizes")
     alone = each.join(several.filter("n = 1"), "anchor", "left_semi").filter("times > 1")
     whole = F.array(F.struct(F.lit(0).alias("low"), (F.col("positions") - 1).cast("int").alias("high"), "first"))
     alone = alone.select("anchor", "piece", whole.alias("spans"))
 
-    differing = each.join(several.filter("n > 1"), "anchor", "left_semi")
-    wanted = differing.groupBy(F.col("first").alias("doc_id")).agg(F.collect_list(F.struct("anchor", "piece", "times")).alias("wanted"))
-
     def texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, text, asked in zip(*(batch.column(n) for n in ("doc_id", "text", "wanted"))):
@@ -269,9 +302,17 @@ def repeated_pieces(docs: DataFrame, length: int, spread: DataFrame) -> tuple[Da
                 columns = [asked.field("anchor"), asked.field("piece"), asked.field("times"), pa.array([doc.as_py()] * len(at), pa.int64()), pa.array(out, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["anchor", "piece", "times", "first", "text"])
 
-    read = spread.join(wanted, "doc_id", "left").select(*spread.columns, "wanted")
-    read = read.mapInArrow(texts, "anchor long, piece long, times long, first long, text binary")
-    decided = _ordered(read, length).filter(F.size("spans") > 0).unionByName(alone)
+    def read(anchors: DataFrame) -> DataFrame:
+        differing = each.join(anchors, "anchor", "left_semi")
+        wanted = differing.groupBy(F.col("first").alias("doc_id")).agg(F.collect_list(F.struct("anchor", "piece", "times")).alias("wanted"))
+        asked = spread.join(wanted, "doc_id", "left").select(*spread.columns, "wanted")
+        return asked.mapInArrow(texts, "anchor long, piece long, times long, first long, text binary")
+
+    large = several.filter((F.col("n") > 1) & (F.col("bytes") > SORTED_BYTES))
+    ordered = _ordered(read(several.filter((F.col("n") > 1) & (F.col("bytes") <= SORTED_BYTES))), length)
+    decided = ordered.filter(F.size("spans") > 0).unionByName(alone)
+    if not large.isEmpty():
+        decided = decided.unionByName(_matched(read(large), length))
     found = rows.select("anchor", "piece", "doc_id").join(decided, ["anchor", "piece"])
     return found.groupBy("doc_id").agg(F.collect_list(F.struct("piece", "spans")).alias("found")), frequent
 
