@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.llm.tables import stored
+from keyloom.llm.tables import stored, with_row_keys
 
 LENGTH = 200
 ANCHOR_BYTES = 32
@@ -345,7 +345,7 @@ def covered_bytes(data: bytes, doc: int, found: pa.Array | None, length: int, fr
 
 
 def _cut(rows: DataFrame, length: int, keep_first: bool, schema: str, result) -> DataFrame:
-    """Apply ``result(data, mask)`` to every row of ``rows (doc_id, text, ...)``.
+    """Apply ``result(data, mask)`` to every row of ``rows (doc_id, text, ...)``, whose ids do not repeat.
 
     It returns a tuple in the order of ``schema``, which takes the text's place.
     """
@@ -374,7 +374,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     The first copy stays: that in the document with the smallest id, and in it
     the one that comes first.  Copies are judged on the input.  Characters are
     never cut apart.  Null texts, rows without an id, texts shorter than
-    ``length`` and all other columns come back as they are.
+    ``length`` and all other columns come back as they are.  Rows that share an
+    id are documents of their own; one of them counts as the first.
     """
 
     def kept(data: bytes, mask: np.ndarray) -> tuple[str]:
@@ -385,11 +386,11 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         whole = np.repeat(np.logical_and.reduceat(mask, lead), np.diff(np.r_[lead, len(data)]))
         return (np.frombuffer(data, np.uint8)[~whole].tobytes().decode("utf-8"),)
 
-    others = [F.col(c).alias(f"_{i}") for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")]
-    rows = docs.select("doc_id", "text", F.struct(F.col("text").isNull().alias("empty"), *others).alias("row"))
-    cut = _cut(rows, length, True, "text string", kept)
-    own = {"doc_id": F.col("doc_id"), "text": F.when(~F.col("row.empty"), F.col("text"))}
-    return cut.select(*((own[c] if c in own else F.col(f"row._{i}")).alias(c) for i, c in enumerate(docs.columns)))
+    others = [F.col(c).alias(f"_{i}") for i, c in enumerate(docs.columns) if c != "text"]
+    rows = with_row_keys(docs.select("doc_id", "text", F.struct(F.col("text").isNull().alias("empty"), *others).alias("row")), "key")
+    cut = _cut(rows.select(F.col("key").alias("doc_id"), "text", "row"), length, True, "text string", kept)
+    text = F.when(~F.col("row.empty"), F.col("text"))
+    return cut.select(*((text if c == "text" else F.col(f"row._{i}")).alias(c) for i, c in enumerate(docs.columns)))
 
 
 def repeat_digests(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -405,4 +406,6 @@ def repeat_digests(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         spans = int(np.count_nonzero(mask[1:] & ~mask[:-1]) + (len(mask) > 0 and mask[0]))
         return len(data), len(data) - len(left), spans, hashlib.sha256(left).hexdigest()
 
-    return _cut(docs.select("doc_id", "text"), length, False, "n_bytes long, n_removed long, n_spans long, kept_sha256 string", digest)
+    rows = with_row_keys(docs.select("doc_id", "text"), "key").select(F.col("key").alias("doc_id"), "text", F.col("doc_id").alias("own_id"))
+    found = _cut(rows, length, False, "n_bytes long, n_removed long, n_spans long, kept_sha256 string", digest)
+    return found.select(F.col("own_id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept_sha256")
