@@ -141,6 +141,9 @@ def best_container(blocks: list[Block]) -> str | None:
 
     A block counts in full for the container right around it and half as much
     for each one further out, so a tight container wins over the whole page.
+    The winner is then widened, at most to the article or main element around
+    it, as long as what that adds is mostly unlinked text: a lead, a heading or
+    other sections.
     """
     scores: dict[str, float] = {}
     for block in blocks:
@@ -148,7 +151,26 @@ def best_container(blocks: list[Block]) -> str | None:
         for path in reversed(block.containers):
             scores[path] = scores.get(path, 0) + worth
             worth /= 2
-    return max(scores, key=lambda path: (scores[path], path), default=None)
+    best = max(scores, key=lambda path: (scores[path], path), default=None)
+    if best is None:
+        return None
+    around = next(b.containers for b in blocks if best in b.containers)
+    inner = best
+    for path in reversed(around[: around.index(best)]):
+        tag = _tag(path)
+        if _tag(inner) in ("article", "main") or tag in ("html", "body"):
+            break
+        added = [b for b in blocks if path in b.containers and inner not in b.containers]
+        if 2 * sum(b.linked for b in added) > sum(len(b.text) for b in added):
+            break
+        inner = path
+        if added or tag in ("article", "main"):
+            best = path
+    return best
+
+
+def _tag(path: str) -> str:
+    return path.rpartition(">")[2].partition(".")[0]
 
 
 def main_text(blocks: list[Block], path: str | None) -> str:

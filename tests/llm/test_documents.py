@@ -85,6 +85,20 @@ def test_pages(spark):
     assert [got[i].text for i in (100, 101, 102, 103)] == ["", "", "plain <text>", ""]
 
 
+def page_text(body):
+    blocks = pages.read_blocks(f"<html><body><nav><a href='/'>Home</a></nav>{body}<footer>About us</footer></body></html>")
+    return pages.main_text(blocks, pages.best_container(blocks))
+
+
+def test_an_article_is_taken_with_its_lead_and_all_sections():
+    long, short = "long " * 60, "short " * 20
+    article = f"<article><h1>Head</h1><p>Lead</p><div class=body><p>{long}</p></div><section class=more><p>{short}</p></section></article>"
+    whole = "\n".join(["Head", "Lead", long.strip(), short.strip()])
+    links = "<div class=list>" + "<a href='/x'>Another page</a> " * 9 + "</div>"
+    assert page_text(article) == page_text(f"<div class=page>{links}{article}</div>") == whole
+    assert page_text(f"<div class=page>{links}<div class=post><p>Lead</p><div class=body>{long}</div></div></div>") == "Lead\n" + long.strip()
+
+
 @pytest.mark.parametrize("block", [16, 2048])
 def test_vectors(spark, monkeypatch, block):
     monkeypatch.setattr(vectors, "BLOCK_VECTORS", block)
