@@ -30,10 +30,11 @@ _RAW = {name: re.compile(rf"</{name}\b[^>]*>", re.I) for name in ("script", "sty
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Elements that hold other parts of a page than its article.
 _ASIDE = {"nav", "footer", "aside", "form", "menu", "dialog", "button"}
-#: Words in class, id or role that mark such parts on any element.
-_ASIDE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|modal|nav|navbar|navigation|newsletter|"
-    r"notices?|pagination|popup|promo\w*|recommended|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])",
+#: Names in class, id or role that mark such parts on any element.  Names that only mention one, as ``with-sidebar``, do not.
+_ASIDE_NAMES = re.compile(
+    r"(?:^|\s)(?:(?:article|blog|bottom|cookie|entry|global|left|main|page|post|primary|right|secondary|site|top)[_-])?"
+    r"(?:(?P<own>comments?|disqus|footer|nav|navbar|navigation|replies)|ads?|advert\w*|banner|breadcrumbs?|consent|cookies?|menu|modal|newsletter|"
+    r"notices?|pagination|popup|promo\w*|recommended|related|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])",
     re.I,
 )
 _CONTAINERS = {"html", "body", "article", "main", "section", "div", "td", "center", "header"}
@@ -62,16 +63,33 @@ def general_path(tag: str, attributes: str, parent: str) -> str:
     return f"{parent}>{'.'.join([tag, *names])}"
 
 
+def _aside(tag: str, attributes: str) -> bool | None:
+    """Whether an element is marked as no part of the article; None if it is, but could be wrapped around the page.
+
+    Comments, footers and navigation can well be longer than the article.
+    """
+    if tag in _ASIDE:
+        return None if tag == "form" else True
+    if tag in ("html", "body", "main"):
+        return False
+    marks = [m for c in _CLASS.finditer(attributes) for m in _ASIDE_NAMES.finditer(c[1] or c[2] or c[3] or "")]
+    return (any(m["own"] for m in marks) or None) if marks else False
+
+
 def read_blocks(page: str) -> list[Block]:
     """Text blocks of a page in order, each with the paths of the containers around it, outermost first.
 
     Scripts, styles, comments and the parts named in the tables above are left
-    out.  Character references are decoded and white space inside a block is
-    one space.
+    out, but for marked parts that hold the article: most of the text in article
+    and main elements, or most text of the page.  Character references are
+    decoded and white space inside a block is one space.
     """
     blocks: list[Block] = []
-    # Open elements: tag, is it left out, is it a link, container paths down to here.
-    open_elements: list[tuple[str, bool, bool, tuple[str, ...]]] = [("", False, False, ())]
+    # For each block, the marked parts around it and those around its article.
+    places: list[tuple[tuple[int, ...], tuple[int, ...] | None]] = []
+    wrappers: list[bool] = []
+    # Open elements: tag, is it left out, is it a link, container paths down to here, places as above.
+    open_elements: list[tuple[str, bool, bool, tuple[str, ...], tuple[int, ...], tuple[int, ...] | None]] = [("", False, False, (), (), None)]
     parts: list[str] = []
     linked = 0
 
@@ -80,6 +98,7 @@ def read_blocks(page: str) -> list[Block]:
         if parts:
             if text := " ".join("".join(parts).split()):
                 blocks.append(Block(text, linked, open_elements[-1][3]))
+                places.append(open_elements[-1][4:])
             parts.clear()
             linked = 0
 
@@ -97,7 +116,7 @@ def read_blocks(page: str) -> list[Block]:
     while at < len(page):
         found = _MARKUP.search(page, at)
         end = found.start() if found else len(page)
-        _, hidden, link, containers = open_elements[-1]
+        _, hidden, link, containers, marked, article = open_elements[-1]
         if end > at and not hidden:
             text = html.unescape(page[at:end])
             parts.append(text)
@@ -126,14 +145,32 @@ def read_blocks(page: str) -> list[Block]:
             stop = _RAW[tag].search(page, at)
             at = stop.end() if stop else len(page)
             continue
-        out = hidden or tag in _OPAQUE or tag in _ASIDE
-        if not out and tag not in ("html", "body", "article", "main"):
-            out = any(_ASIDE_WORDS.search(m[1] or m[2] or m[3] or "") for m in _CLASS.finditer(found[3]))
+        aside = _aside(tag, found[3])
+        if tag in ("article", "main"):
+            article = marked if aside is False else article
+        elif aside is not False and len(marked) < DEEPEST:
+            marked = (*marked, len(wrappers))
+            wrappers.append(aside is None)
         if tag in _CONTAINERS and len(containers) < DEEPEST:
             containers = (*containers, general_path(tag, found[3], containers[-1] if containers else ""))
-        open_elements.append((tag, out, link or tag == "a", containers))
+        open_elements.append((tag, hidden or tag in _OPAQUE, link or tag == "a", containers, marked, article))
     end_block()
-    return blocks
+    return _without_asides(blocks, places, wrappers)
+
+
+def _without_asides(blocks: list[Block], places: list[tuple[tuple[int, ...], tuple[int, ...] | None]], wrappers: list[bool]) -> list[Block]:
+    """The blocks that are in no marked part, or only in parts that hold the article."""
+    worth = [len(b.text) - b.linked for b in blocks]
+    inside, articles = [0] * len(wrappers), [0] * len(wrappers)
+    for n, (marked, article) in zip(worth, places):
+        for i in marked:
+            inside[i] += n
+        for i in article or ():
+            articles[i] += n
+    in_articles = sum(n for n, (_, article) in zip(worth, places) if article is not None)
+    most = sum(worth) / 2
+    hidden = [(not a or 2 * a <= in_articles) and not (wraps and n > most) for a, n, wraps in zip(articles, inside, wrappers)]
+    return [b for b, (marked, _) in zip(blocks, places) if not any(hidden[i] for i in marked)]
 
 
 def best_container(blocks: list[Block]) -> str | None:

@@ -99,6 +99,13 @@ def test_an_article_is_taken_with_its_lead_and_all_sections():
     assert page_text(f"<div class=page>{links}<div class=post><p>Lead</p><div class=body>{long}</div></div></div>") == "Lead\n" + long.strip()
 
 
+@pytest.mark.parametrize("around", ["div class='content with-sidebar'", "div class=no-sidebar", "div id=has-comments", "form action='/'", "div class=widget"])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_a_marked_element_around_the_article_does_not_hide_it(around, tag):
+    asides = "<div class='comments-area'><article class=comment>I think so too</article></div><div class=sidebar>Buy this</div>"
+    assert page_text(f"<{around}><{tag}><p>{'word ' * 50}</p></{tag}>{asides}</{around.split()[0]}>") == " ".join(["word"] * 50)
+
+
 @pytest.mark.parametrize("block", [16, 2048])
 def test_vectors(spark, monkeypatch, block):
     monkeypatch.setattr(vectors, "BLOCK_VECTORS", block)
