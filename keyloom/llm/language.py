@@ -4,6 +4,10 @@ Features are TF-IDF weights of hashed character n-grams.  Weights are learned
 with follow-the-regularised-leader, whose L1 part leaves most of them zero and
 whose L2 part keeps the rest small.  A temperature fitted on held-out examples
 makes the scores probabilities.
+
+These scores only compare the learned languages with each other.  Whether a
+text is in any of them is told by how likely its n-grams are in the learned
+texts of all languages together, so texts that mix languages are known too.
 """
 
 from __future__ import annotations
@@ -19,17 +23,28 @@ from pyspark.sql import functions as F
 
 FEATURES = 1 << 16
 UNDETERMINED = "und"
+#: Every text counts as if it had this many typical n-grams more, since a short one says little.
+TYPICAL_NGRAMS = 300
+#: A text is in no learned language if it is this many times further below the median than the lowest twentieth of held-out texts.
+FURTHER_BELOW = 4
 _LETTER = re.compile(r"[^\W\d_]")
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35], np.uint32)
 
 
 class Model(NamedTuple):
-    """Weights per feature and language, inverse document frequencies and the temperature."""
+    """Weights per feature and language, inverse document frequencies, the temperature, and what tells known texts.
+
+    That is the logarithm of each feature's chance in the learned texts, its
+    typical mean in a text, and the least mean of a known text.
+    """
 
     languages: list[str]
     weights: np.ndarray
     idf: np.ndarray
     temperature: float
+    chances: np.ndarray
+    typical: float
+    least: float
 
 
 def ngram_features(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -83,7 +98,7 @@ def fit(labelled: DataFrame, examples: int = 1500, passes: int = 2, l1: float =
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
-        return Model([], np.zeros((FEATURES, 0)), np.ones(FEATURES), 1.0)
+        return Model([], np.zeros((FEATURES, 0)), np.ones(FEATURES), 1.0, np.zeros(FEATURES), 0.0, 0.0)
     idf = np.log((1 + sum(sizes.values())) / (1 + document_frequencies(rows))) + 1
     share = F.element_at(F.create_map(*(F.lit(x) for lang in languages for x in (lang, min(1.0, examples / sizes[lang])))), F.col("lang"))
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
@@ -92,14 +107,15 @@ def fit(labelled: DataFrame, examples: int = 1500, passes: int = 2, l1: float =
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pairs = [tf_idf(t.as_py(), weights.value) for t in batch.column(0)]
+            counts = [ngram_features(t.as_py())[1].astype(np.uint32).tobytes() for t in batch.column(0)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(1), batch.column(2), pa.array([f.astype(np.uint32).tobytes() for f, _ in pairs], pa.binary()), pa.array([v.astype(np.float32).tobytes() for _, v in pairs], pa.binary())],
-                ["lang", "draw", "features", "values"],
+                [batch.column(1), batch.column(2), pa.array([f.astype(np.uint32).tobytes() for f, _ in pairs], pa.binary()), pa.array([v.astype(np.float32).tobytes() for _, v in pairs], pa.binary()), pa.array(counts, pa.binary())],
+                ["lang", "draw", "features", "values", "counts"],
             )
 
     # Copies of one text have one hash, so a text that is repeated very often is taken once.
     sample = rows.withColumn("draw", draw).filter(F.col("draw") < share).dropDuplicates(["draw", "lang"]).select("text", "lang", "draw")
-    table = sample.mapInArrow(run, "lang string, draw double, features binary, values binary").toArrow().sort_by([("draw", "ascending"), ("lang", "ascending")])
+    table = sample.mapInArrow(run, "lang string, draw double, features binary, values binary, counts binary").toArrow().sort_by([("draw", "ascending"), ("lang", "ascending")])
     order = np.random.default_rng(0).permutation(table.num_rows)
     found = [np.frombuffer(x, np.uint32) for x in table["features"].to_pylist()]
     values = [np.frombuffer(x, np.float32) for x in table["values"].to_pylist()]
@@ -107,7 +123,32 @@ def fit(labelled: DataFrame, examples: int = 1500, passes: int = 2, l1: float =
     held = order[: len(order) // 6]
     learned = follow_the_regularised_leader(found, values, labels, order[len(held) :], len(languages), passes, l1, l2, rate)
     logits = np.array([values[i] @ learned[found[i]] for i in held]).reshape(-1, len(languages))
-    return Model(languages, learned.astype(np.float32), idf, fitted_temperature(logits, labels[held]))
+    counts = [np.frombuffer(x, np.uint32) for x in table["counts"].to_pylist()]
+    chances = ngram_chances(found, counts, labels, order[len(held) :], len(languages))
+    typical, least = fitted_familiarity([found[i] for i in held], [counts[i] for i in held], chances)
+    return Model(languages, learned.astype(np.float32), idf, fitted_temperature(logits, labels[held]), chances, typical, least)
+
+
+def ngram_chances(found, counts, labels: np.ndarray, order, classes: int) -> np.ndarray:
+    """The logarithm of each feature's chance, as the mean over the languages."""
+    total = np.full((classes, FEATURES), 0.5)
+    for i in order:
+        total[labels[i], found[i]] += counts[i]
+    return np.log((total / total.sum(axis=1, keepdims=True)).mean(axis=0))
+
+
+def familiarity(found: np.ndarray, counts: np.ndarray, chances: np.ndarray, typical: float) -> float:
+    """How likely the n-grams of a text are in the learned languages, as a mean of logarithms."""
+    return float((chances[found] @ counts + TYPICAL_NGRAMS * typical) / (counts.sum() + TYPICAL_NGRAMS))
+
+
+def fitted_familiarity(found, counts, chances: np.ndarray) -> tuple[float, float]:
+    """The typical mean of held-out texts, and a least one that keeps them but for rare outliers."""
+    if not found:
+        return 0.0, -np.inf
+    typical = float(np.median([chances[f] @ c / max(c.sum(), 1) for f, c in zip(found, counts)]))
+    means = [familiarity(f, c, chances, typical) for f, c in zip(found, counts)]
+    return typical, typical - FURTHER_BELOW * (typical - float(np.quantile(means, 0.05)))
 
 
 def follow_the_regularised_leader(found, values, labels, order, classes: int, passes: int, l1: float, l2: float, rate: float) -> np.ndarray:
@@ -145,6 +186,22 @@ def fitted_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     return float(tried[int(np.argmin(loss))])
 
 
+def keep_known(docs: DataFrame, model: Model) -> DataFrame:
+    """The rows of ``docs (text, ...)`` with a letter and in the learned languages."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.arrow_udf("boolean")
+    def known(texts: pa.Array) -> pa.Array:
+        m = shared.value
+
+        def judge(text: str | None) -> bool:
+            return bool(text and m.languages and _LETTER.search(text)) and familiarity(*ngram_features(text), m.chances, m.typical) >= m.least
+
+        return pa.array([judge(t.as_py()) for t in texts], pa.bool_())
+
+    return docs.filter(known("text"))
+
+
 def identify(docs: DataFrame, model: Model) -> DataFrame:
     """Add ``lang_pred`` and ``score`` to ``docs (text, ...)``, replacing columns of these names.
 

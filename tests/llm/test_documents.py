@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import collections
 import math
+import random
 import re
 import zlib
 
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from keyloom.llm import language, pages, quality, sharding, vectors
 
 
@@ -68,6 +70,22 @@ def test_languages(spark):
     assert {r.lang_pred for r in language.identify(docs, language.fit(docs.limit(0))).collect()} == {"und"}
 
 
+def test_texts_in_no_language_of_the_corpus_are_dropped(spark):
+    # Made-up languages of different syllables; the last one has no label to learn from.
+    kinds = {"aa": "ka to ri mo sel", "bb": "schu grö pfen ein ich", "cc": "que ción los ñar y", None: "wyz gdzie szcz ół prz"}
+    rng = random.Random(4)
+
+    def text(syllables, n):
+        return " ".join("".join(rng.choices(syllables.split(), k=rng.randint(1, 3))) for _ in range(n))
+
+    rows = [(i, text(s, 40 + i % 50), lang) for lang, s in kinds.items() for i in range(300 if lang else 20)]
+    mixed = (900, text(kinds["aa"], 40) + " " + text(kinds["bb"], 40), "aa")
+    docs = spark.createDataFrame([*rows, mixed, (901, None, "aa"), (902, "12 !?", "aa")], "doc_id long, text string, lang string")
+    left = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert left.columns == docs.columns
+    assert sorted(map(tuple, left.collect())) == sorted([*(r for r in rows if r[2]), mixed])
+
+
 PAGE = (
     '<html><head><title>T</title><script>var a="</p>";</script></head><body><nav><a href="/">Home</a></nav><div class="post post-{n}"><h1>Head {n}</h1>'
     "<p>Some <b>bold\n text &amp; more<br><p>{body}</div><div class='comments'><p>I read this and have a very long opinion on it.</p></div>"
