@@ -4,6 +4,7 @@ A store is a folder holding versions of the table and a log of applied
 increments::
 
     <store>/versions/v=<n>/      the full table after n merges
+    <store>/positions/v=<n>/          how far into each day and partition those merges got
     <store>/applied/v=<n>/            one file that lists the days merged into version n
     <store>/quarantine/v=<n>/         the bad records of those days
 
@@ -13,9 +14,9 @@ their days.  That file makes the merge count: a failure before it leaves only
 an unreferenced version folder, which the retry overwrites.  Readers use the
 newest version that has such a file, so they never see a half-written table.
 
-The file also says how far into each day the merge got, as the greatest
-``seq``.  Records of that day that arrive later are merged by the next run,
-and a rerun without new records is a no-op.
+Positions are the greatest ``seq`` of each day and partition, since offsets of
+a Kafka topic rise only within a partition.  Records of that day that arrive
+later are merged by the next run, and a rerun without new records is a no-op.
 
 Increments are the UTC days of the records' arrival time ``ts``.  Each merge
 rewrites the table, which is what a daily MERGE of a table-sized update costs
@@ -26,9 +27,10 @@ range.
 from __future__ import annotations
 
 import datetime
+import functools
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -40,6 +42,7 @@ Merge = Callable[[DataFrame | None, DataFrame], DataFrame]
 
 
 APPLIED_SCHEMA = "version long, increment string, through long"
+POSITIONS_SCHEMA = "increment string, partition long, through long"
 
 
 def applied_increments(spark: SparkSession, store: str) -> DataFrame | None:
@@ -63,6 +66,38 @@ def _applied(spark: SparkSession, store: str) -> tuple[dict[str, int], int]:
     return through, version
 
 
+def _partition() -> Column:
+    """The Kafka partition of a record, in the last 16 bits of ``seq``; other logs rise within these, too."""
+    return F.col("seq").bitwiseAND(F.lit((1 << 16) - 1))
+
+
+def _day() -> Column:
+    return utc_date(F.col("ts")).cast("string")
+
+
+def not_applied(spark: SparkSession, store: str, records: DataFrame) -> DataFrame:
+    """The records behind the applied position of their day and partition."""
+    log = applied_increments(spark, store)
+    if log is None:
+        return records
+    versions = {r["version"] for r in log.select("version").distinct().collect()}
+    found = []
+    for version in sorted(versions):
+        try:
+            found.append(spark.read.schema(POSITIONS_SCHEMA).parquet(f"{store}/positions/v={version}"))
+        except AnalysisException:
+            # A version from before partitions had positions: its days have one for all.
+            whole = log.where(F.col("version") == version)
+            found.append(whole.select("increment", F.lit(None).cast("long").alias("partition"), "through"))
+    positions = functools.reduce(DataFrame.union, found).groupBy("increment", "partition").agg(F.max("through").alias("through"))
+    own = positions.where("partition IS NOT NULL").select(F.col("increment").alias("_day"), F.col("partition").alias("_part"), F.col("through").alias("_own"))
+    whole = positions.where("partition IS NULL").select(F.col("increment").alias("_all_day"), F.col("through").alias("_all"))
+    joined = records.join(own, (_day() == F.col("_day")) & (_partition() == F.col("_part")), "left")
+    joined = joined.join(F.broadcast(whole), _day() == F.col("_all_day"), "left")
+    through = F.greatest("_own", "_all")
+    return joined.where(through.isNull() | (F.col("seq") > through)).select(records.columns)
+
+
 def read_store(spark: SparkSession, store: str) -> DataFrame | None:
     """The stored table as of the newest applied increment (None before the first)."""
     version = _applied(spark, store)[1]
@@ -73,28 +108,27 @@ def apply_increments(
     spark: SparkSession,
     store: str,
     through: dict[str, int],
+    positions: DataFrame,
     increment: DataFrame,
     merge: Merge,
     quarantine: DataFrame | None = None,
-) -> bool:
+) -> None:
     """Merge the aggregate of one or more increments into the store as one new version.
 
-    ``through`` names the increments and the greatest ``seq`` of each.  If one
-    of them is already applied that far, nothing is merged (returns False).
-    The merge functions here are associative, so merging several pending
+    ``through`` names the increments and the greatest ``seq`` of each, and
+    ``positions`` has that for each partition.  ``increment`` is the aggregate
+    of records that are not applied yet, see :func:`not_applied`.  The merge functions here are associative, so merging several pending
     increments at once gives the table that merging them one by one would.
     """
-    applied, version = _applied(spark, store)
-    if not through or any(seq <= applied.get(i, seq - 1) for i, seq in through.items()):
-        return False
+    version = _applied(spark, store)[1]
     current = spark.read.parquet(f"{store}/versions/v={version}") if version else None
     version += 1
+    positions.write.mode("overwrite").parquet(f"{store}/positions/v={version}")
     if quarantine is not None:
         quarantine.write.mode("overwrite").parquet(f"{store}/quarantine/v={version}")
     merge(current, increment).write.mode("overwrite").parquet(f"{store}/versions/v={version}")
     days = spark.createDataFrame([(version, i, seq) for i, seq in through.items()], APPLIED_SCHEMA)
     days.coalesce(1).write.mode("overwrite").json(f"{store}/applied/v={version}")
-    return True
 
 
 def days_of(records: DataFrame) -> list[datetime.date]:
@@ -126,22 +160,16 @@ def apply_days(
     of one per day), otherwise ``days_per_version`` at a time.
     Returns how many days were merged.
     """
-    applied, _ = _applied(spark, store)
-    day = utc_date(F.col("ts"))
-    if applied:
-        known = F.create_map(*(F.lit(x) for pair in applied.items() for x in pair))
-        through = F.try_element_at(known, day.cast("string"))
-        records = records.where(through.isNull() | (F.col("seq") > through))
-    found = records.groupBy(day.alias("day")).agg(F.max("seq").alias("through")).orderBy("day").collect()
+    records = not_applied(spark, store, records)
+    found = records.groupBy(utc_date(F.col("ts")).alias("day")).agg(F.max("seq").alias("through")).orderBy("day").collect()
     size = days_per_version or max(len(found), 1)
     groups = [found[i : i + size] for i in range(0, len(found), size)]
-    merged = 0
     for group in groups:
         part = days_slice(records, [r["day"] for r in group])
         through = {r["day"].isoformat(): r["through"] for r in group}
-        if apply_increments(spark, store, through, aggregate(part), merge, errors(part) if errors is not None else None):
-            merged += len(group)
-    return merged
+        positions = part.groupBy(_day().alias("increment"), _partition().alias("partition")).agg(F.max("seq").alias("through"))
+        apply_increments(spark, store, through, positions, aggregate(part), merge, errors(part) if errors is not None else None)
+    return len(found)
 
 
 # Word counts.

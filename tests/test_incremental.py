@@ -72,6 +72,28 @@ def test_records_of_a_merged_day_that_come_later_are_added(spark, tmp_path):
     assert rows_of(incremental.word_count_incremental(spark, both, store)) == [("a", 3), ("b", 1), ("c", 1)]
 
 
+def test_late_records_of_a_quiet_kafka_partition_are_added(spark, tmp_path):
+    store = str(tmp_path / "w")
+
+    def merged(*offsets):
+        log = records(spark, [((offset << 16) + partition, None, word) for partition, offset, word in offsets])
+        return rows_of(incremental.word_count_incremental(spark, log, store))
+
+    first = [(0, 1_000_000, "a"), (1, 499, "b")]
+    assert merged(*first) == [("a", 1), ("b", 1)]
+    later = [*first, (1, 500, "b"), (2, 3, "c")]
+    assert merged(*later) == merged(*later) == [("a", 1), ("b", 2), ("c", 1)]
+
+
+def test_a_store_without_positions_of_partitions_goes_on(spark, tmp_path):
+    store = str(tmp_path / "w")
+    old = records(spark, [(1, None, "a b"), (2, None, "a")])
+    incremental.merge_word_counts(None, wordcount.word_count(old)).write.parquet(f"{store}/versions/v=1")
+    spark.createDataFrame([(1, "2026-01-05", 2)], incremental.APPLIED_SCHEMA).write.json(f"{store}/applied/v=1")
+    both = records(spark, [(1, None, "a b"), (2, None, "a"), (3, None, "c")])
+    assert rows_of(incremental.word_count_incremental(spark, both, store)) == [("a", 2), ("b", 1), ("c", 1)]
+
+
 def test_a_version_without_its_log_is_merged_again(spark, tmp_path):
     lines = records(spark, [(1, None, "a b"), (2, None, "a")])
     store = str(tmp_path / "w")
