@@ -1,7 +1,7 @@
 """The operators applied to whole tables of one folder.
 
-Each function takes ``(spark, base_dir)``, reads ``documents``, ``pages`` or
-``embeddings`` there, and returns one row per document, page, piece or match.
+Functions of ``(spark, base_dir)`` read ``documents``, ``labels``, ``pages`` or
+``embeddings`` there, and return one row per document, page, piece or match.
 Tokenizer files come from ``tokenizer_dir``, by default the folder that the
 environment variable ``TOKENIZER_DIR`` names on the driver.
 """
@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.llm import bpe, language, near_duplicates, packing, pages, quality, repeats, sharding, token_counts, vectors
+from keyloom.llm import bpe, language, near_duplicates, packing, pages, quality, quality_model, repeats, runs, sharding, token_counts, vectors
 from keyloom.llm.tables import file_text, read_table
 from keyloom.session import fresh_location
 
@@ -87,6 +87,14 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     return language.identify(docs.select("doc_id", "held_out", "text"), model).drop("text")
 
 
+def document_quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely every document is a good one, learned from the labels of documents that are not held out."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", held_out().alias("held_out"), "text")
+    model = quality_model.fit(docs, read_table(spark, base_dir, "labels").filter(~held_out()))
+    scored = quality_model.score(docs, model)
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of every page."""
     return pages.extract_main_text(read_table(spark, base_dir, "pages"))
@@ -95,3 +103,24 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 vectors with the largest inner product with every twentieth vector."""
     return vectors.search_embeddings(read_table(spark, base_dir, "embeddings"), every=20, k=20)
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """How many periodic runs every document has, the one with most periods, and digests of all runs and of what is left.
+
+    Of runs with equally many periods the first counts.
+    """
+
+    def better(best: Column, run: Column) -> Column:
+        return F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best)
+
+    found = runs.find_runs(docs).withColumn("best", F.reduce("runs", F.get("runs", F.lit(0)), better))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.*",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
