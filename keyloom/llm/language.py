@@ -12,12 +12,12 @@ texts of all languages together, so texts that mix languages are known too.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +27,7 @@ UNDETERMINED = "und"
 TYPICAL_NGRAMS = 300
 #: A text is in no learned language if it is this many times further below the median than the lowest twentieth of held-out texts.
 FURTHER_BELOW = 4
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35], np.uint32)
 
 

@@ -28,7 +28,8 @@ from keyloom.llm.components import connected_components
 from keyloom.llm.tables import stored
 
 BANDS, BAND_ROWS = 30, 5
-BLOCK_DOCUMENTS = 512
+#: A block of a band has about so many documents, and less than so many bytes of text unless one text is longer.
+BLOCK_DOCUMENTS, BLOCK_BYTES = 512, 1 << 25
 #: Share of equal minima below which a pair is not confirmed: five standard errors under the threshold.
 MARGIN = 5
 _CACHED_WORDS = 200_000
@@ -104,7 +105,8 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
                     least = minima(found)
                     same.append(xxhash.xxh3_128_digest(found.tobytes()))
                     bands.append(band_keys(least).view(np.int64))
-                    low.append((least >> np.uint64(56)).astype(np.uint8).tobytes())
+                    # Minima of large sets are small numbers: only their low digits tell sets apart.
+                    low.append(least.astype(np.uint8).tobytes())
                 else:
                     same.append(None)
                     bands.append(None)
@@ -150,8 +152,13 @@ def _met_blocks(members: DataFrame, columns: list[str]) -> DataFrame:
 
     Only blocks of members outside the hub's component meet the blocks of their band.
     """
-    sizes = stored(members.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS).cast("int").alias("blocks")), "band-sizes")
+    size = F.count(F.lit(1)) / BLOCK_DOCUMENTS
+    if "text" in columns:
+        size = F.greatest(size, F.sum(F.octet_length("text")) / BLOCK_BYTES)
+    sizes = stored(members.groupBy("band").agg(F.ceil(size).cast("int").alias("blocks")), "band-sizes")
     dealt = members.join(sizes, "band").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+    # Dealt anew, so that the blocks of a band that very many documents share are packed by many tasks.
+    dealt = dealt.repartition("band", "outside", "block")
     packed = stored(dealt.groupBy("band", "outside", "block").agg(F.collect_list(F.struct(*columns)).alias("docs")), "band-blocks")
     few = packed.filter("outside").select("band", F.col("docs").alias("few"))
     return few.join(packed.select("band", F.col("docs").alias("others")), "band").select("band", "few", "others")

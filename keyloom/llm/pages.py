@@ -13,28 +13,29 @@ import re
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.llm.tables import stored
 
-#: Containers nested deeper than this count as part of the one around them.
-DEEPEST = 32
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>"']++|"[^"]*+"|'[^']*+')*+)>|</?[a-zA-Z!?][^<>]*+>?""", re.S
 )
 _CLASS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 #: Elements whose content is no text of the page.
-_OPAQUE = {"script", "style", "noscript", "template", "svg", "math", "iframe", "object", "title", "textarea", "select", "head"}
+_OPAQUE = {"script", "style", "noscript", "template", "svg", "math", "iframe", "object", "title", "textarea", "select", "button", "head"}
 _RAW = {name: re.compile(rf"</{name}\b[^>]*>", re.I) for name in ("script", "style", "title", "textarea", "noscript", "iframe")}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Elements that hold other parts of a page than its article.
-_ASIDE = {"nav", "footer", "aside", "form", "menu", "dialog", "button"}
-#: Names in class, id or role that mark such parts on any element.  Names that only mention one, as ``with-sidebar``, do not.
+_ASIDE = {"nav", "footer", "aside", "form", "menu", "dialog"}
+#: Whole names in class, id or role that mark such parts.  Names that only mention one, as ``with-sidebar`` or ``related-work``, do not.
 _ASIDE_NAMES = re.compile(
     r"(?:^|\s)(?:(?:article|blog|bottom|cookie|entry|global|left|main|page|post|primary|right|secondary|site|top)[_-])?"
     r"(?:(?P<own>comments?|disqus|footer|nav|navbar|navigation|replies)|ads?|advert\w*|banner|breadcrumbs?|consent|cookies?|menu|modal|newsletter|"
-    r"notices?|pagination|popup|promo\w*|recommended|related|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])",
+    r"notices?|pagination|popup|promo\w*|recommended|related|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)"
+    r"(?:[_-](?:area|bar|block|body|bottom|box|buttons?|column|container|content|form|holder|inner|items?|left|links?|list|menu|nav|panel|right|"
+    r"section|slot|thread|top|unit|widgets?|wrap|wrapper|\d+))*(?=$|\s)",
     re.I,
 )
 _CONTAINERS = {"html", "body", "article", "main", "section", "div", "td", "center", "header"}
@@ -42,25 +43,58 @@ _BLOCKS = _CONTAINERS | _ASIDE | {
     "address", "blockquote", "caption", "dd", "details", "dl", "dt", "fieldset", "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6",
     "hgroup", "hr", "li", "ol", "p", "pre", "summary", "table", "tbody", "tfoot", "th", "thead", "tr", "ul",
 }
+_TEXT = {"p", "h1", "h2", "h3", "h4", "h5", "h6"}
 #: An opening tag ends an open element of these names, up to the nearest container.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
-class Block:
-    """Running text of a page between two block boundaries."""
-
-    __slots__ = ("containers", "linked", "text")
-
-    def __init__(self, text: str, linked: int, containers: tuple[str, ...]) -> None:
-        self.text = text
-        self.linked = linked
-        self.containers = containers
+class Page:
+    """Running texts of a page and the tree of places that they lie in.
 
+    Place 0 is the page.  Any other is an element that can hold the article or
+    be marked as no part of it, and has a higher number than the one around it.
+    """
 
-def general_path(tag: str, attributes: str, parent: str) -> str:
-    """The path of an element by tags and classes; digits in classes are the same for all pages."""
+    def __init__(self) -> None:
+        self.blocks: list[tuple[str, int, int]] = []  # text, how much of it is linked, place
+        self.around = [0]
+        self.paths: list[str | None] = [None]  # of containers
+        self.marks: list[bool | None] = [False]  # as of _aside()
+        self.containers: list[str | None] = [None]  # the path of the nearest container around or at each place
+        self.articles: list[int] = [0]  # the article or main element around or at each place
+
+    def add(self, around: int, path: str | None, mark: bool | None, article: bool) -> int:
+        self.around.append(around)
+        self.paths.append(path)
+        self.marks.append(mark)
+        self.containers.append(path or self.containers[around])
+        self.articles.append(len(self.around) - 1 if article else self.articles[around])
+        return len(self.around) - 1
+
+    def summed(self, amounts: Iterable[tuple[int, float]], shares: list[float] | None = None) -> list[float]:
+        """For each place the amounts in it and, by their shares, in the places inside it."""
+        total = [0] * len(self.around)
+        for place, amount in amounts:
+            total[place] += amount
+        for place in range(len(total) - 1, 0, -1):
+            total[self.around[place]] += total[place] * (shares[place] if shares else 1)
+        return total
+
+    def within(self, chosen: list[bool]) -> list[bool]:
+        """Whether each place is a chosen one or lies in one."""
+        inside = chosen[:1]
+        for place in range(1, len(chosen)):
+            inside.append(chosen[place] or inside[self.around[place]])
+        return inside
+
+
+def general_path(tag: str, attributes: str, parent: str | None) -> str:
+    """The path of an element by tags and classes; digits in classes are the same for all pages.
+
+    The path around it goes in as a digest, so deep elements have short paths.
+    """
     names = sorted({re.sub(r"\d+", "0", w) for m in _CLASS.finditer(attributes) for w in (m[1] or m[2] or m[3] or "").lower().split()})
-    return f"{parent}>{'.'.join([tag, *names])}"
+    return f"{xxhash.xxh3_64_hexdigest(parent) if parent else ''}>{'.'.join([tag, *names])}"
 
 
 def _aside(tag: str, attributes: str) -> bool | None:
@@ -76,20 +110,19 @@ def _aside(tag: str, attributes: str) -> bool | None:
     return (any(m["own"] for m in marks) or None) if marks else False
 
 
-def read_blocks(page: str) -> list[Block]:
-    """Text blocks of a page in order, each with the paths of the containers around it, outermost first.
+def read_blocks(page: str) -> Page:
+    """Text blocks of a page in order, each with its place among the containers.
 
-    Scripts, styles, comments and the parts named in the tables above are left
-    out, but for marked parts that hold the article: most of the text in article
-    and main elements, or most text of the page.  Character references are
-    decoded and white space inside a block is one space.
+    Only block elements end a block; links, bold text and the like go on within
+    it.  Scripts, styles, comments and the parts named in the tables above are
+    left out, but for marked parts that hold the article: most of the text in
+    article and main elements, or most text of the page.  Character references
+    are decoded and white space inside a block is one space.
     """
-    blocks: list[Block] = []
-    # For each block, the marked parts around it and those around its article.
-    places: list[tuple[tuple[int, ...], tuple[int, ...] | None]] = []
-    wrappers: list[bool] = []
-    # Open elements: tag, is it left out, is it a link, container paths down to here, places as above.
-    open_elements: list[tuple[str, bool, bool, tuple[str, ...], tuple[int, ...], tuple[int, ...] | None]] = [("", False, False, (), (), None)]
+    read = Page()
+    # Open elements: tag, is it left out, is it a link, its place, and where the nearest open block and container are.
+    open_elements: list[tuple[str, bool, bool, int, int, int]] = [("", False, False, 0, 0, 0)]
+    opened: dict[str, list[int]] = {}
     parts: list[str] = []
     linked = 0
 
@@ -97,26 +130,23 @@ def read_blocks(page: str) -> list[Block]:
         nonlocal linked
         if parts:
             if text := " ".join("".join(parts).split()):
-                blocks.append(Block(text, linked, open_elements[-1][3]))
-                places.append(open_elements[-1][4:])
+                read.blocks.append((text, linked, open_elements[-1][3]))
             parts.clear()
             linked = 0
 
-    def close(names: set[str], within: set[str]) -> None:
-        for i in range(len(open_elements) - 1, 0, -1):
-            tag = open_elements[i][0]
-            if tag in names:
-                end_block()
-                del open_elements[i:]
-                return
-            if tag in within:
-                return
+    def nearest(names: Iterable[str]) -> int:
+        return max((opened[name][-1] for name in names if opened.get(name)), default=0)
+
+    def close(at: int, least: int) -> None:
+        """Close the element at ``at`` and all inside it, unless one at ``least`` keeps it open."""
+        while at > least and len(open_elements) > at:
+            opened[open_elements.pop()[0]].pop()
 
     at = 0
     while at < len(page):
         found = _MARKUP.search(page, at)
         end = found.start() if found else len(page)
-        _, hidden, link, containers, marked, article = open_elements[-1]
+        _, hidden, link, place, block_at, container_at = open_elements[-1]
         if end > at and not hidden:
             text = html.unescape(page[at:end])
             parts.append(text)
@@ -127,16 +157,16 @@ def read_blocks(page: str) -> list[Block]:
         tag = (found[2] or "").lower()
         if not tag:
             continue
+        if tag in _BLOCKS:
+            end_block()
         if found[1]:
-            if tag in _BLOCKS:
-                end_block()
-            close({tag}, set() if tag in _BLOCKS else _BLOCKS)
+            close(nearest([tag]), 0 if tag in _BLOCKS else block_at)
             continue
         if tag in _BLOCKS:
-            end_block()
-            close({"p"}, _CONTAINERS)
+            close(nearest(["p"]), container_at)
             if tag in _ENDS:
-                close(_ENDS[tag], {"ul", "ol", "dl", "table"})
+                close(nearest(_ENDS[tag]), nearest(["ul", "ol", "dl", "table"]))
+            _, hidden, link, place, block_at, container_at = open_elements[-1]
         if tag in _VOID or found[3].endswith("/"):
             if tag == "br" and not hidden:
                 parts.append(" ")
@@ -145,35 +175,39 @@ def read_blocks(page: str) -> list[Block]:
             stop = _RAW[tag].search(page, at)
             at = stop.end() if stop else len(page)
             continue
-        aside = _aside(tag, found[3])
-        if tag in ("article", "main"):
-            article = marked if aside is False else article
-        elif aside is not False and len(marked) < DEEPEST:
-            marked = (*marked, len(wrappers))
-            wrappers.append(aside is None)
-        if tag in _CONTAINERS and len(containers) < DEEPEST:
-            containers = (*containers, general_path(tag, found[3], containers[-1] if containers else ""))
-        open_elements.append((tag, hidden or tag in _OPAQUE, link or tag == "a", containers, marked, article))
+        here = len(open_elements)
+        if tag in _BLOCKS:
+            block_at = here
+            # A class does not hide a paragraph or a heading of an article.
+            mark = not (tag in _TEXT and read.articles[place]) and _aside(tag, found[3])
+            path = None
+            if tag in _CONTAINERS:
+                container_at, path = here, general_path(tag, found[3], read.containers[place])
+            if path or mark is not False:
+                place = read.add(place, path, mark, tag in ("article", "main") and mark is False)
+        open_elements.append((tag, hidden or tag in _OPAQUE, link or tag == "a", place, block_at, container_at))
+        opened.setdefault(tag, []).append(here)
     end_block()
-    return _without_asides(blocks, places, wrappers)
-
-
-def _without_asides(blocks: list[Block], places: list[tuple[tuple[int, ...], tuple[int, ...] | None]], wrappers: list[bool]) -> list[Block]:
-    """The blocks that are in no marked part, or only in parts that hold the article."""
-    worth = [len(b.text) - b.linked for b in blocks]
-    inside, articles = [0] * len(wrappers), [0] * len(wrappers)
-    for n, (marked, article) in zip(worth, places):
-        for i in marked:
-            inside[i] += n
-        for i in article or ():
-            articles[i] += n
-    in_articles = sum(n for n, (_, article) in zip(worth, places) if article is not None)
-    most = sum(worth) / 2
-    hidden = [(not a or 2 * a <= in_articles) and not (wraps and n > most) for a, n, wraps in zip(articles, inside, wrappers)]
-    return [b for b, (marked, _) in zip(blocks, places) if not any(hidden[i] for i in marked)]
-
-
-def best_container(blocks: list[Block]) -> str | None:
+    return _without_asides(read)
+
+
+def _without_asides(page: Page) -> Page:
+    """Leave out the blocks that are in a marked part, unless that part holds the article."""
+    worth = [(place, len(text) - linked) for text, linked, place in page.blocks]
+    inside = page.summed(worth)
+    # Text of an article counts for the marked parts around that article.
+    of_articles = [(page.around[page.articles[place]], n) for place, n in worth if page.articles[place]]
+    around_articles, in_articles = page.summed(of_articles), sum(n for _, n in of_articles)
+    hidden = [
+        mark is not False and (not a or 2 * a <= in_articles) and not (mark is None and 2 * n > inside[0])
+        for mark, a, n in zip(page.marks, around_articles, inside)
+    ]
+    gone = page.within(hidden)
+    page.blocks = [block for block in page.blocks if not gone[block[2]]]
+    return page
+
+
+def best_container(page: Page) -> str | None:
     """The container path that holds most unlinked text close to it.
 
     A block counts in full for the container right around it and half as much
@@ -182,44 +216,50 @@ def best_container(blocks: list[Block]) -> str | None:
     it, as long as what that adds is mostly unlinked text: a lead, a heading or
     other sections.
     """
-    scores: dict[str, float] = {}
-    for block in blocks:
-        worth = len(block.text) - block.linked
-        for path in reversed(block.containers):
-            scores[path] = scores.get(path, 0) + worth
-            worth /= 2
-    best = max(scores, key=lambda path: (scores[path], path), default=None)
+    near = page.summed(((place, len(text) - linked) for text, linked, place in page.blocks), [0.5 if path else 1 for path in page.paths])
+    text = page.summed((place, len(text)) for text, _, place in page.blocks)
+    links = page.summed((place, linked) for _, linked, place in page.blocks)
+    scores: dict[str, list[float]] = {}
+    for place, path in enumerate(page.paths):
+        if path and text[place]:
+            sums = scores.setdefault(path, [0, 0, 0, place])
+            for i, amount in enumerate((near[place], text[place], links[place])):
+                sums[i] += amount
+    best = max(scores, key=lambda path: (scores[path][0], path), default=None)
     if best is None:
         return None
-    around = next(b.containers for b in blocks if best in b.containers)
-    inner = best
-    for path in reversed(around[: around.index(best)]):
-        tag = _tag(path)
-        if _tag(inner) in ("article", "main") or tag in ("html", "body"):
-            break
-        added = [b for b in blocks if path in b.containers and inner not in b.containers]
-        if 2 * sum(b.linked for b in added) > sum(len(b.text) for b in added):
-            break
-        inner = path
-        if added or tag in ("article", "main"):
-            best = path
+    inner, place = best, page.around[scores[best][3]]
+    while place:
+        path = page.paths[place]
+        if path:
+            tag = _tag(path)
+            if _tag(inner) in ("article", "main") or tag in ("html", "body"):
+                break
+            added, linked = (scores[path][i] - scores[inner][i] for i in (1, 2))
+            if 2 * linked > added:
+                break
+            inner = path
+            if added or tag in ("article", "main"):
+                best = path
+        place = page.around[place]
     return best
 
 
 def _tag(path: str) -> str:
-    return path.rpartition(">")[2].partition(".")[0]
+    return path.partition(">")[2].partition(".")[0]
 
 
-def main_text(blocks: list[Block], path: str | None) -> str:
+def main_text(page: Page, path: str | None) -> str:
     """The blocks inside containers of ``path``, one on each line.
 
     Where the page has none, its own best container is taken.
     """
-    inside = [b.text for b in blocks if path in b.containers]
-    if not inside:
-        own = best_container(blocks)
-        inside = [b.text for b in blocks if own is None or own in b.containers]
-    return "\n".join(inside)
+
+    def inside(path: str | None) -> list[str]:
+        chosen = page.within([path is not None and p == path for p in page.paths])
+        return [text for text, _, place in page.blocks if chosen[place]]
+
+    return "\n".join(inside(path) or inside(best_container(page)) or [text for text, _, _ in page.blocks])
 
 
 def host_of(url: str = "url") -> Column:

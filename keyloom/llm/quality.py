@@ -17,8 +17,8 @@ SYMBOLS = "#*$%&|<>"
 #: Frequent short words of English, German, French and Spanish.
 STOP_WORDS = (
     "a an and are as at be by for from in is it of on or that the this to was with "
-    "au aux das dans de dem den der des die du ein eine el en es est et fur ist la las le les los mit nicht "
-    "para pas por pour que qui se sur un una une und von y zu"
+    "au aux das dans de dem den der des die du ein eine el en es est et für ist la las le les los mit nicht "
+    "où para pas por pour que qui se sur un una une und von y zu"
 ).split()
 
 

@@ -179,6 +179,11 @@ def search(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
 
 def search_embeddings(embeddings: DataFrame, every: int = 20, k: int = 20) -> DataFrame:
-    """Search all of ``embeddings (vec_id, embedding)`` for the rows whose id is divisible by ``every``."""
+    """Search all of ``embeddings (vec_id, embedding)`` for the rows whose id is divisible by ``every``.
+
+    Rows that share an id are one vector, the least of theirs.
+    """
     usable = embeddings.select("vec_id", whole_numbers().alias("vector")).filter("vec_id IS NOT NULL AND vector IS NOT NULL")
+    if not usable.groupBy("vec_id").count().filter("count > 1").isEmpty():
+        usable = usable.groupBy("vec_id").agg(F.min("vector").alias("vector"))
     return search(usable, usable.filter(F.col("vec_id") % every == 0), k)

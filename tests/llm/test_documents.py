@@ -6,13 +6,14 @@ import collections
 import math
 import random
 import re
+import time
 import zlib
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from keyloom.llm import language, pages, quality, sharding, vectors
+from keyloom.llm import language, pages, quality, queries, sharding, vectors
 
 
 def test_shards(spark, tmp_path):
@@ -68,6 +69,8 @@ def test_languages(spark):
     held = [r for r in found if r.doc_id % 5 == 0]
     assert sum(r.lang == r.lang_pred for r in held) >= 0.98 * len(held)
     assert {r.lang_pred for r in language.identify(docs, language.fit(docs.limit(0))).collect()} == {"und"}
+    signs = spark.createDataFrame([("½ ²",), ("① ٣ _",), ("ª",)], "text string")
+    assert [r.lang_pred == "und" for r in language.identify(signs, model).collect()] == [True, True, False]
 
 
 def test_texts_in_no_language_of_the_corpus_are_dropped(spark):
@@ -124,6 +127,51 @@ def test_a_marked_element_around_the_article_does_not_hide_it(around, tag):
     assert page_text(f"<{around}><{tag}><p>{'word ' * 50}</p></{tag}>{asides}</{around.split()[0]}>") == " ".join(["word"] * 50)
 
 
+@pytest.mark.parametrize(
+    "paragraph, text",
+    [
+        ("Hello <b>big</b> <a href='/x'>wide</a> world", "Hello big wide world"),
+        ("H<sub>2</sub>O and E=mc<sup>2</sup>", "H2O and E=mc2"),
+        ("An <b>unclosed <i>tag</b> here</i>, <br>then more", "An unclosed tag here, then more"),
+        ("<span class=share>One</span> word", "One word"),
+    ],
+)
+def test_inline_elements_do_not_end_a_block(paragraph, text):
+    assert page_text(f"<article><p>{paragraph}</p><p>{'word ' * 50}</p></article>") == text + "\n" + " ".join(["word"] * 50)
+
+
+def test_classes_that_only_begin_like_an_aside_hide_nothing():
+    parts = "<p class=related-work>Others did it</p><div class=banner-year>1999</div><h2 class=related>See also</h2><p class=notice>Mind the gap</p>"
+    article = f"<article>{parts}<p>{'word ' * 50}</p><div class=related>Another page</div><div class=sidebar-left>Buy</div></article>"
+    assert page_text(article).split("\n")[:-1] == ["Others did it", "1999", "See also", "Mind the gap"]
+
+
+def test_an_article_far_inside_is_told_from_what_surrounds_it():
+    links = "<div class=list>" + "<a href='/x'>Another page</a> " * 90 + "</div>"
+    for depth in (40, 3000):
+        assert page_text("<div>" * depth + links + f"<div class=post><p>{'word ' * 50}</p></div>" + "</div>" * depth) == " ".join(["word"] * 50)
+
+
+@pytest.mark.parametrize("markup", ["<b>x</i>", "<i><p><b>x", "<div>x", "<ul class=nav><li>x", "<a 'x"])
+def test_large_broken_pages_are_read_in_little_time(markup):
+    start = time.monotonic()
+    page_text(markup * (1_000_000 // len(markup)) + "</i>" * 50_000)
+    assert time.monotonic() - start < 20
+
+
+@pytest.mark.parametrize("block", [16, 2048])
+def test_repeated_vectors_are_searched_and_found_once(spark, tmp_path, block, monkeypatch):
+    monkeypatch.setattr(vectors, "BLOCK_VECTORS", block)
+    rows = [(i, [math.sin(i * k) for k in range(1, 9)]) for i in range(100)]
+    again = [*rows, rows[20], rows[20], rows[3], (40, [0.0] * 8)]
+    spark.createDataFrame(again, "vec_id long, embedding array<float>").write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = [tuple(r) for r in queries.nearest_vectors(spark, str(tmp_path)).collect()]
+    assert len(found) == 100 and len({(q, v) for q, _, v, _ in found}) == 100
+    rows[40] = (40, min([0.0] * 8, rows[40][1]))
+    expected = vectors.search_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
+    assert sorted(found) == sorted(map(tuple, expected.collect()))
+
+
 @pytest.mark.parametrize("block", [16, 2048])
 def test_vectors(spark, monkeypatch, block):
     monkeypatch.setattr(vectors, "BLOCK_VECTORS", block)
