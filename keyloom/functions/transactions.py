@@ -49,12 +49,16 @@ def with_parsed_transaction(df: DataFrame, value: str = "value") -> DataFrame:
 
     The value is parsed as the first element of an array that has one more.
     The parser ignores what follows a complete value, so text behind the
-    object would otherwise go unnoticed.
+    object would otherwise go unnoticed.  Text that closes the array itself
+    needs a bracket; values with one must also fit into an object, which such
+    text cannot close.
     """
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     cols = [F.col(c) for c in df.columns]
     pair = df.select(*cols, F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit(",0]"))).alias("_pair"))
-    alone = F.try_variant_get("_pair", "$[1]", "variant").isNotNull() & F.try_variant_get("_pair", "$[2]", "variant").isNull()
+    within = F.try_parse_json(F.concat(F.lit('{"v":'), F.col(value), F.lit(',"e":0}')))
+    alone = F.when(F.col(value).contains("]"), F.try_variant_get(within, "$.e", "variant").isNotNull()).otherwise(True)
+    alone &= F.try_variant_get("_pair", "$[1]", "variant").isNotNull() & F.try_variant_get("_pair", "$[2]", "variant").isNull()
     doc = pair.select(*cols, F.when(alone, F.try_variant_get("_pair", "$[0]", "variant")).alias("_doc"))
     fields = doc.select(
         *cols,

@@ -132,3 +132,10 @@ def test_values_that_only_look_valid(spark):
     assert [r[0] for r in rows_of(balances.rejected_transactions(log).select("seq"))] == [1, 2, 3, 4]
     got = rows_of(balances.parsed_transactions(log).select("seq", "amount"))
     assert got == [(5, 2), (6, 0), (7, 0), (8, 9007199254740993), (9, -7)]
+
+
+def test_text_behind_an_object_is_rejected(spark):
+    good = '{"amount":5,"time":"2026-01-05T00:00:00Z","memo":"a ] b"}'
+    behind = ["", ",0]", ",1] junk", ',"e":0}', ',0],"e":0}', "]", "}", " ", "\n", ",0] ]"]
+    parsed = balances.rejected_transactions(records(spark, [(i, "a", good + b) for i, b in enumerate(behind)]))
+    assert {r[0] for r in rows_of(parsed.select("seq"))} == {i for i, b in enumerate(behind) if b.strip()}
