@@ -37,6 +37,7 @@ def asof_lookup(
     carry: Sequence[str],
     changes_first_on_tie: bool = True,
     change_order: Sequence[Column] = (),
+    order: Sequence[str] = (),
     rows_per_split: int | None = None,
     distinct: bool = False,
     sizing: DataFrame | None = None,
@@ -48,7 +49,8 @@ def asof_lookup(
     null when the key had no change yet.  A change whose carried value marks a
     delete is still returned; callers decide what a delete means.  On equal
     position, changes go before facts; ``change_order`` orders changes that
-    share a position (the last wins).  With ``distinct``, rows of one side
+    share a position (the last wins).  ``order`` names columns of both sides
+    that order rows of equal position before that.  With ``distinct``, rows of one side
     that share key and position are copies of one record and count once.
     ``sizing`` optionally gives ``(key, position)`` rows to size keys from.
     """
@@ -60,6 +62,7 @@ def asof_lookup(
         F.col(position),
         carried.alias("_change"),
         *[o.alias(f"_co{i}") for i, o in enumerate(change_order)],
+        *[F.col(c).alias(f"_by{i}") for i, c in enumerate(order)],
     )
     fact_rows = tagged_facts.select(
         F.col(key),
@@ -68,12 +71,13 @@ def asof_lookup(
         *[F.lit(None).cast(change_rows.schema[f"_co{i}"].dataType).alias(f"_co{i}") for i in range(len(change_order))],
         F.struct(*[F.col(c) for c in fact_cols]).alias("_fact"),
         F.col("_side"),
+        *[F.col(c).alias(f"_by{i}") for i, c in enumerate(order)],
     )
     change_rows = change_rows.withColumn("_fact", F.lit(None).cast(fact_rows.schema["_fact"].dataType)).withColumn(
         "_side", F.lit(0 if changes_first_on_tie else 1)
     )
     both = fact_rows.unionByName(change_rows)
-    tiebreak = [F.col("_side"), *[F.col(f"_co{i}") for i in range(len(change_order))]]
+    tiebreak = [*[F.col(f"_by{i}") for i in range(len(order))], F.col("_side"), *[F.col(f"_co{i}") for i in range(len(change_order))]]
     carried_rows = running_by_key(
         both,
         [key],

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.plans import balances, colours, enrichment, incremental, wordcount
+from keyloom.plans import balances, colours, enrichment, erasure, incremental, wordcount
 from keyloom.session import fresh_location
 from keyloom.sources.records import distinct_records, read_records, table_path, table_pattern
 from keyloom.streaming import jobs
@@ -313,6 +313,25 @@ def enrich_purchases_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_enriched(spark, run["output"])
 
 
+def backfill_purchases_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _stream_run(spark, "backfill_purchases_stream")
+    run.pop("quarantine")
+    sources = [table_pattern(data_dir, name) for name in ("user_profiles", "user_purchases")]
+    jobs.wait_all(jobs.start_backfill_purchases_stream(spark, *sources, **run))
+    return spark.read.parquet(run["output"]).select("seq", "key", "profile_seq", "value")
+
+
+def erase_deleted_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored left output after erasing deleted users from both outputs, which are first written by day of arrival."""
+    store = fresh_location(spark, "erase_deleted_profiles")
+    profiles, purchases = _profiles(spark, data_dir), _purchases(spark, data_dir)
+    days = distinct_records(purchases.select("seq", F.datediff(F.to_date("ts"), F.lit("1970-01-01")).alias("batch_id")))
+    for name, rows in zip(("inner", "left"), enrichment.enrich_as_of(enrichment.profiles_at_purchase(profiles, purchases))):
+        rows.join(days, "seq").write.partitionBy("batch_id").parquet(f"{store}/{name}")
+    erasure.erase_deleted_profiles(spark, store, profiles, purchases)
+    return spark.read.parquet(f"{store}/left").select("seq", "key", "value")
+
+
 def records_from_position(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _stream_run(spark, "records_from_position")
     run.pop("quarantine")

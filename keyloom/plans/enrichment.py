@@ -167,6 +167,20 @@ def unmatched_purchases(profiles: DataFrame, purchases: DataFrame) -> DataFrame:
     )
 
 
+def backfilled_purchases(profiles: DataFrame, purchases: DataFrame, rows_per_split: int | None = None) -> DataFrame:
+    """Purchases that found no profile on arrival, with their buyer's next one: ``(seq, key, profile_seq, value)``.
+
+    Looking back from the end of the log, the next profile is the last one seen.
+    Purchases whose buyer never gets a profile are left out.
+    """
+    missed = unmatched_purchases(profiles, purchases).select("seq", F.col("user").alias("key"), F.col("purchase").alias("value"), (-F.col("seq")).alias("_back"))
+    live = profile_changes(profiles).where(F.col("value").isNotNull())
+    live = live.select("key", "seq", F.col("value").alias("profile"), (-F.col("seq")).alias("_back"))
+    found = asof_lookup(missed, live, "key", "_back", carry=["seq", "profile"], rows_per_split=rows_per_split, distinct=True)
+    text = left_text(F.col("value"), F.col("asof_profile"), F.lit(True))
+    return found.where(F.col("asof_seq").isNotNull()).select("seq", "key", F.col("asof_seq").alias("profile_seq"), text.alias("value"))
+
+
 def enrichment_drift(profiles: DataFrame, purchases: DataFrame) -> DataFrame:
     """Purchases whose profile at arrival differs from the final one:
     ``(seq, user, profile_then, profile_now)``, null meaning none."""

@@ -56,6 +56,20 @@ SELECT seq, key AS "user", value AS purchase,
 FROM at_purchase WHERE profile IS NULL
 """
 
+BACKFILL_PURCHASES = CHANGES + """
+SELECT a.seq, a.key, min(c.seq) AS profile_seq, 'Purchase= ' || a.value || ', UserInfo = [' || arg_min(c.value, c.seq) || ']' AS value
+FROM at_purchase a JOIN changes c ON a.key = c.key AND c.seq > a.seq
+WHERE a.profile IS NULL AND c.value IS NOT NULL
+GROUP BY a.seq, a.key, a.value
+"""
+
+ERASE_DELETED_PROFILES = CHANGES + """
+SELECT a.seq, a.key,
+       CASE WHEN a.profile IS NOT NULL AND coalesce(d.seq < a.seq, true) THEN 'Purchase= ' || a.value || ', UserInfo = [' || a.profile || ']'
+            ELSE 'Purchase=' || a.value || ',UserInfo=null' END AS value
+FROM at_purchase a LEFT JOIN (SELECT key, max(seq) AS seq FROM changes WHERE value IS NULL GROUP BY key) d ON a.key = d.key
+"""
+
 ENRICHMENT_DRIFT = CHANGES + """
 SELECT a.seq, a.key AS "user", a.profile AS profile_then, c.profile AS profile_now
 FROM at_purchase a LEFT JOIN current c ON a.key = c.key
@@ -137,6 +151,8 @@ FROM bought LEFT JOIN latest USING (key) GROUP BY ALL
 """
 
 BY_QUERY = {
+    "backfill_purchases_stream": BACKFILL_PURCHASES,
+    "erase_deleted_profiles": ERASE_DELETED_PROFILES,
     "purchases_by_colour": PURCHASES_BY_COLOUR,
     "current_profiles": CURRENT_PROFILES,
     "compacted_profile_log": COMPACTED_PROFILE_LOG,

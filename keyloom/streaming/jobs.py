@@ -26,12 +26,14 @@ from keyloom.sources.records import read_record_stream, read_records
 from keyloom.streaming.batches import per_batch_writer, read_batches, read_latest, write_batch
 from keyloom.streaming.position import after, resolve_start
 from keyloom.streaming.processors import (
+    COMPLETED_SCHEMA,
     ENRICHED_SCHEMA,
     RUNNING_COUNT_SCHEMA,
     VOTE_DELTA_SCHEMA,
     ProfileAsOf,
     RunningCount,
     VoteDeltas,
+    WaitingPurchases,
 )
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -109,11 +111,11 @@ def start_account_balances_stream(
     stream = after(read_record_stream(spark, source, max_files_per_trigger=max_files_per_trigger), position)
     keyed = stream.where(F.col("key").isNotNull() & F.col("value").isNotNull())
     parsed = with_parsed_transaction(keyed.select("seq", F.col("key").alias("account"), "value"))
-    slim = parsed.select(
-        "seq", "account", "reason", "amount", "time_ms", F.when(F.col("reason").isNotNull(), F.col("value")).alias("bad")
-    ).dropDuplicates(["seq"])
+    # Each query keeps in its state only the positions of the records that it writes.
     folded = (
-        slim.where(F.col("reason").isNull())
+        parsed.where(F.col("reason").isNull())
+        .select("seq", "account", "amount", "time_ms")
+        .dropDuplicates(["seq"])
         .groupBy("account")
         .agg(F.count(F.lit(1)).alias("count"), F.sum("amount").alias("balance"), F.max("time_ms").alias("_ms"))
         .select(
@@ -123,7 +125,7 @@ def start_account_balances_stream(
             millis_to_instant_text(F.greatest(F.col("_ms"), F.lit(0))).alias("time"),
         )
     )
-    rejected = slim.where(F.col("reason").isNotNull()).select("seq", "account", F.col("bad").alias("value"), "reason")
+    rejected = parsed.where(F.col("reason").isNotNull()).select("seq", "account", "value", "reason").dropDuplicates(["seq"])
     return [
         _start(folded, "balances", checkpoint, trigger, "update", per_batch_writer(output)),
         _start(rejected, "rejected", checkpoint, trigger, "append", path=quarantine),
@@ -346,6 +348,34 @@ def start_enrich_purchases_stream(
     return [_start(enriched, "enrich", checkpoint, trigger, "append", fan_out)]
 
 
+def start_backfill_purchases_stream(
+    spark: SparkSession,
+    profiles_source: str,
+    purchases_source: str,
+    output: str,
+    checkpoint: str,
+    trigger: dict = AVAILABLE_NOW,
+    max_files_per_trigger: int | None = None,
+) -> list[StreamingQuery]:
+    """Complete purchases that found no profile once their buyer's next profile arrives.
+
+    A purchase waits in the state, for as long as it takes, and is appended to
+    ``output`` as ``(seq, key, profile_seq, value)`` when a profile completes it.
+    Both logs are read as one stream and expected in ``seq`` order across the two.
+    """
+    prepare_streaming(spark)
+    profiles = read_record_stream(spark, profiles_source, max_files_per_trigger=max_files_per_trigger)
+    purchases = read_record_stream(spark, purchases_source, max_files_per_trigger=max_files_per_trigger)
+    changes = profiles.where(F.col("key").isNotNull()).select("seq", "key", F.lit(0).alias("kind"), "value")
+    facts = purchases.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select("seq", "key", F.lit(1).alias("kind"), "value")
+    completed = changes.unionByName(facts).groupBy("key").transformWithStateInPandas(
+        statefulProcessor=WaitingPurchases(), outputStructType=COMPLETED_SCHEMA, outputMode="Append", timeMode="None"
+    )
+    text = left_text(F.col("value"), F.col("profile"), F.lit(True))
+    rows = completed.select("seq", "key", "profile_seq", text.alias("value"))
+    return [_start(rows, "backfill", checkpoint, trigger, "append", per_batch_writer(output))]
+
+
 def read_enriched(spark: SparkSession, output: str) -> DataFrame:
     """Both outputs as ``(output, seq, key, value)``."""
     root = output.rstrip("/")

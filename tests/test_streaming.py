@@ -226,3 +226,19 @@ def test_changelog_streams_equal_batch(spark, data_root, tmp_path):
         restart_at=1,
     )
     assert rows_of(got) == rows_of(wordcount.word_count_changelog(read_records(spark, table_path(base, "text_lines"))))
+
+
+@pytest.mark.parametrize("seqs,restart_at", [((), None), ((30_000, 31_000, 90_000), 2)])
+def test_backfill_purchases_stream(spark, data_root, tmp_path, seqs, restart_at):
+    profiles, purchases = _log(data_root, "user_profiles"), _log(data_root, "user_purchases")
+    folders = [str(tmp_path / "profiles"), str(tmp_path / "purchases")]
+    args = dict(output=str(tmp_path / "out"), checkpoint=str(tmp_path / "ckpt"), max_files_per_trigger=1)
+    for part in [(0, restart_at), (restart_at, None)] if restart_at else [(0, None)]:
+        for folder, table in zip(folders, (profiles, purchases)):
+            cuts = [int((table.column("seq").to_numpy() < s).sum()) for s in seqs]
+            _write_parts(table, folder, cuts, *part)
+        jobs.wait_all(jobs.start_backfill_purchases_stream(spark, *folders, **args))
+    base = os.path.join(data_root, "sf0.001")
+    want = enrichment.backfilled_purchases(*(read_records(spark, table_path(base, name)) for name in ("user_profiles", "user_purchases")))
+    assert rows_of(spark.read.parquet(args["output"]).select("seq", "key", "profile_seq", "value")) == rows_of(want)
+    assert want.count() > 50
