@@ -48,6 +48,11 @@ def parsed_transactions(records: DataFrame) -> DataFrame:
     return _valid(records)
 
 
+def dated_transactions(records: DataFrame) -> DataFrame:
+    """As :func:`parsed_transactions`, with the UTC ``day`` on which each record arrived."""
+    return _valid(records, day=utc_date(F.col("ts")))
+
+
 def _valid(records: DataFrame, **carry: Column) -> DataFrame:
     """``(seq, account, amount, time_ms)`` of every valid record, and the fixed-width columns ``carry``.
 

@@ -355,3 +355,9 @@ def account_balances_incremental(spark: SparkSession, data_dir: str) -> DataFram
 def profiles_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     store = fresh_location(spark, "profiles_upsert_merge")
     return incremental.profiles_upsert_merge(spark, _log(spark, data_dir, "user_profiles"), store, DAYS_PER_VERSION)
+
+
+def daily_merge_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = fresh_location(spark, "daily_merge_run")
+    logs = [_log(spark, data_dir, name) for name in ("text_lines", "bank_transactions", "user_profiles")]
+    return incremental.daily_merge_run(spark, *logs, store)

@@ -101,3 +101,49 @@ def test_a_version_without_its_log_is_merged_again(spark, tmp_path):
     incremental.merge_word_counts(None, increment).write.parquet(f"{store}/versions/v=1")  # stopped before its log
     assert incremental.read_store(spark, store) is None
     assert rows_of(incremental.word_count_incremental(spark, lines, store)) == [("a", 2), ("b", 1)]
+
+
+def test_a_merge_writes_only_the_buckets_of_its_keys(spark, tmp_path):
+    import glob
+
+    store = str(tmp_path / "w")
+
+    def merged(n):
+        log = records(spark, [(i, None, f"w{i}") for i in range(n)])
+        return incremental.word_count_incremental(spark, log, store).count()
+
+    assert merged(60) == 60
+    first = set(glob.glob(f"{store}/versions/v=1/*/*.parquet"))
+    assert merged(61) == 61
+    assert len(glob.glob(f"{store}/versions/v=2/bucket=*")) == 1
+    read = {f.removeprefix("file://") for f in incremental.read_store(spark, store).inputFiles()}
+    assert len(read & first) == len(first) - 1
+
+
+def test_each_day_of_a_merge_is_logged(spark, tmp_path):
+    import datetime as dt
+
+    def day(d):
+        return dt.datetime(2026, 1, d, 23, tzinfo=dt.timezone.utc)
+
+    lines = [(1, None, "a b", day(5)), (2, None, None, day(5)), (3, None, "a c", day(6)), (4, None, None, day(8))]
+    money = [(1, "k", '{"amount":1,"time":"2026-01-05T00:00:00Z"}', day(5)), (2, "k", "x", day(5)), (3, None, "x", day(6))]
+    users = [(1, "u", "A", day(5)), (5, "u", None, day(6)), (4, "u", "late", day(7)), (6, "v", "", day(7)), (7, None, "x", day(7))]
+    want = [
+        ("balances", 5, 2, 1, 1), ("balances", 6, 1, 0, 1),
+        ("users", 5, 1, 0, 1), ("users", 6, 1, 0, 0), ("users", 7, 3, 0, 1),
+        ("words", 5, 2, 1, 2), ("words", 6, 1, 0, 3), ("words", 8, 1, 1, 3),
+    ]
+
+    def run(store, *logs):
+        log = incremental.daily_merge_run(spark, *(records(spark, rows) for rows in logs), str(tmp_path / store)).collect()
+        return sorted((r.stored_table, r.day.day, r.records, r.errors, r.table_rows) for r in log)
+
+    assert run("all", lines, money, users) == want
+    assert run("all", lines, money, users) == want
+    late = [*lines, (9, None, "d", day(5))]
+    assert run("all", late, money, users) == sorted([*want, ("words", 5, 1, 0, 4)])
+    # Merged one day after the other, the days do the same.
+    for d in (5, 6, 7, 8):
+        found = run("daily", *([r for r in rows if r[3] <= day(d)] for rows in (lines, money, users)))
+    assert found == want
