@@ -32,6 +32,8 @@ BANDS, BAND_ROWS = 30, 5
 BLOCK_DOCUMENTS, BLOCK_BYTES = 512, 1 << 25
 #: Share of equal minima below which a pair is not confirmed: five standard errors under the threshold.
 MARGIN = 5
+#: The documents of one band are met by so many tasks when all that each needs is one row of their band.
+BAND_TASKS = 16
 _CACHED_WORDS = 200_000
 _random = np.random.default_rng(20_240_229)
 _FACTORS = _random.integers(0, 1 << 63, BANDS * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -147,6 +149,13 @@ def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
     return both.select("u", "v", "one", "other").mapInArrow(run, "u long, v long")
 
 
+def _with_band(members: DataFrame, bands: DataFrame, how: str = "inner") -> DataFrame:
+    """Join ``members (band, doc_id, ...)`` with ``bands``, which has at most one row for each band."""
+    dealt = members.withColumn("_task", F.pmod(F.xxhash64("doc_id"), F.lit(BAND_TASKS)).cast("int"))
+    everywhere = bands.withColumn("_task", F.explode(F.sequence(F.lit(0), F.lit(BAND_TASKS - 1))))
+    return dealt.join(everywhere, ["band", "_task"], how).drop("_task")
+
+
 def _met_blocks(members: DataFrame, columns: list[str]) -> DataFrame:
     """Pairs of blocks ``(band, few, others)`` of ``members (band, outside, doc_id, ...)``.
 
@@ -156,7 +165,7 @@ def _met_blocks(members: DataFrame, columns: list[str]) -> DataFrame:
     if "text" in columns:
         size = F.greatest(size, F.sum(F.octet_length("text")) / BLOCK_BYTES)
     sizes = stored(members.groupBy("band").agg(F.ceil(size).cast("int").alias("blocks")), "band-sizes")
-    dealt = members.join(sizes, "band").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+    dealt = _with_band(members, sizes).withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
     # Dealt anew, so that the blocks of a band that very many documents share are packed by many tasks.
     dealt = dealt.repartition("band", "outside", "block")
     packed = stored(dealt.groupBy("band", "outside", "block").agg(F.collect_list(F.struct(*columns)).alias("docs")), "band-blocks")
@@ -258,7 +267,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     distinct = stored(distinct.select("same", "first.*"), "distinct-sets")
     banded = distinct.select("doc_id", F.explode("bands").alias("band"))
     hubs = stored(banded.groupBy("band").agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"), "hubs")
-    members = stored(banded.join(hubs, "band"), "band-members")
+    members = stored(_with_band(banded, hubs), "band-members")
     texts = stored(docs.select("doc_id", "text").join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "texts")
 
     pairs = members.filter("doc_id <> hub").select(F.col("doc_id").alias("u"), F.col("hub").alias("v")).distinct()
@@ -270,7 +279,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     placed = stored(labelled(labelled(members, "doc_id", "component"), "hub", "hub_component"), "placed-members")
     split = placed.filter("component <> hub_component").select("band").distinct()
-    open_members = placed.join(split, "band", "left_semi").join(distinct.select("doc_id", "minima", "bands"), "doc_id").drop("hub")
+    open_members = _with_band(placed, split, "left_semi").join(distinct.select("doc_id", "minima", "bands"), "doc_id").drop("hub")
     more = links_across(open_members, texts, size, percent)
     between = labelled(labelled(more, "u", "a"), "v", "b").select(F.col("a").alias("u"), F.col("b").alias("v")).distinct()
     merged = connected_components(between).select(F.col("node").alias("part"), "component")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 MEASURES = [
     "words", "word_bytes", "longest_word", "capitals", "digits", "symbols", "stops", "exclamations", "commas",
     "other_letters", "distinct_words", "frequent_word", "distinct_pairs", "stutters", "repeated_lines", "line_words",
-]
+]
 BINS = 32
 PAIRS = 8
 #: Weight that a leaf of a tree must have, and that is added to every leaf.

@@ -62,7 +62,7 @@ TURNS = [
     (2, 0, "user", "One."), (2, 3, "user", "Two."), (2, 3, "user", "Two."), (2, 4, "assistant", "cut off"), (2, 5, "user", " \t"),
     (3, None, None, None), (3, 7, "tool", "Out."),
     (None, 1, "user", "A. "), (None, None, "assistant", "B."),
-]
+]
 
 
 def test_repair_and_audit(spark):

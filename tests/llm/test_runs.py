@@ -48,7 +48,7 @@ def test_find_runs(spark, monkeypatch):
         assert [r.text for r in found] == texts
         assert [[tuple(x) for x in r.runs] for r in found] == [
             [], [], [], [], [(0, 6, 1)], [(0, 8, 2)], [(1, 16, 3)], [(0, 6, 1), (6, 7, 1)], [(0, 6, 1)], [(0, 60_000, 3)], [(0, 60_000, 3)]
-        ]
+        ]
         assert [r.collapsed for r in found] == ["", "", "", "a a a a a", "a", "the cat sat", "q b c d e", "a b", "é é", "x y z", "x y z"]
     assert runs.find_runs(docs.limit(0)).count() == 0
 
