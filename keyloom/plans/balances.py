@@ -68,6 +68,30 @@ def _valid(records: DataFrame, **carry: Column) -> DataFrame:
     return single.where(F.col("_bad") == 0).select("seq", "account", *names)
 
 
+def misbooked_transactions(records: DataFrame) -> DataFrame:
+    """Money booked under another account than its transaction names.
+
+    Returns ``(account, wrong_count, wrong_total, missing_count, missing_total)``
+    for every account that such transactions are booked under or name.  An
+    account's balance less its wrong total plus its missing total is right.
+    Records without a key are booked nowhere; those without a text name, like
+    all that the balance job rejects, are left out.
+    """
+    parsed = with_parsed_transaction(records.where(F.col("value").isNotNull()).select("seq", "key", "value"))
+    named = parsed.withColumn("_name", F.try_variant_get(F.try_parse_json("value"), "$.name", "variant"))
+    text = F.when(F.schema_of_variant("_name") == "STRING", F.try_variant_get("_name", "$", "string"))
+    single = named.select("seq", "key", text.alias("name"), "amount", F.col("reason").isNull().alias("_ok")).distinct()
+    wrong = single.where(F.col("_ok") & F.col("name").isNotNull() & ~F.col("key").eqNullSafe(F.col("name")))
+    sides = F.array(F.struct(F.col("key").alias("account"), F.lit(True).alias("booked")), F.struct(F.col("name").alias("account"), F.lit(False).alias("booked")))
+    each = wrong.select("amount", F.inline(sides)).where(F.col("account").isNotNull())
+
+    def sums(name: str, side: Column) -> list[Column]:
+        total = F.coalesce(F.sum(F.when(side, F.col("amount"))), F.lit(0)).cast("long")
+        return [F.count_if(side).alias(f"{name}_count"), total.alias(f"{name}_total")]
+
+    return each.groupBy("account").agg(*sums("wrong", F.col("booked")), *sums("missing", ~F.col("booked")))
+
+
 def rejected_transactions(records: DataFrame) -> DataFrame:
     """The quarantine: ``(seq, account, value, reason)`` of every error record."""
     bad = _checked(records).where(F.col("reason").isNotNull())

@@ -176,7 +176,23 @@ BALANCES_AS_OF = ACCOUNT_BALANCES.replace(
 )
 assert MIDPOINT in BALANCES_AS_OF
 
+MISBOOKED_TRANSACTIONS = PARSED.replace("WHERE key IS NOT NULL AND value IS NOT NULL", "WHERE value IS NOT NULL") + """
+, named AS (
+    SELECT key, amount, CASE WHEN json_type(value, '$.name') = 'VARCHAR' THEN json_extract_string(value, '$.name') END AS name
+    FROM checked WHERE reason IS NULL
+), misbooked AS (
+    SELECT * FROM named WHERE name IS NOT NULL AND key IS DISTINCT FROM name
+), sides AS (
+    SELECT key AS account, amount AS wrong, NULL::BIGINT AS missing FROM misbooked WHERE key IS NOT NULL
+    UNION ALL SELECT name, NULL, amount FROM misbooked
+)
+SELECT account, count(wrong) AS wrong_count, CAST(coalesce(sum(wrong), 0) AS BIGINT) AS wrong_total,
+       count(missing) AS missing_count, CAST(coalesce(sum(missing), 0) AS BIGINT) AS missing_total
+FROM sides GROUP BY account
+"""
+
 BY_QUERY = {
+    "misbooked_transactions": MISBOOKED_TRANSACTIONS,
     "parsed_transactions": PARSED_TRANSACTIONS,
     "rejected_transactions": REJECTED_TRANSACTIONS,
     "account_balances": ACCOUNT_BALANCES,

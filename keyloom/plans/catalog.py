@@ -239,6 +239,14 @@ def purchases_by_colour(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrichment.purchases_by_colour(_log(spark, data_dir, "colour_votes"), _log(spark, data_dir, "user_purchases"))
 
 
+def user_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrichment.user_overview(_profiles(spark, data_dir), _log(spark, data_dir, "colour_votes"), _purchases(spark, data_dir))
+
+
+def misbooked_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return balances.misbooked_transactions(_log(spark, data_dir, "bank_transactions"))
+
+
 def read_record_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """All five record logs read with their declared schema, one row per log and record."""
     logs = [distinct_records(_log(spark, data_dir, name)).select(F.lit(name).alias("log"), "*") for name in LOGS]

@@ -204,6 +204,20 @@ def purchases_by_colour(votes: DataFrame, purchases: DataFrame) -> DataFrame:
     return by_colour.agg(F.sum("n").alias("purchases"), F.count(F.lit(1)).alias("buyers"))
 
 
+def user_overview(profiles: DataFrame, votes: DataFrame, purchases: DataFrame) -> DataFrame:
+    """What is known of every user: ``(user, profile, colour, purchases, last_purchase)``.
+
+    Users have a live profile, a valid vote or a purchase; what they lack is
+    null, or 0 purchases.  Each log is reduced to one row per user before the
+    tables meet.
+    """
+    facts = distinct_records(purchase_facts(purchases)).groupBy(F.col("key").alias("user"))
+    bought = facts.agg(F.count(F.lit(1)).alias("purchases"), F.max_by("value", "seq").alias("last_purchase"))
+    known = current_profiles(profiles).select("user", "profile").join(latest_vote_per_user(votes).select("user", "colour"), "user", "full")
+    found = known.join(bought, "user", "full")
+    return found.select("user", "profile", "colour", F.coalesce("purchases", F.lit(0).cast("long")).alias("purchases"), "last_purchase")
+
+
 def profile_history(profiles: DataFrame, rows_per_split: int | None = None) -> DataFrame:
     """Validity intervals ``(user, profile, valid_from, valid_to)`` of each profile record."""
     changes = profile_changes(profiles).select("seq", "key", "value").withColumn("_back", -F.col("seq"))

@@ -150,7 +150,20 @@ SELECT coalesce(colour, 'none') AS colour, count(*) AS purchases, count(DISTINCT
 FROM bought LEFT JOIN latest USING (key) GROUP BY ALL
 """
 
+USER_OVERVIEW = CHANGES + """
+, votes AS (
+    SELECT seq, string_split(value, ',')[1] AS key, string_split(value, ',')[2] AS colour FROM colour_votes
+), latest AS (
+    SELECT key, arg_max(colour, seq) AS colour FROM votes WHERE colour IN ('red', 'green', 'blue') GROUP BY key
+), bought AS (
+    SELECT key, count(*) AS purchases, arg_max(value, seq) AS last_purchase FROM facts GROUP BY key
+)
+SELECT key AS "user", profile, colour, coalesce(purchases, 0) AS purchases, last_purchase
+FROM current FULL JOIN latest USING (key) FULL JOIN bought USING (key)
+"""
+
 BY_QUERY = {
+    "user_overview": USER_OVERVIEW,
     "backfill_purchases_stream": BACKFILL_PURCHASES,
     "erase_deleted_profiles": ERASE_DELETED_PROFILES,
     "purchases_by_colour": PURCHASES_BY_COLOUR,

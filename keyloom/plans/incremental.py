@@ -35,6 +35,7 @@ from keyloom.functions.instants import millis_to_instant_text, utc_date
 from keyloom.operators.tables import latest_by_key
 from keyloom.plans import balances, wordcount
 from keyloom.session import setting
+from keyloom.streaming.position import partition_of
 
 Merge = Callable[[DataFrame | None, DataFrame], DataFrame]
 
@@ -68,11 +69,6 @@ def _applied(spark: SparkSession, store: str) -> tuple[dict[str, int], int]:
     return through, version
 
 
-def _partition() -> Column:
-    """The Kafka partition of a record, in the last 16 bits of ``seq``; other logs rise within these, too."""
-    return F.col("seq").bitwiseAND(F.lit((1 << 16) - 1))
-
-
 def _day() -> Column:
     return utc_date(F.col("ts")).cast("string")
 
@@ -94,7 +90,7 @@ def not_applied(spark: SparkSession, store: str, records: DataFrame) -> DataFram
     positions = positions.groupBy("increment", "partition").agg(F.max("through").alias("through"))
     own = positions.where("partition IS NOT NULL").select(F.col("increment").alias("_day"), F.col("partition").alias("_part"), F.col("through").alias("_own"))
     whole = positions.where("partition IS NULL").select(F.col("increment").alias("_all_day"), F.col("through").alias("_all"))
-    joined = records.join(own, (_day() == F.col("_day")) & (_partition() == F.col("_part")), "left")
+    joined = records.join(own, (_day() == F.col("_day")) & (partition_of() == F.col("_part")), "left")
     joined = joined.join(F.broadcast(whole), _day() == F.col("_all_day"), "left")
     through = F.greatest("_own", "_all")
     return joined.where(through.isNull() | (F.col("seq") > through)).select(records.columns)
@@ -255,7 +251,7 @@ def apply_days(
     for group in groups:
         part = days_slice(records, [r["day"] for r in group])
         through = {r["day"].isoformat(): r["through"] for r in group}
-        positions = part.groupBy(_day().alias("increment"), _partition().alias("partition")).agg(F.max("seq").alias("through"))
+        positions = part.groupBy(_day().alias("increment"), partition_of().alias("partition")).agg(F.max("seq").alias("through"))
         bad = errors(part) if errors is not None else None
         seen = part.select(utc_date(F.col("ts")).alias("day"), "seq") if log else None
         apply_increments(spark, store, through, positions, aggregate(part), merge, bad, seen, live)

@@ -11,6 +11,8 @@ to ``quarantine`` through a second query on the same source.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,12 +21,13 @@ from keyloom.functions.instants import millis_to_instant_text
 from keyloom.functions.text import lowercase, split_words, trim_token
 from keyloom.functions.transactions import with_parsed_transaction
 from keyloom.functions.votes import ALLOWED_COLOURS, field, vote_error, vote_fields
+from keyloom.operators.lookup import lookup
 from keyloom.operators.tables import latest_by_key
-from keyloom.plans.enrichment import inner_text, left_text
+from keyloom.plans.enrichment import inner_text, left_text, purchase_facts
 from keyloom.session import prepare_streaming
 from keyloom.sources.records import read_record_stream, read_records
 from keyloom.streaming.batches import per_batch_writer, read_batches, read_latest, write_batch
-from keyloom.streaming.position import after, resolve_start
+from keyloom.streaming.position import after, after_positions, resolve_positions, resolve_start
 from keyloom.streaming.processors import (
     COMPLETED_SCHEMA,
     ENRICHED_SCHEMA,
@@ -97,18 +100,18 @@ def start_account_balances_stream(
     output: str,
     checkpoint: str,
     quarantine: str,
-    start: str | int = "earliest",
+    start: str | int | dict[int, int] = "earliest",
     trigger: dict = AVAILABLE_NOW,
     max_files_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
     """Keep account balances current from a transaction stream, exactly once.
 
-    ``start`` (``earliest``, ``latest`` or a position) applies on the first
-    start only.  Each micro-batch writes the accounts it changed, with their
+    ``start`` (``earliest``, ``latest``, a position, or one for each partition)
+    applies on the first start only.  Each micro-batch writes the accounts it changed, with their
     new count, balance and time.
     """
-    position = resolve_start(spark, start, checkpoint, history=None if start == "earliest" else source)
-    stream = after(read_record_stream(spark, source, max_files_per_trigger=max_files_per_trigger), position)
+    positions = resolve_positions(spark, start, checkpoint, history=source)
+    stream = after_positions(read_record_stream(spark, source, max_files_per_trigger=max_files_per_trigger), positions)
     keyed = stream.where(F.col("key").isNotNull() & F.col("value").isNotNull())
     parsed = with_parsed_transaction(keyed.select("seq", F.col("key").alias("account"), "value"))
     # Each query keeps in its state only the positions of the records that it writes.
@@ -297,6 +300,20 @@ def read_profile_table(spark: SparkSession, output: str) -> DataFrame:
 # Purchase enrichment.
 
 
+def _write_enriched(batch: DataFrame, output: str, batch_id: int) -> None:
+    """Write purchases ``(seq, key, value, found, profile)`` to both outputs from one computation."""
+    root = output.rstrip("/")
+    batch.persist()
+    hit = F.coalesce(F.col("found"), F.lit(False))
+    write_batch(batch.select("seq", "key", left_text(F.col("value"), F.col("profile"), hit).alias("value")), f"{root}/left", batch_id)
+    write_batch(
+        batch.where(hit).select("seq", "key", inner_text(F.col("value"), F.col("profile")).alias("value")),
+        f"{root}/inner",
+        batch_id,
+    )
+    batch.unpersist()
+
+
 def start_enrich_purchases_stream(
     spark: SparkSession,
     profiles_source: str,
@@ -332,20 +349,34 @@ def start_enrich_purchases_stream(
     enriched = changes.unionByName(facts).groupBy("key").transformWithStateInPandas(
         statefulProcessor=ProfileAsOf(), outputStructType=ENRICHED_SCHEMA, outputMode="Append", timeMode="None", initialState=before
     )
-    root = output.rstrip("/")
+    return [_start(enriched, "enrich", checkpoint, trigger, "append", lambda batch, batch_id: _write_enriched(batch, output, batch_id))]
 
-    def fan_out(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        hit = F.coalesce(F.col("found"), F.lit(False))
-        write_batch(batch.select("seq", "key", left_text(F.col("value"), F.col("profile"), hit).alias("value")), f"{root}/left", batch_id)
-        write_batch(
-            batch.where(hit).select("seq", "key", inner_text(F.col("value"), F.col("profile")).alias("value")),
-            f"{root}/inner",
-            batch_id,
-        )
-        batch.unpersist()
 
-    return [_start(enriched, "enrich", checkpoint, trigger, "append", fan_out)]
+def start_enrich_purchases_refreshed(
+    spark: SparkSession,
+    purchases_source: str,
+    read_users: Callable[[], DataFrame],
+    output: str,
+    checkpoint: str,
+    trigger: dict = AVAILABLE_NOW,
+    max_files_per_trigger: int | None = None,
+) -> list[StreamingQuery]:
+    """Enrich purchases from a stored user table that other jobs change while the stream runs.
+
+    ``read_users`` returns the table ``(user, profile, ...)``.  It is called in
+    every micro-batch, so each sees the table as it then stands; a join written
+    into the stream would keep the files that it found at the start.  Outputs
+    are those of :func:`start_enrich_purchases_stream`.
+    """
+    stream = read_record_stream(spark, purchases_source, max_files_per_trigger=max_files_per_trigger)
+    facts = purchase_facts(stream).dropDuplicates(["seq"])
+
+    def enrich(batch: DataFrame, batch_id: int) -> None:
+        users = read_users().select(F.col("user").alias("key"), "profile")
+        found = lookup(batch, users.hint("rebalance"), "key", "left").withColumn("found", F.col("profile").isNotNull())
+        _write_enriched(found, output, batch_id)
+
+    return [_start(facts, "enrich_refreshed", checkpoint, trigger, "append", enrich)]
 
 
 def start_backfill_purchases_stream(
@@ -392,7 +423,7 @@ def start_records_from_position(
     source: str,
     output: str,
     checkpoint: str,
-    start: str | int = "earliest",
+    start: str | int | dict[int, int] = "earliest",
     trigger: dict = AVAILABLE_NOW,
     max_files_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
@@ -401,8 +432,8 @@ def start_records_from_position(
     The file sink commits each micro-batch's files in its own log, so a
     replayed batch does not add rows twice.
     """
-    position = resolve_start(spark, start, checkpoint, history=None if start == "earliest" else source)
-    stream = after(read_record_stream(spark, source, max_files_per_trigger=max_files_per_trigger), position)
+    positions = resolve_positions(spark, start, checkpoint, history=source)
+    stream = after_positions(read_record_stream(spark, source, max_files_per_trigger=max_files_per_trigger), positions)
     return [_start(stream.dropDuplicates(["seq"]), "records", checkpoint, trigger, "append", path=output)]
 
 

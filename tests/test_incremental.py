@@ -133,7 +133,7 @@ def test_each_day_of_a_merge_is_logged(spark, tmp_path):
         ("balances", 5, 2, 1, 1), ("balances", 6, 1, 0, 1),
         ("users", 5, 1, 0, 1), ("users", 6, 1, 0, 0), ("users", 7, 3, 0, 1),
         ("words", 5, 2, 1, 2), ("words", 6, 1, 0, 3), ("words", 8, 1, 1, 3),
-    ]
+    ]
 
     def run(store, *logs):
         log = incremental.daily_merge_run(spark, *(records(spark, rows) for rows in logs), str(tmp_path / store)).collect()

@@ -9,9 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from keyloom.plans import balances, colours, enrichment, wordcount
+from keyloom.plans.incremental import profiles_upsert_merge, read_store
 from keyloom.sources.records import read_records, table_path
 from keyloom.streaming import jobs
-from tests.helpers import rows_of
+from tests.helpers import records, rows_of
 
 SCHEMA = pa.schema([("seq", pa.int64()), ("key", pa.string()), ("value", pa.string()), ("ts", pa.timestamp("us", tz="UTC"))])
 
@@ -242,3 +243,48 @@ def test_backfill_purchases_stream(spark, data_root, tmp_path, seqs, restart_at)
     want = enrichment.backfilled_purchases(*(read_records(spark, table_path(base, name)) for name in ("user_profiles", "user_purchases")))
     assert rows_of(spark.read.parquet(args["output"]).select("seq", "key", "profile_seq", "value")) == rows_of(want)
     assert want.count() > 50
+
+
+def test_a_latest_start_has_a_position_for_each_partition(spark, tmp_path):
+    """Positions of a Kafka topic: the offset, then 16 bits of the partition."""
+
+    def write(name, places, stamp):
+        rows = [{"seq": (offset << 16) + partition, "key": "k", "value": "v", "ts": None} for partition, offset in places]
+        os.makedirs(tmp_path / "log", exist_ok=True)
+        pq.write_table(pa.Table.from_pylist(rows, SCHEMA), tmp_path / "log" / name)
+        os.utime(tmp_path / "log" / name, (stamp, stamp))
+
+    args = dict(output=str(tmp_path / "out"), checkpoint=str(tmp_path / "ckpt"), start="latest")
+    write("a.parquet", [(0, 999_999), (0, 1_000_000), (1, 500)], 1_700_000_000)
+    jobs.wait_all(jobs.start_records_from_position(spark, str(tmp_path / "log"), **args))
+    write("b.parquet", [(0, 1_000_001), (1, 501), (2, 0)], 1_700_000_060)
+    jobs.wait_all(jobs.start_records_from_position(spark, str(tmp_path / "log"), **args))
+    got = {(r.seq & 65535, r.seq >> 16) for r in spark.read.parquet(args["output"]).collect()}
+    assert got == {(0, 1_000_001), (1, 501), (2, 0)}
+
+    args = dict(output=str(tmp_path / "out2"), checkpoint=str(tmp_path / "ckpt2"), start={0: 1_000_000 << 16, 1: (500 << 16) + 1})
+    jobs.wait_all(jobs.start_records_from_position(spark, str(tmp_path / "log"), **args))
+    assert spark.read.parquet(args["output"]).count() == 3
+
+
+def test_each_micro_batch_sees_the_user_table_as_it_stands(spark, tmp_path):
+    store, log = str(tmp_path / "users"), str(tmp_path / "purchases")
+    changes = [(1, "a", "A"), (2, "b", "B"), (3, "a", None), (4, "c", "")]
+    args = dict(output=str(tmp_path / "out"), checkpoint=str(tmp_path / "ckpt"))
+
+    def users():
+        return read_store(spark, store).where("profile IS NOT NULL")
+
+    for n, purchases in ((2, [(10, "a", "x"), (11, "b", "y"), (11, "b", "y"), (12, None, "z")]), (4, [(11, "b", "y"), (13, "a", "x"), (14, "c", "w")])):
+        profiles_upsert_merge(spark, records(spark, changes[:n]), store)
+        records(spark, purchases).coalesce(1).write.mode("append").parquet(log)
+        jobs.wait_all(jobs.start_enrich_purchases_refreshed(spark, log, users, **args))
+    assert rows_of(jobs.read_enriched(spark, args["output"])) == sorted(
+        [
+            ("left", 10, "a", "Purchase= x, UserInfo = [A]"), ("inner", 10, "a", "Purchase=x, UserInfo = [A]"),
+            ("left", 11, "b", "Purchase= y, UserInfo = [B]"), ("inner", 11, "b", "Purchase=y, UserInfo = [B]"),
+            ("left", 13, "a", "Purchase=x,UserInfo=null"),
+            ("left", 14, "c", "Purchase= w, UserInfo = []"), ("inner", 14, "c", "Purchase=w, UserInfo = []"),
+        ],
+        key=repr,
+    )
