@@ -19,6 +19,9 @@ from pyspark.sql.utils import AnalysisException
 from keyloom.operators.tables import latest_by_key
 
 
+COMPACT_EVERY = 50
+
+
 def batch_folder(output: str, batch_id: int) -> str:
     return f"{output.rstrip('/')}/batch_id={batch_id}"
 
@@ -65,15 +68,35 @@ def read_latest(spark: SparkSession, output: str, keys: Sequence[str], columns:
     return latest_by_key(read_batches(spark, output), keys, F.col("batch_id"), columns).select(*keys, *columns)
 
 
-def compact(spark: SparkSession, output: str, keys: Sequence[str], columns: Sequence[str], order: str = "batch_id") -> int | None:
+def read_before(spark: SparkSession, output: str, batch_id: int, keys: Sequence[str], columns: Sequence[str]) -> DataFrame | None:
+    """The table as micro-batch ``batch_id`` found it, also when that batch is replayed; None before the first.
+
+    Jobs that keep their totals as such a table read it in every micro-batch,
+    so it is compacted every :data:`COMPACT_EVERY` batches.
+    """
+    if batch_id and batch_id % COMPACT_EVERY == 0:
+        compact(spark, output, keys, columns, before=batch_id)
+    try:
+        rows = read_batches(spark, output)
+    except AnalysisException:
+        return None
+    return latest_by_key(rows.where(F.col("batch_id") < batch_id), keys, F.col("batch_id"), columns).select(*keys, *columns)
+
+
+def compact(
+    spark: SparkSession, output: str, keys: Sequence[str], columns: Sequence[str], order: str = "batch_id", before: int | None = None
+) -> int | None:
     """Write the current table as one snapshot, so readers stop combining old batches.
 
     The snapshot holds, per key, the row that :func:`read_latest` would pick
     (by ``order``; delete markers included) as of the newest batch written
     so far, and is only used once its marker is written.  Batch folders are
-    left in place.  Returns the batch id the snapshot covers.
+    left in place.  ``before`` leaves out that batch and later ones.  Returns
+    the batch id the snapshot covers.
     """
     rows = read_batches(spark, output)
+    if before is not None:
+        rows = rows.where(F.col("batch_id") < before)
     upto = rows.agg(F.max("batch_id")).first()[0]
     if upto is None:
         return None

@@ -22,19 +22,21 @@ from keyloom.functions.text import lowercase, split_words, trim_token
 from keyloom.functions.transactions import with_parsed_transaction
 from keyloom.functions.votes import ALLOWED_COLOURS, field, vote_error, vote_fields
 from keyloom.operators.lookup import lookup
+from keyloom.operators.retraction import membership_deltas
+from keyloom.operators.running import Running, running_by_key
 from keyloom.operators.tables import latest_by_key
+from keyloom.plans.colours import allowed_votes
 from keyloom.plans.enrichment import inner_text, left_text, purchase_facts
+from keyloom.plans.wordcount import line_tokens
 from keyloom.session import prepare_streaming
 from keyloom.sources.records import read_record_stream, read_records
-from keyloom.streaming.batches import per_batch_writer, read_batches, read_latest, write_batch
+from keyloom.streaming.batches import batch_folder, per_batch_writer, read_batches, read_before, read_latest, write_batch
 from keyloom.streaming.position import after, after_positions, resolve_positions, resolve_start
 from keyloom.streaming.processors import (
     COMPLETED_SCHEMA,
     ENRICHED_SCHEMA,
-    RUNNING_COUNT_SCHEMA,
     VOTE_DELTA_SCHEMA,
     ProfileAsOf,
-    RunningCount,
     VoteDeltas,
     WaitingPurchases,
 )
@@ -188,15 +190,21 @@ def read_colour_table(spark: SparkSession, output: str) -> DataFrame:
     return read_latest(spark, output, ["colour"], ["count"])
 
 
-def _running_counts(changes: DataFrame, key: str) -> DataFrame:
-    """``(seq, sub, key, count)`` after every change ``(seq, sub, <key>, delta)``."""
-    return (
-        changes.select("seq", F.col("sub").cast("int").alias("sub"), F.col(key).alias("key"), F.col("delta").cast("long"))
-        .groupBy("key")
-        .transformWithStateInPandas(
-            statefulProcessor=RunningCount(), outputStructType=RUNNING_COUNT_SCHEMA, outputMode="Append", timeMode="None"
-        )
-    )
+def _write_running_counts(changes: DataFrame, key: str, batch_id: int, output: str, totals: str, order: str) -> None:
+    """Append ``(seq, <order>, <key>, count)`` after every change ``(seq, <order>, <key>, delta)`` of a micro-batch.
+
+    Running counts within the batch split frequent keys over tasks; each key's
+    total from earlier batches, kept in the table ``totals``, is added.
+    """
+    spark = changes.sparkSession
+    running = running_by_key(changes, [key], "seq", [Running("count", "sum", F.col("delta").cast("long"))], tiebreak=[F.col(order)])
+    before = read_before(spark, totals, batch_id, [key], ["count"])
+    if before is not None:
+        before = before.withColumnRenamed("count", "_before").hint("rebalance")
+        running = running.join(before, key, "left").withColumn("count", F.col("count") + F.coalesce("_before", F.lit(0)))
+    write_batch(running.select("seq", order, key, "count"), output, batch_id)
+    written = spark.read.parquet(batch_folder(output, batch_id))
+    write_batch(written.groupBy(key).agg(F.max_by("count", F.struct("seq", order)).alias("count")), totals, batch_id)
 
 
 def start_colour_counts_changelog_stream(
@@ -209,26 +217,32 @@ def start_colour_counts_changelog_stream(
 ) -> list[StreamingQuery]:
     """Emit every intermediate colour count as votes arrive, retraction then addition.
 
-    Two stateful steps in one query: per user, the current vote and its
-    signed changes; per colour, a running count that emits after every
-    change.  Output rows are ``(seq, step, colour, count)``, appended per
-    micro-batch.  Each colour's changes in a micro-batch go through one
-    task, so ``max_files_per_trigger`` bounds that task's work.
+    Output rows are ``(seq, step, colour, count)``, appended per micro-batch.
+    Each user's last vote and each colour's count are tables beside the
+    checkpoint, so a micro-batch is an ordinary batch job, in which a colour
+    or user with very many votes is split over tasks.  Votes are expected in
+    ``seq`` order; one that is not above its user's last vote is a repeated delivery.
     """
-    prepare_streaming(spark)
     stream = read_record_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
-    ok = stream.where(F.col("value").contains(",") & vote_error(F.col("value")).isNull())
-    parts = vote_fields(F.col("value"))
-    votes = ok.select("seq", field(parts, 0).alias("user"), field(parts, 1).alias("colour")).where(
-        F.col("colour").isin(*ALLOWED_COLOURS)
-    )
-    deltas = votes.groupBy("user").transformWithStateInPandas(
-        statefulProcessor=VoteDeltas(), outputStructType=VOTE_DELTA_SCHEMA, outputMode="Append", timeMode="None"
-    )
-    counts = _running_counts(deltas.withColumnRenamed("step", "sub"), "colour").select(
-        "seq", F.col("sub").alias("step"), F.col("key").alias("colour"), "count"
-    )
-    return [_start(counts, "colour_changelog", checkpoint, trigger, "append", per_batch_writer(output))]
+    before_all = F.lit(-(1 << 63)).cast("long")
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        votes = allowed_votes(batch).select("seq", "user", "colour")
+        last = read_before(batch.sparkSession, f"{checkpoint}/last_votes", batch_id, ["user"], ["colour", "seq"])
+        if last is not None:
+            known = last.select("user", F.col("colour").alias("_colour"), F.col("seq").alias("_seq")).hint("rebalance")
+            votes = votes.join(known, "user", "left").where(F.col("_seq").isNull() | (F.col("seq") > F.col("_seq"))).select("seq", "user", "colour")
+        votes = votes.persist()
+        write_batch(latest_by_key(votes, ["user"], "seq", ["colour", "seq"]), f"{checkpoint}/last_votes", batch_id)
+        if last is not None:
+            earlier = last.join(votes.select("user").distinct(), "user", "left_semi").select(before_all.alias("seq"), "user", "colour")
+            changes = membership_deltas(votes.unionByName(earlier), "user", "colour").where(F.col("seq") > before_all)
+        else:
+            changes = membership_deltas(votes, "user", "colour")
+        _write_running_counts(changes, "colour", batch_id, output, f"{checkpoint}/colour_totals", "step")
+        votes.unpersist()
+
+    return [_start(stream, "colour_changelog", checkpoint, trigger, "append", count)]
 
 
 def start_word_count_changelog_stream(
@@ -241,20 +255,18 @@ def start_word_count_changelog_stream(
 ) -> list[StreamingQuery]:
     """Emit the running count of each word after every token as lines arrive.
 
-    Output rows are ``(seq, pos, word, count)``.  A repeated delivery of a
-    line is skipped by each word's state, which assumes lines arrive in
-    ``seq`` order.
+    Output rows are ``(seq, pos, word, count)``.  Words have their counts in a
+    table beside the checkpoint, and a frequent word is split over tasks.  The
+    state holds every ``seq``, so a line counts once however late it comes again.
     """
-    prepare_streaming(spark)
     stream = read_record_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
-    lines = stream.where(F.col("value").isNotNull()).select("seq", "value")
-    tokens = lines.select("seq", F.posexplode(split_words(lowercase(F.col("value")))).alias("sub", "_raw")).select(
-        "seq", "sub", trim_token(F.col("_raw")).alias("word"), F.lit(1).alias("delta")
-    )
-    counts = _running_counts(tokens, "word").select(
-        "seq", F.col("sub").alias("pos"), F.col("key").alias("word"), "count"
-    )
-    return [_start(counts, "word_changelog", checkpoint, trigger, "append", per_batch_writer(output))]
+    lines = stream.where(F.col("value").isNotNull()).select("seq", "value").dropDuplicates(["seq"])
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        tokens = line_tokens(batch, distinct=False).select("seq", "pos", F.col("token").alias("word"), F.lit(1).alias("delta"))
+        _write_running_counts(tokens, "word", batch_id, output, f"{checkpoint}/word_totals", "pos")
+
+    return [_start(lines, "word_changelog", checkpoint, trigger, "append", count)]
 
 
 def read_changelog(spark: SparkSession, output: str, columns: list[str]) -> DataFrame:
@@ -437,6 +449,14 @@ def start_records_from_position(
     return [_start(stream.dropDuplicates(["seq"]), "records", checkpoint, trigger, "append", path=output)]
 
 
+#: Jobs that read one log from its beginning and have no quarantine.
+_ONE_LOG = {
+    "current_profiles": start_current_profiles_stream,
+    "word_count_changelog": start_word_count_changelog_stream,
+    "colour_counts_changelog": start_colour_counts_changelog_stream,
+}
+
+
 def main(argv: list[str] | None = None) -> None:
     """Run one streaming job until stopped (or, with ``--available-now``, until its input is consumed).
 
@@ -448,9 +468,9 @@ def main(argv: list[str] | None = None) -> None:
     from pyspark.sql import SparkSession
 
     parser = argparse.ArgumentParser(prog="keyloom.streaming.jobs")
-    parser.add_argument("job", choices=["word_count", "account_balances", "colour_counts", "current_profiles", "enrich_purchases", "records"])
-    parser.add_argument("--input", required=True, help="the record log folder; for enrich_purchases the profile log")
-    parser.add_argument("--purchases", help="the purchase log folder (enrich_purchases)")
+    parser.add_argument("job", choices=[*_ONE_LOG, "word_count", "account_balances", "colour_counts", "enrich_purchases", "backfill_purchases", "records"])
+    parser.add_argument("--input", required=True, help="the record log folder; for jobs on purchases the profile log")
+    parser.add_argument("--purchases", help="the purchase log folder (enrich_purchases, backfill_purchases)")
     parser.add_argument("--output", required=True)
     parser.add_argument("--checkpoint", required=True, help="a folder on a shared file system")
     parser.add_argument("--quarantine")
@@ -459,6 +479,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--available-now", action="store_true", help="consume what is there, then stop")
     parser.add_argument("--max-files-per-trigger", type=int)
     args = parser.parse_args(argv)
+    if args.job in ("enrich_purchases", "backfill_purchases") and not args.purchases:
+        parser.error(f"{args.job} needs --purchases")
     args.start = args.start or ("latest" if args.job == "enrich_purchases" else "earliest")
     spark = SparkSession.builder.appName(f"keyloom-stream-{args.job}").getOrCreate()
     trigger = AVAILABLE_NOW if args.available_now else {"processingTime": args.every}
@@ -471,11 +493,11 @@ def main(argv: list[str] | None = None) -> None:
         queries = start_account_balances_stream(spark, args.input, quarantine=quarantine, start=start, **common)
     elif args.job == "colour_counts":
         queries = start_colour_counts_stream(spark, args.input, quarantine=quarantine, **common)
-    elif args.job == "current_profiles":
-        queries = start_current_profiles_stream(spark, args.input, **common)
+    elif args.job in _ONE_LOG:
+        queries = _ONE_LOG[args.job](spark, args.input, **common)
+    elif args.job == "backfill_purchases":
+        queries = start_backfill_purchases_stream(spark, args.input, args.purchases, **common)
     elif args.job == "enrich_purchases":
-        if not args.purchases:
-            parser.error("enrich_purchases needs --purchases")
         start = args.start if args.start in ("earliest", "latest") else int(args.start)
         queries = start_enrich_purchases_stream(spark, args.input, args.purchases, start=start, **common)
     else:
