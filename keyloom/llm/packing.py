@@ -4,6 +4,8 @@ Each packing task places pieces by best fit: a piece goes into the open
 sequence that it fills most.  The number of open sequences is fixed; free
 spaces are the bits of one integer, so the best fit is its lowest set bit
 above the piece's length.  When too many are open, the fullest closes.
+Pieces come by falling length, so that small ones are left to fill gaps; then
+2048 open sequences pack as well as any number.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from keyloom.llm.segments import as_bytes, segment_ids
 from keyloom.llm.tables import stored
 
 SEQUENCE_TOKENS = 4096
-OPEN_SEQUENCES = 16_384
+OPEN_SEQUENCES = 2048
 PIECES_PER_TASK = 1 << 14
 
 
