@@ -8,7 +8,9 @@ format with ``--format``), read with the declared schema.  A table output
 must not exist yet unless ``--overwrite`` is given, which replaces it (so a
 rerun after a failure gives the same result); keyed record exports and
 enriched purchases are appended.  The daily merges (``word_count_incremental``
-and others) bring the stored table at ``--output`` up to date.  Jobs that can meet bad records write them, with a reason, to
+and others) bring the stored table at ``--output`` up to date;
+``daily_merge_run`` does so for all three tables and prints what each day did.
+``erase_deleted_profiles`` works on the outputs of the enrichment stream.  Jobs that can meet bad records write them, with a reason, to
 ``--quarantine``, by default beside the output.
 """
 
@@ -20,7 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
-from keyloom.plans import balances, colours, enrichment, incremental, wordcount
+from keyloom.plans import balances, colours, enrichment, erasure, incremental, wordcount
 from keyloom.sinks import append_records, write_table
 from keyloom.sources.records import read_records
 
@@ -44,6 +46,7 @@ ONE_LOG: dict[str, tuple[Callable[[DataFrame], DataFrame], Callable[[DataFrame],
     "parsed_transactions": (balances.parsed_transactions, balances.rejected_transactions),
     "account_daily_totals": (balances.account_daily_totals, balances.rejected_transactions),
     "daily_closing_balances": (balances.daily_closing_balances, balances.rejected_transactions),
+    "misbooked_transactions": (balances.misbooked_transactions, balances.rejected_transactions),
     "current_profiles": (enrichment.current_profiles, None),
     "compacted_profile_log": (enrichment.compacted_profile_log, None),
     "profile_history": (enrichment.profile_history, None),
@@ -162,8 +165,10 @@ def run_account_balances(spark: SparkSession, input_path: str, output: str, quar
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="keyloom.jobs", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted([*ONE_LOG, *AS_OF, *MERGES, *TWO_LOGS, *EXPORTS, "enrich_purchases"]))
-    parser.add_argument("--input", required=True, help="the record log; for purchase jobs the profile log")
+    parser.add_argument("job", choices=sorted([*ONE_LOG, *AS_OF, *MERGES, *TWO_LOGS, *EXPORTS, "enrich_purchases", "erase_deleted_profiles", "daily_merge_run"]))
+    parser.add_argument("--input", required=True, help="the record log; for purchase jobs the profile log, for daily_merge_run the lines")
+    parser.add_argument("--transactions", help="the transaction log, for daily_merge_run")
+    parser.add_argument("--profiles", help="the profile log, for daily_merge_run")
     parser.add_argument("--purchases", help="the purchase log, for purchase jobs")
     parser.add_argument("--output", required=True)
     parser.add_argument("--quarantine", help="where bad records go, with their reason; by default <output>_quarantine")
@@ -181,9 +186,18 @@ def main(argv: list[str] | None = None) -> None:
         write_table(AS_OF[args.job](read_records(spark, args.input, args.format), args.at_seq), args.output, overwrite=args.overwrite)
     elif args.job in MERGES:
         MERGES[args.job](spark, read_records(spark, args.input, args.format), args.output)
+    elif args.job == "daily_merge_run":
+        if not (args.transactions and args.profiles):
+            parser.error("daily_merge_run needs --transactions and --profiles")
+        logs = [read_records(spark, path, args.format) for path in (args.input, args.transactions, args.profiles)]
+        incremental.daily_merge_run(spark, *logs, args.output).orderBy("day", "stored_table").show(1000, truncate=False)
     else:
         if not args.purchases:
             parser.error(f"{args.job} needs --purchases")
+        if args.job == "erase_deleted_profiles":
+            logs = [read_records(spark, path, args.format) for path in (args.input, args.purchases)]
+            erasure.erase_deleted_profiles(spark, args.output, *logs)
+            return
         run_two_logs(spark, args.job, args.input, args.purchases, args.output, args.format, args.overwrite)
 
 

@@ -13,14 +13,12 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from keyloom.session import ship_by_value
 
 VOTE_DELTA_SCHEMA = "seq long, user string, colour string, step int, delta int"
-RUNNING_COUNT_SCHEMA = "seq long, sub int, key string, count long"
 ENRICHED_SCHEMA = "seq long, key string, value string, found boolean, profile string"
 COMPLETED_SCHEMA = "seq long, key string, value string, profile_seq long, profile string"
 
@@ -62,43 +60,6 @@ class VoteDeltas(StatefulProcessor):
         pass
 
 
-class RunningCount(StatefulProcessor):
-    """Per key: keep a count; emit it after every signed change, in (seq, sub) order.
-
-    Input rows are ``(seq, sub, delta)``; ``sub`` orders changes within one
-    record (a token's place in its line, or retraction before addition).  A
-    change at or before the last one applied is a repeated delivery.
-    """
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.count = handle.getValueState("count", "count long, seq long, sub int")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        frames = [f for f in rows if len(f)]
-        if not frames:
-            return
-        changes = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        seq = changes["seq"].to_numpy(dtype="int64")
-        sub = changes["sub"].to_numpy(dtype="int64")
-        delta = changes["delta"].to_numpy(dtype="int64")
-        order = np.lexsort((sub, seq))
-        seq, sub, delta = seq[order], sub[order], delta[order]
-        keep = np.ones(len(seq), dtype=bool)
-        keep[1:] = (seq[1:] != seq[:-1]) | (sub[1:] != sub[:-1])
-        count, last_seq, last_sub = self.count.get() if self.count.exists() else (0, None, None)
-        if last_seq is not None:
-            keep &= (seq > last_seq) | ((seq == last_seq) & (sub > last_sub))
-        if not keep.any():
-            return
-        seq, sub = seq[keep], sub[keep]
-        counts = count + np.cumsum(delta[keep])
-        self.count.update((int(counts[-1]), int(seq[-1]), int(sub[-1])))
-        yield pd.DataFrame({"seq": seq, "sub": sub.astype("int32"), "key": key[0], "count": counts})
-
-    def close(self) -> None:
-        pass
-
-
 class ProfileAsOf(StatefulProcessor):
     """Per user: keep the current profile; give each purchase the profile in force.
 

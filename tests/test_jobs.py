@@ -65,12 +65,23 @@ def test_positions_and_daily_merges_from_the_command_line(spark, tmp_path):
     assert rows_of(incremental.read_store(spark, str(tmp_path / "store"))) == [("a", 2), ("b", 1)]
 
 
+def test_the_scheduled_run_from_the_command_line(spark, tmp_path):
+    logs = {"input": (1, None, "a b"), "transactions": (1, "k", '{"amount":2,"time":"2026-01-05T00:00:00Z"}'), "profiles": (1, "u", "U")}
+    args = ["daily_merge_run", "--output", str(tmp_path / "store")]
+    for name, row in logs.items():
+        records(spark, [row]).write.parquet(str(tmp_path / name))
+        args += [f"--{name}", str(tmp_path / name)]
+    jobs.main(args)
+    tables = [incremental.read_store(spark, str(tmp_path / "store" / name)) for name in ("words", "balances", "users")]
+    assert [t.count() for t in tables] == [2, 1, 1]
+
+
 def test_every_command_line_job_runs(spark, data_root, tmp_path):
     base = os.path.join(data_root, "sf0.001")
     logs = {
         "word": "text_lines", "line": "text_lines", "lowercase": "text_lines", "top": "text_lines",
         "colour": "colour_votes", "vote": "colour_votes", "latest": "colour_votes",
-        "account": "bank_transactions", "parsed": "bank_transactions", "daily": "bank_transactions",
+        "account": "bank_transactions", "parsed": "bank_transactions", "misbooked": "bank_transactions", "daily": "bank_transactions",
         "current": "user_profiles", "compacted": "user_profiles", "profile": "user_profiles",
     }
     for job in jobs.ONE_LOG:
