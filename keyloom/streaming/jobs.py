@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -116,10 +116,14 @@ def start_account_balances_stream(
     stream = after_positions(read_record_stream(spark, source, max_files_per_trigger=max_files_per_trigger), positions)
     keyed = stream.where(F.col("key").isNotNull() & F.col("value").isNotNull())
     parsed = with_parsed_transaction(keyed.select("seq", F.col("key").alias("account"), "value"))
+
+    def only(condition: Column, *columns: str) -> DataFrame:
+        # A generator, since a filter would be pushed into the parse and repeat it.
+        return parsed.select(F.inline(F.when(condition, F.array(F.struct(*columns)))))
+
     # Each query keeps in its state only the positions of the records that it writes.
     folded = (
-        parsed.where(F.col("reason").isNull())
-        .select("seq", "account", "amount", "time_ms")
+        only(F.col("reason").isNull(), "seq", "account", "amount", "time_ms")
         .dropDuplicates(["seq"])
         .groupBy("account")
         .agg(F.count(F.lit(1)).alias("count"), F.sum("amount").alias("balance"), F.max("time_ms").alias("_ms"))
@@ -130,7 +134,7 @@ def start_account_balances_stream(
             millis_to_instant_text(F.greatest(F.col("_ms"), F.lit(0))).alias("time"),
         )
     )
-    rejected = parsed.where(F.col("reason").isNotNull()).select("seq", "account", "value", "reason").dropDuplicates(["seq"])
+    rejected = only(F.col("reason").isNotNull(), "seq", "account", "value", "reason").dropDuplicates(["seq"])
     return [
         _start(folded, "balances", checkpoint, trigger, "update", per_batch_writer(output)),
         _start(rejected, "rejected", checkpoint, trigger, "append", path=quarantine),
