@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.llm.tables import stored
+from keyloom.llm.tables import stored, unsent
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def large_star(edges: DataFrame) -> DataFrame:
     """Hang every larger neighbour of a node on the smallest one around it."""
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    moved = both.join(_least_neighbours(both), "u").filter("v > u")
+    moved = both.join(unsent(_least_neighbours(both)), "u").filter("v > u")
     return moved.select(F.col("v").alias("u"), F.col("least").alias("v")).distinct()
 
 
@@ -28,7 +28,7 @@ def small_star(edges: DataFrame) -> DataFrame:
     """Hang a node and its smaller neighbours on the smallest of them."""
     down = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
     least = _least_neighbours(down)
-    moved = down.join(least, "u").select(F.col("v").alias("u"), F.col("least").alias("v"))
+    moved = down.join(unsent(least), "u").select(F.col("v").alias("u"), F.col("least").alias("v"))
     return moved.unionByName(least.select("u", F.col("least").alias("v"))).filter("u <> v").distinct()
 
 

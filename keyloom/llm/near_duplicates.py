@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.llm.components import connected_components
-from keyloom.llm.tables import stored
+from keyloom.llm.tables import stored, unsent
 
 BANDS, BAND_ROWS = 30, 5
 #: A block of a band has about so many documents, and less than so many bytes of text unless one text is longer.
@@ -124,8 +124,8 @@ def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
 
     ``texts (doc_id, text)`` holds every document of the pairs.
     """
-    both = pairs.join(texts.select(F.col("doc_id").alias("u"), F.col("text").alias("one")), "u")
-    both = both.join(texts.select(F.col("doc_id").alias("v"), F.col("text").alias("other")), "v")
+    both = pairs.join(unsent(texts.select(F.col("doc_id").alias("u"), F.col("text").alias("one"))), "u")
+    both = both.join(unsent(texts.select(F.col("doc_id").alias("v"), F.col("text").alias("other"))), "v")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         recent: OrderedDict[int, np.ndarray] = OrderedDict()  # a hub comes with many rows
@@ -153,7 +153,7 @@ def _with_band(members: DataFrame, bands: DataFrame, how: str = "inner") -> Data
     """Join ``members (band, doc_id, ...)`` with ``bands``, which has at most one row for each band."""
     dealt = members.withColumn("_task", F.pmod(F.xxhash64("doc_id"), F.lit(BAND_TASKS)).cast("int"))
     everywhere = bands.withColumn("_task", F.explode(F.sequence(F.lit(0), F.lit(BAND_TASKS - 1))))
-    return dealt.join(everywhere, ["band", "_task"], how).drop("_task")
+    return dealt.join(unsent(everywhere), ["band", "_task"], how).drop("_task")
 
 
 def _met_blocks(members: DataFrame, columns: list[str]) -> DataFrame:
@@ -170,7 +170,7 @@ def _met_blocks(members: DataFrame, columns: list[str]) -> DataFrame:
     dealt = dealt.repartition("band", "outside", "block")
     packed = stored(dealt.groupBy("band", "outside", "block").agg(F.collect_list(F.struct(*columns)).alias("docs")), "band-blocks")
     few = packed.filter("outside").select("band", F.col("docs").alias("few"))
-    return few.join(packed.select("band", F.col("docs").alias("others")), "band").select("band", "few", "others")
+    return few.join(unsent(packed.select("band", F.col("docs").alias("others"))), "band").select("band", "few", "others")
 
 
 class _Members:
@@ -219,7 +219,7 @@ def links_across(members: DataFrame, texts: DataFrame, size: int, percent: int)
                 yield pa.RecordBatch.from_pylist(list(_confirmed_links(_Members(few.values), _Members(others.values), band, least, size, percent)), _LINK)
 
     possible = _met_blocks(members, columns).mapInArrow(with_partner, "band long, doc_id long").distinct()
-    possible = stored(members.join(possible, ["band", "doc_id"]).join(texts, "doc_id"), "possible-partners")
+    possible = stored(members.join(unsent(possible), ["band", "doc_id"]).join(unsent(texts), "doc_id"), "possible-partners")
     return _met_blocks(possible, [*columns, "text"]).mapInArrow(linked, "u long, v long")
 
 
@@ -268,24 +268,24 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     banded = distinct.select("doc_id", F.explode("bands").alias("band"))
     hubs = stored(banded.groupBy("band").agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"), "hubs")
     members = stored(_with_band(banded, hubs), "band-members")
-    texts = stored(docs.select("doc_id", "text").join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "texts")
+    texts = stored(docs.select("doc_id", "text").join(unsent(members.select("doc_id").distinct()), "doc_id", "left_semi"), "texts")
 
     pairs = members.filter("doc_id <> hub").select(F.col("doc_id").alias("u"), F.col("hub").alias("v")).distinct()
     components = stored(connected_components(confirmed(pairs, texts, size, percent)), "components")
 
     def labelled(rows: DataFrame, column: str, label: str) -> DataFrame:
         found = components.select(F.col("node").alias(column), F.col("component").alias(label))
-        return rows.join(found, column, "left").withColumn(label, F.coalesce(label, column))
+        return rows.join(unsent(found), column, "left").withColumn(label, F.coalesce(label, column))
 
     placed = stored(labelled(labelled(members, "doc_id", "component"), "hub", "hub_component"), "placed-members")
     split = placed.filter("component <> hub_component").select("band").distinct()
-    open_members = _with_band(placed, split, "left_semi").join(distinct.select("doc_id", "minima", "bands"), "doc_id").drop("hub")
+    open_members = _with_band(placed, split, "left_semi").join(unsent(distinct.select("doc_id", "minima", "bands")), "doc_id").drop("hub")
     more = links_across(open_members, texts, size, percent)
     between = labelled(labelled(more, "u", "a"), "v", "b").select(F.col("a").alias("u"), F.col("b").alias("v")).distinct()
     merged = connected_components(between).select(F.col("node").alias("part"), "component")
 
-    parts = labelled(distinct.select("same", "doc_id"), "doc_id", "part").join(merged, "part", "left")
+    parts = labelled(distinct.select("same", "doc_id"), "doc_id", "part").join(unsent(merged), "part", "left")
     parts = stored(parts.select("same", F.coalesce("component", "part").alias("component_id")), "set-components")
-    found = signed.select("doc_id", "n_shingles", "same").join(parts, "same", "left")
+    found = signed.select("doc_id", "n_shingles", "same").join(unsent(parts), "same", "left")
     found = found.withColumn("component_id", F.coalesce("component_id", "doc_id"))
     return found.select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))

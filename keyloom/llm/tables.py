@@ -28,6 +28,15 @@ def stored(df: DataFrame, purpose: str, partition_by: Iterable[str] = ()) -> Dat
     return spark.read.schema(df.schema).parquet(where)
 
 
+def unsent(df: DataFrame) -> DataFrame:
+    """``df`` as one side of a join that is never broadcast, whatever its estimated size.
+
+    Estimates start from the size of compressed files.  A table of ids that
+    grows with the documents can need many times that in the driver's memory.
+    """
+    return df.hint("merge")
+
+
 def with_row_keys(docs: DataFrame, name: str) -> DataFrame:
     """``docs (doc_id, ...)`` with a column ``name`` that differs for every row and rises with ``doc_id``.
 
