@@ -65,8 +65,12 @@ def ngram_features(text: str) -> tuple[np.ndarray, np.ndarray]:
 def tf_idf(text: str, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Features of a text and their weights, which have length 1."""
     found, counts = ngram_features(text)
+    return found, tf_idf_weights(found, counts, idf)
+
+
+def tf_idf_weights(found: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     values = (1 + np.log(counts)) * idf[found]
-    return found, values / max(np.sqrt(values @ values), 1e-12)
+    return values / max(np.sqrt(values @ values), 1e-12)
 
 
 def document_frequencies(docs: DataFrame) -> np.ndarray:
@@ -187,19 +191,29 @@ def fitted_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
 
 
 def keep_known(docs: DataFrame, model: Model) -> DataFrame:
-    """The rows of ``docs (text, ...)`` with a letter and in the learned languages."""
+    """The rows of ``docs (text, lang, ...)`` with a letter and in the learned languages.
+
+    ``lang`` becomes the language that the text is written in, whatever it was labelled.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.arrow_udf("boolean")
+    @F.arrow_udf("string")
     def known(texts: pa.Array) -> pa.Array:
         m = shared.value
 
-        def judge(text: str | None) -> bool:
-            return bool(text and m.languages and _LETTER.search(text)) and familiarity(*ngram_features(text), m.chances, m.typical) >= m.least
+        def judge(text: str | None) -> str | None:
+            if not text or not m.languages or not _LETTER.search(text):
+                return None
+            found, counts = ngram_features(text)
+            if familiarity(found, counts, m.chances, m.typical) < m.least:
+                return None
+            return m.languages[int((tf_idf_weights(found, counts, m.idf) @ m.weights[found]).argmax())]
 
-        return pa.array([judge(t.as_py()) for t in texts], pa.bool_())
+        return pa.array([judge(t.as_py()) for t in texts], pa.string())
 
-    return docs.filter(known("text"))
+    # A generator, since a filter would be pushed below the column and judge every text again.
+    row = F.struct(*[F.col("_known").alias(c) if c == "lang" else F.col(c) for c in docs.columns])
+    return docs.withColumn("_known", known("text")).select(F.inline(F.when(F.col("_known").isNotNull(), F.array(row))))
 
 
 def identify(docs: DataFrame, model: Model) -> DataFrame:

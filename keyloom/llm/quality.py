@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
-#: Frequent short words of English, German, French and Spanish.
-STOP_WORDS = (
-    "a an and are as at be by for from in is it of on or that the this to was with "
-    "au aux das dans de dem den der des die du ein eine el en es est et für ist la las le les los mit nicht "
-    "où para pas por pour que qui se sur un una une und von y zu"
-).split()
+#: Frequent short words by language.
+STOP_WORDS_OF = {
+    "en": "a an and are as at be by for from in is it of on or that the this to was with".split(),
+    "de": "an das dem den der des die du ein eine es für in ist mit nicht und von was zu".split(),
+    "fr": "a au aux dans de des du en est et la le les on où par pas pour que qui se sur un une".split(),
+    "es": "a de el en es la las le los para por que se un una y".split(),
+}
+STOP_WORDS = sorted({word for words in STOP_WORDS_OF.values() for word in words})
 
 
 class Rule(NamedTuple):
@@ -46,7 +48,22 @@ def _without(text: Column, characters: str) -> Column:
     return F.translate(text, characters, "")
 
 
-def measure(docs: DataFrame) -> DataFrame:
+def _stop_words(language: str | None) -> Column:
+    """How many of ``_words`` are stop words: of the language in that column, or of any where it has no list."""
+
+    def count(stops: list[str]) -> Column:
+        return F.size(F.filter("_words", lambda w: F.lower(w).isin(stops)))
+
+    if language is None:
+        return count(STOP_WORDS)
+    name, *others = STOP_WORDS_OF
+    found = F.when(F.col(language) == name, count(STOP_WORDS_OF[name]))
+    for name in others:
+        found = found.when(F.col(language) == name, count(STOP_WORDS_OF[name]))
+    return found.otherwise(count(STOP_WORDS))
+
+
+def measure(docs: DataFrame, language: str | None = None) -> DataFrame:
     """Add counts and ratios of ``text`` to ``docs``, keeping its columns.
 
     Words are runs of anything but the six ASCII white-space characters.
@@ -60,7 +77,8 @@ def measure(docs: DataFrame) -> DataFrame:
     ``mean_word_chars``       and the shares that the rules use
     ========================  ====================================================
 
-    A null text has no words.  Three-word runs are compared by 64-bit hashes.
+    A null text has no words.  ``language`` names a column with the language of
+    each text, whose stop words alone then count.  Three-word runs are compared by 64-bit hashes.
     Columns of ``docs`` with these names are replaced.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -71,7 +89,7 @@ def measure(docs: DataFrame) -> DataFrame:
             "word_chars": F.length(_without(text, SPACES)).cast("long"),
             "n_symbols": (F.length(text) - F.length(_without(text, SYMBOLS))).cast("long"),
             "_lines": F.filter(F.split(text, "\n"), lambda line: _without(line, SPACES) != ""),
-            "_stops": F.size(F.filter("_words", lambda w: F.lower(w).isin(STOP_WORDS))),
+            "_stops": _stop_words(language),
             "_hashes": F.transform("_words", lambda w: F.xxhash64(w)),
         }
     )
@@ -102,8 +120,8 @@ def measure(docs: DataFrame) -> DataFrame:
     ).drop("_words", "_lines", "_stops", "_hashes", "_runs", "_placed")
 
 
-def judge(docs: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
+def judge(docs: DataFrame, rules: list[Rule] = RULES, language: str | None = None) -> DataFrame:
     """Add the measures, the names of the broken rules as ``failed``, and ``kept``."""
     broken = [F.when(~F.col(r.measure).between(r.least, r.most), F.lit(r.name)) for r in rules]
-    judged = measure(docs).withColumn("failed", F.array_compact(F.array(*broken)))
+    judged = measure(docs, language).withColumn("failed", F.array_compact(F.array(*broken)))
     return judged.withColumn("kept", F.size("failed") == 0)

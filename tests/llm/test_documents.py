@@ -89,6 +89,24 @@ def test_texts_in_no_language_of_the_corpus_are_dropped(spark):
     assert sorted(map(tuple, left.collect())) == sorted([*(r for r in rows if r[2]), mixed])
 
 
+def test_quality_is_judged_in_the_language_that_was_found(spark):
+    # Made-up languages; the last three texts have the wrong label.
+    kinds = {"en": (["shon", "ther", "wick", "ough"], ["the", "of"]), "de": (["pfän", "schu", "größ", "keit"], ["und", "der"])}
+
+    rng = random.Random(5)
+
+    def text(words, stops):
+        return " ".join("".join(rng.choices(words, k=4)) + " " + rng.choice(stops) for _ in range(60))
+
+    rows = [(i, text(*kinds[lang]), lang) for i in range(100) for lang in [["en", "de"][i % 2]]]
+    wrong = [(i, text(*kinds["de"]), "en") for i in range(100, 103)]
+    docs = spark.createDataFrame([*rows, *wrong], "doc_id long, text string, lang string")
+    found = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert {r.doc_id: r.lang for r in found.collect()} == {i: "en" if i < 100 and i % 2 == 0 else "de" for i in range(103)}
+    assert corpus_pipeline.keep_good_quality(spark, found, "").count() == 103
+    assert corpus_pipeline.keep_good_quality(spark, docs, "").count() == 100
+
+
 PAGE = (
     '<html><head><title>T</title><script>var a="</p>";</script></head><body><nav><a href="/">Home</a></nav><div class="post post-{n}"><h1>Head {n}</h1>'
     "<p>Some <b>bold\n text &amp; more<br><p>{body}</div><div class='comments'><p>I read this and have a very long opinion on it.</p></div>"
