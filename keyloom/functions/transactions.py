@@ -40,9 +40,11 @@ def lenient_amount(kind: Column, text: Column, as_long: Column) -> Column:
     return F.coalesce(F.when(kind == "STRING", from_text).otherwise(as_long), F.lit(0).cast("long"))
 
 
-def with_parsed_transaction(df: DataFrame, value: str = "value") -> DataFrame:
+def with_parsed_transaction(df: DataFrame, value: str = "value", texts: tuple[str, ...] = ()) -> DataFrame:
     """Add ``reason``, ``amount`` and ``time_ms`` parsed from column ``value``.
 
+    ``texts`` names more fields to add, null where they hold no JSON string.
+
     ``reason`` is null for a valid record and otherwise the first rule it
     breaks; ``amount`` and ``time_ms`` are set only for valid records.  Of a
     repeated field the last one counts.
@@ -65,6 +67,7 @@ def with_parsed_transaction(df: DataFrame, value: str = "value") -> DataFrame:
         F.coalesce(F.schema_of_variant("_doc").startswith("OBJECT"), F.lit(False)).alias("_object"),
         F.try_variant_get("_doc", "$.amount", "variant").alias("_amount"),
         F.try_variant_get("_doc", "$.time", "variant").alias("_time"),
+        *[F.try_variant_get("_doc", f"$.{t}", "variant").alias(f"_text_{t}") for t in texts],
     )
     typed = fields.select(
         *cols,
@@ -75,7 +78,9 @@ def with_parsed_transaction(df: DataFrame, value: str = "value") -> DataFrame:
         F.try_variant_get("_amount", "$", "string").alias("_amount_text"),
         F.try_variant_get("_amount", "$", "bigint").alias("_amount_long"),
         F.when(F.schema_of_variant("_time") == "STRING", F.try_variant_get("_time", "$", "string")).alias("_time_text"),
+        *[F.when(F.schema_of_variant(f"_text_{t}") == "STRING", F.try_variant_get(f"_text_{t}", "$", "string")).alias(t) for t in texts],
     )
+    cols += [F.col(t) for t in texts]
     timed = typed.select(
         *cols,
         "_object",

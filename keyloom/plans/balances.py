@@ -76,12 +76,14 @@ def misbooked_transactions(records: DataFrame) -> DataFrame:
     account's balance less its wrong total plus its missing total is right.
     Records without a key are booked nowhere; those without a text name, like
     all that the balance job rejects, are left out.
+
+    Only misbooked records leave the parse, through a generator: a filter
+    would be pushed into the parse and repeat it.  Copies are removed from
+    those few.
     """
-    parsed = with_parsed_transaction(records.where(F.col("value").isNotNull()).select("seq", "key", "value"))
-    named = parsed.withColumn("_name", F.try_variant_get(F.try_parse_json("value"), "$.name", "variant"))
-    text = F.when(F.schema_of_variant("_name") == "STRING", F.try_variant_get("_name", "$", "string"))
-    single = named.select("seq", "key", text.alias("name"), "amount", F.col("reason").isNull().alias("_ok")).distinct()
-    wrong = single.where(F.col("_ok") & F.col("name").isNotNull() & ~F.col("key").eqNullSafe(F.col("name")))
+    parsed = with_parsed_transaction(records.where(F.col("value").isNotNull()).select("seq", "key", "value"), texts=("name",))
+    misbooked = F.col("reason").isNull() & F.col("name").isNotNull() & ~F.col("key").eqNullSafe(F.col("name"))
+    wrong = parsed.select(F.inline(F.when(misbooked, F.array(F.struct("seq", "key", "name", "amount"))))).distinct()
     sides = F.array(F.struct(F.col("key").alias("account"), F.lit(True).alias("booked")), F.struct(F.col("name").alias("account"), F.lit(False).alias("booked")))
     each = wrong.select("amount", F.inline(sides)).where(F.col("account").isNotNull())
 

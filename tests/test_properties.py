@@ -151,3 +151,9 @@ def test_failed_commit_is_replayed_once(spark, tmp_path):
     run(write).awaitTermination()
     got = sorted(read_latest(spark, out, ["key"], ["n"]).collect())
     assert [tuple(r) for r in got] == [("k0", 10), ("k1", 10), ("k2", 10)]
+
+
+def test_misbooked_transactions_parse_each_value_once(spark, data_root):
+    plan = catalog.misbooked_transactions(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    # The second parse is for values with a bracket only.
+    assert 1 <= plan.lower().count("parse_json") + plan.lower().count("parsejson") <= 2
