@@ -258,8 +258,9 @@ def daily_closing_balances(records: DataFrame, rows_per_split: int | None = None
     ``(account, day, count, balance, time)``, where ``day`` is the UTC date of
     arrival (``ts``) and the values are those after the day's last valid
     transaction by ``seq``, as a daily statement shows them.  The running
-    values come from the changelog; the close of each day is a partial
-    ``max_by`` aggregate per (account, day).
+    values come from the changelog.  The close of each day is a partial
+    aggregate of numbers per (account, day), which Spark hashes and does not
+    sort; counts and times never fall, so their greatest are the last.
     """
     parsed = _valid(records, day=utc_date(F.col("ts")))
     running = running_by_key(
@@ -275,12 +276,12 @@ def daily_closing_balances(records: DataFrame, rows_per_split: int | None = None
         sizing=_sizing(records),
     )
     close = running.groupBy("account", "day").agg(
-        F.max_by(F.struct("count", "balance", "_ms"), F.col("seq")).alias("_close")
+        F.max("count").alias("count"), F.max_by("balance", "seq").alias("balance"), F.max("_ms").alias("_ms")
     )
     return close.select(
         "account",
         "day",
-        F.col("_close.count").alias("count"),
-        F.col("_close.balance").alias("balance"),
-        millis_to_instant_text(F.greatest(F.col("_close._ms"), F.lit(0))).alias("time"),
+        "count",
+        "balance",
+        millis_to_instant_text(F.greatest(F.col("_ms"), F.lit(0))).alias("time"),
     )

@@ -157,3 +157,8 @@ def test_misbooked_transactions_parse_each_value_once(spark, data_root):
     plan = catalog.misbooked_transactions(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     # The second parse is for values with a bracket only.
     assert 1 <= plan.lower().count("parse_json") + plan.lower().count("parsejson") <= 2
+
+
+def test_daily_closing_balances_are_hashed(spark, data_root):
+    plan = catalog.daily_closing_balances(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
