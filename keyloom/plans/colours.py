@@ -82,6 +82,29 @@ def vote_deltas(records: DataFrame, rows_per_split: int | None = None) -> DataFr
     return deltas.select("seq", "user", "colour", F.col("delta").cast("int").alias("delta"))
 
 
+def votes_per_user(valid_votes: DataFrame) -> DataFrame:
+    """``(user, colour, seq, voted)``: the current colour, and a bitmask of all that the user voted for."""
+    index = _colour_index(F.col("colour"))
+    per_user = valid_votes.groupBy("user").agg(
+        F.max_by(index, F.col("seq")).alias("_c"), F.max("seq").alias("seq"), F.bit_or(F.call_function("shiftleft", F.lit(1), index)).alias("voted")
+    )
+    return per_user.select("user", _colour_name(F.col("_c")).alias("colour"), "seq", "voted")
+
+
+def moved_users(changes: DataFrame) -> DataFrame:
+    """``(colour, delta)``: users that each colour won less those it lost, from ``changes (colour, voted, before)``.
+
+    A colour that was only voted for in between has a change of 0.
+    """
+    def touched(i: int, name: str) -> Column:
+        here = (F.bit_get("voted", F.lit(i + 1)) == 1) | F.col("before").eqNullSafe(F.lit(name))
+        gain = (F.col("colour") == name).cast("long") - F.col("before").eqNullSafe(F.lit(name)).cast("long")
+        return F.when(here, F.struct(F.lit(name).alias("colour"), gain.alias("delta")))
+
+    each = changes.select(F.inline(F.array_compact(F.array(*[touched(i, name) for i, name in enumerate(ALLOWED_COLOURS)]))))
+    return each.groupBy("colour").agg(F.sum("delta").alias("delta"))
+
+
 def count_current(valid_votes: DataFrame, order: Column | None = None) -> DataFrame:
     """``(colour, count)`` from valid votes ``(seq, user, colour)``, emptied colours at 0.
 

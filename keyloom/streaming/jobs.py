@@ -20,12 +20,12 @@ from pyspark.sql.streaming import StreamingQuery
 from keyloom.functions.instants import millis_to_instant_text
 from keyloom.functions.text import lowercase, split_words, trim_token
 from keyloom.functions.transactions import with_parsed_transaction
-from keyloom.functions.votes import ALLOWED_COLOURS, field, vote_error, vote_fields
+from keyloom.functions.votes import vote_error
 from keyloom.operators.lookup import lookup
 from keyloom.operators.retraction import membership_deltas
 from keyloom.operators.running import Running, running_by_key
 from keyloom.operators.tables import latest_by_key
-from keyloom.plans.colours import allowed_votes
+from keyloom.plans.colours import allowed_votes, moved_users, valid_votes_with, votes_per_user
 from keyloom.plans.enrichment import inner_text, left_text, purchase_facts
 from keyloom.plans.wordcount import line_tokens
 from keyloom.session import prepare_streaming
@@ -35,9 +35,7 @@ from keyloom.streaming.position import after, after_positions, resolve_positions
 from keyloom.streaming.processors import (
     COMPLETED_SCHEMA,
     ENRICHED_SCHEMA,
-    VOTE_DELTA_SCHEMA,
     ProfileAsOf,
-    VoteDeltas,
     WaitingPurchases,
 )
 
@@ -165,26 +163,31 @@ def start_colour_counts_stream(
 ) -> list[StreamingQuery]:
     """Keep users per colour current, retracting changed votes.
 
-    A stateful processor keeps each user's current vote and emits signed
-    changes; a streaming sum per colour turns them into counts, so a colour
-    that loses its last user is updated to 0.  Micro-batches are expected in
-    ``seq`` order.
+    Each user's current vote is a table beside the checkpoint, so a
+    micro-batch is an ordinary batch job that reduces its votes to one row per
+    user.  A colour that loses its last user is updated to 0.  Micro-batches
+    are expected in ``seq`` order; a vote that is not above its user's last
+    one is a repeated delivery.
     """
-    prepare_streaming(spark)
     stream = read_record_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
-    ok = stream.where(F.col("value").contains(",") & vote_error(F.col("value")).isNull())
-    parts = vote_fields(F.col("value"))
-    votes = ok.select("seq", field(parts, 0).alias("user"), field(parts, 1).alias("colour")).where(
-        F.col("colour").isin(*ALLOWED_COLOURS)
-    )
-    deltas = votes.groupBy("user").transformWithStateInPandas(
-        statefulProcessor=VoteDeltas(), outputStructType=VOTE_DELTA_SCHEMA, outputMode="Append", timeMode="None"
-    )
-    counts = deltas.groupBy("colour").agg(F.sum("delta").cast("long").alias("count"))
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        votes = votes_per_user(valid_votes_with(batch)).withColumn("before", F.lit(None).cast("string"))
+        last = read_before(spark, f"{checkpoint}/last_votes", batch_id, ["user"], ["colour", "seq"])
+        if last is not None:
+            known = last.select("user", F.col("colour").alias("before"), F.col("seq").alias("_seq")).hint("rebalance")
+            votes = votes.drop("before").join(known, "user", "left").where(F.col("_seq").isNull() | (F.col("seq") > F.col("_seq"))).drop("_seq")
+        write_batch(votes, f"{checkpoint}/last_votes", batch_id)
+        counts = moved_users(spark.read.schema(votes.schema).parquet(batch_folder(f"{checkpoint}/last_votes", batch_id)))
+        before = read_before(spark, output, batch_id, ["colour"], ["count"])
+        if before is not None:
+            counts = counts.join(before, "colour", "left").withColumn("delta", F.col("delta") + F.coalesce("count", F.lit(0)))
+        write_batch(counts.select("colour", F.col("delta").alias("count")), output, batch_id)
+
     bad = stream.select("seq", "key", "value", vote_error(F.col("value")).alias("reason"))
     bad = bad.where(F.col("reason").isNotNull()).dropDuplicates(["seq"])
     return [
-        _start(counts, "colour_counts", checkpoint, trigger, "update", per_batch_writer(output)),
+        _start(stream, "colour_counts", checkpoint, trigger, "append", count),
         _start(bad, "invalid_votes", checkpoint, trigger, "append", path=quarantine),
     ]
 

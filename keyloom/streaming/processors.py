@@ -18,7 +18,6 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from keyloom.session import ship_by_value
 
-VOTE_DELTA_SCHEMA = "seq long, user string, colour string, step int, delta int"
 ENRICHED_SCHEMA = "seq long, key string, value string, found boolean, profile string"
 COMPLETED_SCHEMA = "seq long, key string, value string, profile_seq long, profile string"
 

@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from keyloom.plans import catalog, colours, enrichment
-from keyloom.sources.records import read_records, table_path
+from keyloom.sources.records import read_records, table_path, table_pattern
+from keyloom.streaming import jobs
 from keyloom.streaming.batches import per_batch_writer, read_latest
 from keyloom.streaming.processors import ProfileAsOf, VoteDeltas
 
@@ -162,3 +163,18 @@ def test_misbooked_transactions_parse_each_value_once(spark, data_root):
 def test_daily_closing_balances_are_hashed(spark, data_root):
     plan = catalog.daily_closing_balances(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+@pytest.mark.parametrize("job", ["colour_counts"])
+def test_streams_call_no_processor_for_each_key(spark, data_root, tmp_path, job):
+    base = os.path.join(data_root, "sf0.001")
+    run = {"output": f"{tmp_path}/out", "checkpoint": f"{tmp_path}/checkpoint"}
+    logs = [table_pattern(base, name) for name in ("user_profiles", "user_purchases")]
+    if job == "colour_counts":
+        query = jobs.start_colour_counts_stream(spark, table_pattern(base, "colour_votes"), quarantine=f"{tmp_path}/bad", **run)
+    elif job == "enrich_purchases":
+        query = jobs.start_enrich_purchases_stream(spark, *logs, start="earliest", **run)
+    else:
+        query = jobs.start_backfill_purchases_stream(spark, *logs, **run)
+    jobs.wait_all(query)
+    assert query[0].lastProgress["numInputRows"] > 0 and query[0].lastProgress["stateOperators"] == []
