@@ -26,18 +26,13 @@ from keyloom.operators.retraction import membership_deltas
 from keyloom.operators.running import Running, running_by_key
 from keyloom.operators.tables import latest_by_key
 from keyloom.plans.colours import allowed_votes, moved_users, valid_votes_with, votes_per_user
-from keyloom.plans.enrichment import inner_text, left_text, purchase_facts
+from keyloom.plans.enrichment import inner_text, left_text, profile_changes, profiles_at_purchase, purchase_facts
 from keyloom.plans.wordcount import line_tokens
 from keyloom.session import prepare_streaming
 from keyloom.sources.records import read_record_stream, read_records
 from keyloom.streaming.batches import batch_folder, per_batch_writer, read_batches, read_before, read_latest, write_batch
 from keyloom.streaming.position import after, after_positions, resolve_positions, resolve_start
-from keyloom.streaming.processors import (
-    COMPLETED_SCHEMA,
-    ENRICHED_SCHEMA,
-    ProfileAsOf,
-    WaitingPurchases,
-)
+from keyloom.streaming.processors import COMPLETED_SCHEMA, WaitingPurchases
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -333,6 +328,46 @@ def _write_enriched(batch: DataFrame, output: str, batch_id: int) -> None:
     batch.unpersist()
 
 
+def _events(spark: SparkSession, profiles_source: str, purchases_source: str, max_files_per_trigger: int | None, position: int | None = None) -> DataFrame:
+    """Profile changes (kind 0) and purchases (kind 1) as one stream ``(seq, key, kind, value)``."""
+    profiles, purchases = (after(read_record_stream(spark, s, max_files_per_trigger=max_files_per_trigger), position) for s in (profiles_source, purchases_source))
+    changes = profile_changes(profiles).select("seq", "key", F.lit(0).alias("kind"), "value")
+    return changes.unionByName(purchase_facts(purchases).select("seq", "key", F.lit(1).alias("kind"), "value"))
+
+
+def _with_known_profiles(batch: DataFrame, batch_id: int, checkpoint: str, known: DataFrame | None = None) -> DataFrame:
+    """The new events of a micro-batch and the last profile record that its users had before, persisted.
+
+    The table of users ``(key, last, profile_seq, profile)`` beside the
+    checkpoint is brought up to date.  ``last`` is a user's last position; an
+    event that is not above it is a repeated delivery.  ``known`` is the table
+    before the first micro-batch.
+    """
+    spark, users = batch.sparkSession, f"{checkpoint}/users"
+    before = read_before(spark, users, batch_id, ["key"], ["last", "profile_seq", "profile"]) if batch_id else known
+    events = batch
+    if before is not None:
+        events = batch.join(before.select("key", "last").hint("rebalance"), "key", "left").where(F.col("last").isNull() | (F.col("seq") > F.col("last"))).drop("last")
+        if batch_id:
+            before = before.join(batch.select("key").distinct(), "key", "left_semi")
+        earlier = before.where(F.col("profile_seq").isNotNull()).select(F.col("profile_seq").alias("seq"), "key", F.lit(0).alias("kind"), F.col("profile").alias("value"))
+        events = events.unionByName(earlier)
+    events = events.persist()
+    change = F.when(F.col("kind") == 0, F.col("seq"))
+    now = events.groupBy("key").agg(F.max("seq").alias("last"), F.max(change).alias("profile_seq"), F.max_by("value", change).alias("profile"))
+    if before is not None and batch_id:
+        # A user whose events were all delivered before keeps the last position.
+        now = now.join(before.select("key", F.col("last").alias("_last")), "key", "left").withColumn("last", F.greatest("last", "_last")).drop("_last")
+    write_batch(now, users, batch_id)
+    return events
+
+
+def _profiles_then(events: DataFrame) -> DataFrame:
+    """Each purchase of ``events`` with the profile in force: ``(seq, key, value, found, profile)``."""
+    changes = events.where("kind = 0").withColumn("ts", F.lit(None).cast("timestamp"))
+    return profiles_at_purchase(changes, events.where("kind = 1"))
+
+
 def start_enrich_purchases_stream(
     spark: SparkSession,
     profiles_source: str,
@@ -345,30 +380,27 @@ def start_enrich_purchases_stream(
 ) -> list[StreamingQuery]:
     """Enrich purchases with the profile in force when each arrived.
 
-    Profile changes and purchases are read as one stream, grouped by user; a
-    stateful processor keeps each user's current profile and answers each
-    purchase from it.  One read feeds both outputs: each micro-batch writes
+    Profile changes and purchases are read as one stream.  Each user's current
+    profile is a table beside the checkpoint, so a micro-batch is an ordinary
+    as-of join.  One read feeds both outputs: each micro-batch writes
     ``<output>/left`` (every purchase) and ``<output>/inner`` (hits only).
 
     ``start`` says which purchases are enriched.  The profile table as of that
     position is loaded first, so a purchase finds a profile from before it.
     """
-    prepare_streaming(spark)
     position = resolve_start(spark, start, checkpoint, history=None if start == "earliest" else purchases_source)
-    profiles = after(read_record_stream(spark, profiles_source, max_files_per_trigger=max_files_per_trigger), position)
-    purchases = after(read_record_stream(spark, purchases_source, max_files_per_trigger=max_files_per_trigger), position)
-    changes = profiles.where(F.col("key").isNotNull()).select("seq", "key", F.lit(0).alias("kind"), "value")
-    facts = purchases.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select(
-        "seq", "key", F.lit(1).alias("kind"), "value"
-    )
-    before = None
-    if position is not None:
-        known = read_records(spark, profiles_source).where(F.col("key").isNotNull() & (F.col("seq") <= position))
-        before = latest_by_key(known, ["key"], "seq", ["value", "seq"]).select("key", "value", "seq").groupBy("key")
-    enriched = changes.unionByName(facts).groupBy("key").transformWithStateInPandas(
-        statefulProcessor=ProfileAsOf(), outputStructType=ENRICHED_SCHEMA, outputMode="Append", timeMode="None", initialState=before
-    )
-    return [_start(enriched, "enrich", checkpoint, trigger, "append", lambda batch, batch_id: _write_enriched(batch, output, batch_id))]
+    events = _events(spark, profiles_source, purchases_source, max_files_per_trigger, position)
+
+    def enrich(batch: DataFrame, batch_id: int) -> None:
+        known = None
+        if batch_id == 0 and position is not None:
+            known = profile_changes(read_records(spark, profiles_source)).where(F.col("seq") <= position)
+            known = latest_by_key(known, ["key"], "seq", ["value", "seq"]).select("key", F.col("seq").alias("last"), F.col("seq").alias("profile_seq"), F.col("value").alias("profile"))
+        new = _with_known_profiles(batch, batch_id, checkpoint, known)
+        _write_enriched(_profiles_then(new), output, batch_id)
+        new.unpersist()
+
+    return [_start(events, "enrich", checkpoint, trigger, "append", enrich)]
 
 
 def start_enrich_purchases_refreshed(
