@@ -167,18 +167,26 @@ def unmatched_purchases(profiles: DataFrame, purchases: DataFrame) -> DataFrame:
     )
 
 
+def next_profiles(missed: DataFrame, live: DataFrame, rows_per_split: int | None = None) -> DataFrame:
+    """Purchases ``(seq, key, value)`` with their buyer's next of the profiles ``live (key, profile_seq, profile)``, null if none.
+
+    Looking back from the end of the log, the next profile is the last one seen.
+    """
+    facts = missed.withColumn("_back", -F.col("seq"))
+    live = live.withColumn("_back", -F.col("profile_seq"))
+    found = asof_lookup(facts, live, "key", "_back", carry=["profile_seq", "profile"], rows_per_split=rows_per_split, distinct=True)
+    return found.select("seq", "key", "value", F.col("asof_profile_seq").alias("profile_seq"), F.col("asof_profile").alias("profile"))
+
+
 def backfilled_purchases(profiles: DataFrame, purchases: DataFrame, rows_per_split: int | None = None) -> DataFrame:
     """Purchases that found no profile on arrival, with their buyer's next one: ``(seq, key, profile_seq, value)``.
 
-    Looking back from the end of the log, the next profile is the last one seen.
     Purchases whose buyer never gets a profile are left out.
     """
-    missed = unmatched_purchases(profiles, purchases).select("seq", F.col("user").alias("key"), F.col("purchase").alias("value"), (-F.col("seq")).alias("_back"))
-    live = profile_changes(profiles).where(F.col("value").isNotNull())
-    live = live.select("key", "seq", F.col("value").alias("profile"), (-F.col("seq")).alias("_back"))
-    found = asof_lookup(missed, live, "key", "_back", carry=["seq", "profile"], rows_per_split=rows_per_split, distinct=True)
-    text = left_text(F.col("value"), F.col("asof_profile"), F.lit(True))
-    return found.where(F.col("asof_seq").isNotNull()).select("seq", "key", F.col("asof_seq").alias("profile_seq"), text.alias("value"))
+    missed = unmatched_purchases(profiles, purchases).select("seq", F.col("user").alias("key"), F.col("purchase").alias("value"))
+    live = profile_changes(profiles).where(F.col("value").isNotNull()).select("key", F.col("seq").alias("profile_seq"), F.col("value").alias("profile"))
+    found = next_profiles(missed, live, rows_per_split).where(F.col("profile_seq").isNotNull())
+    return found.select("seq", "key", "profile_seq", left_text(F.col("value"), F.col("profile"), F.lit(True)).alias("value"))
 
 
 def enrichment_drift(profiles: DataFrame, purchases: DataFrame) -> DataFrame:

@@ -26,13 +26,11 @@ from keyloom.operators.retraction import membership_deltas
 from keyloom.operators.running import Running, running_by_key
 from keyloom.operators.tables import latest_by_key
 from keyloom.plans.colours import allowed_votes, moved_users, valid_votes_with, votes_per_user
-from keyloom.plans.enrichment import inner_text, left_text, profile_changes, profiles_at_purchase, purchase_facts
+from keyloom.plans.enrichment import inner_text, left_text, next_profiles, profile_changes, profiles_at_purchase, purchase_facts
 from keyloom.plans.wordcount import line_tokens
-from keyloom.session import prepare_streaming
 from keyloom.sources.records import read_record_stream, read_records
 from keyloom.streaming.batches import batch_folder, per_batch_writer, read_batches, read_before, read_latest, write_batch
 from keyloom.streaming.position import after, after_positions, resolve_positions, resolve_start
-from keyloom.streaming.processors import COMPLETED_SCHEMA, WaitingPurchases
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -441,21 +439,28 @@ def start_backfill_purchases_stream(
 ) -> list[StreamingQuery]:
     """Complete purchases that found no profile once their buyer's next profile arrives.
 
-    A purchase waits in the state, for as long as it takes, and is appended to
-    ``output`` as ``(seq, key, profile_seq, value)`` when a profile completes it.
-    Both logs are read as one stream and expected in ``seq`` order across the two.
+    A purchase waits in a table beside the checkpoint, for as long as it takes,
+    and is appended to ``output`` as ``(seq, key, profile_seq, value)`` when a
+    profile completes it.  Both logs are read as one stream and expected in
+    ``seq`` order across the two.
     """
-    prepare_streaming(spark)
-    profiles = read_record_stream(spark, profiles_source, max_files_per_trigger=max_files_per_trigger)
-    purchases = read_record_stream(spark, purchases_source, max_files_per_trigger=max_files_per_trigger)
-    changes = profiles.where(F.col("key").isNotNull()).select("seq", "key", F.lit(0).alias("kind"), "value")
-    facts = purchases.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select("seq", "key", F.lit(1).alias("kind"), "value")
-    completed = changes.unionByName(facts).groupBy("key").transformWithStateInPandas(
-        statefulProcessor=WaitingPurchases(), outputStructType=COMPLETED_SCHEMA, outputMode="Append", timeMode="None"
-    )
-    text = left_text(F.col("value"), F.col("profile"), F.lit(True))
-    rows = completed.select("seq", "key", "profile_seq", text.alias("value"))
-    return [_start(rows, "backfill", checkpoint, trigger, "append", per_batch_writer(output))]
+    events = _events(spark, profiles_source, purchases_source, max_files_per_trigger)
+
+    def complete(batch: DataFrame, batch_id: int) -> None:
+        new = _with_known_profiles(batch, batch_id, checkpoint)
+        missed = _profiles_then(new).where(~F.coalesce("found", F.lit(False))).select("seq", "key", "value")
+        live = new.where("kind = 0 AND value IS NOT NULL").select("key", F.col("seq").alias("profile_seq"), F.col("value").alias("profile"))
+        waiting = read_before(spark, f"{checkpoint}/waiting", batch_id, ["key", "seq"], ["value", "completed"])
+        if waiting is not None:
+            returning = waiting.where("NOT completed").join(live.select("key").distinct(), "key", "left_semi")
+            missed = missed.unionByName(returning.select("seq", "key", "value"))
+        found = next_profiles(missed, live).withColumn("completed", F.col("profile_seq").isNotNull())
+        write_batch(found, f"{checkpoint}/waiting", batch_id)
+        found = spark.read.schema(found.schema).parquet(batch_folder(f"{checkpoint}/waiting", batch_id)).where("completed")
+        write_batch(found.select("seq", "key", "profile_seq", left_text(F.col("value"), F.col("profile"), F.lit(True)).alias("value")), output, batch_id)
+        new.unpersist()
+
+    return [_start(events, "backfill", checkpoint, trigger, "append", complete)]
 
 
 def read_enriched(spark: SparkSession, output: str) -> DataFrame:

@@ -19,7 +19,6 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from keyloom.session import ship_by_value
 
 ENRICHED_SCHEMA = "seq long, key string, value string, found boolean, profile string"
-COMPLETED_SCHEMA = "seq long, key string, value string, profile_seq long, profile string"
 
 
 def _gather(rows: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
@@ -101,43 +100,4 @@ class ProfileAsOf(StatefulProcessor):
         pass
 
 
-class WaitingPurchases(StatefulProcessor):
-    """Per user: keep purchases that found no profile until the user's next profile completes them.
-
-    Input rows are as for :class:`ProfileAsOf`.  Waiting purchases are a list in
-    the state, so they survive restarts and are read only when they are completed.
-    """
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.last = handle.getValueState("last", "live boolean, seq long")
-        self.waiting = handle.getListState("waiting", "seq long, value string")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        events = _gather(rows, ["seq", "kind"])
-        live, last = self.last.get() if self.last.exists() else (False, None)
-        if len(events) and last is not None:
-            events = events[events["seq"] > last]
-        if not len(events):
-            return
-        new, stored = [], self.waiting.exists()
-        for seq, kind, value in zip(events["seq"].tolist(), events["kind"].tolist(), events["value"].tolist()):
-            if kind == 1:
-                if not live:
-                    new.append((seq, value))
-                continue
-            live = value is not None
-            if live and (new or stored):
-                found = [*(self.waiting.get() if stored else ()), *new]
-                yield pd.DataFrame([(s, key[0], v, seq, value) for s, v in found], columns=["seq", "key", "value", "profile_seq", "profile"])
-                if stored:
-                    self.waiting.clear()
-                new, stored = [], False
-        if new:
-            self.waiting.appendList(new)
-        self.last.update((live, int(events["seq"].iloc[-1])))
-
-    def close(self) -> None:
-        pass
-
-
 ship_by_value(sys.modules[__name__])

@@ -165,7 +165,7 @@ def test_daily_closing_balances_are_hashed(spark, data_root):
     assert "HashAggregate" in plan and "SortAggregate" not in plan
 
 
-@pytest.mark.parametrize("job", ["colour_counts", "enrich_purchases"])
+@pytest.mark.parametrize("job", ["colour_counts", "enrich_purchases", "backfill_purchases"])
 def test_streams_call_no_processor_for_each_key(spark, data_root, tmp_path, job):
     base = os.path.join(data_root, "sf0.001")
     run = {"output": f"{tmp_path}/out", "checkpoint": f"{tmp_path}/checkpoint"}
