daily_merge_run: read each log once for its days and parse transactions once

Symptom: A merge read its log up to six times and parsed every transaction three times.
Evidence: On ten times sf0.1 the three parses took 90 of 150 task seconds, and 23.8 million rows were read.
Fix: The days and positions come from one scan; the parsed transactions and the error records are computed once and kept on the executors' disks until the merge ends. Rejected transactions are picked out before copies are removed, so only those are shuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1543 -> 1436 s, shuffle 3.53 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 3.32 GB, longest task 26 -> 42 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 9177 -> 5733 s, shuffle 21.52 -> 18.52 GB, spill 1.79 -> 0.00 GB, read 23.21 -> 19.86 GB, longest task 58 -> 72 s, peak JVM execution memory of a task 940 -> 721 MB; with hot keys, at 1 GB of input CPU 1943 -> 1416 s, shuffle 3.40 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 3.24 GB, longest task 41 -> 41 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -12,6 +12,8 @@ transaction sent twice under two positions counts twice.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,25 +24,22 @@ from keyloom.operators.sketches import quantiles
 from keyloom.sources.records import distinct_records
 
 
-def _checked(records: DataFrame) -> DataFrame:
-    """One row per keyed record with its verdict: ``(seq, account, reason, bad_value)``.
+def with_verdicts(records: DataFrame) -> DataFrame:
+    """The keyed records as the parse finds them: ``(seq, account, day, reason, amount, time_ms, bad_value)``.
 
-    The JSON is parsed before copies are removed, so the shuffle on ``seq``
-    carries small columns; the value text rides along only for rejected
-    records.  Copies are dropped by ``seq`` alone (not with a distinct over
-    all columns): callers filter on ``reason`` afterwards, and a filter on a
-    grouping column would be pushed below the de-duplication and into the
-    parse, which would then be evaluated again inside the filter.
+    ``day`` is the UTC day of arrival, and the value text rides along only for
+    rejected records.  Copies remain.  :func:`dated_transactions` and
+    :func:`rejected_transactions` take this in place of the raw log, so that a
+    job that needs both can persist it and parse each value once.
     """
     kept = records.where(F.col("key").isNotNull() & F.col("value").isNotNull())
-    parsed = with_parsed_transaction(kept.select("seq", F.col("key").alias("account"), "value"))
-    slim = parsed.select(
-        "seq",
-        "account",
-        "reason",
-        F.when(F.col("reason").isNotNull(), F.col("value")).alias("bad_value"),
-    )
-    return slim.dropDuplicates(["seq"])
+    parsed = with_parsed_transaction(kept.select("seq", F.col("key").alias("account"), "value", utc_date(F.col("ts")).alias("day")))
+    bad_value = F.when(F.col("reason").isNotNull(), F.col("value")).alias("bad_value")
+    return parsed.select("seq", "account", "day", "reason", "amount", "time_ms", bad_value)
+
+
+def _has_verdicts(records: DataFrame) -> bool:
+    return "bad_value" in records.columns
 
 
 def parsed_transactions(records: DataFrame) -> DataFrame:
@@ -50,20 +49,26 @@ def parsed_transactions(records: DataFrame) -> DataFrame:
 
 def dated_transactions(records: DataFrame) -> DataFrame:
     """As :func:`parsed_transactions`, with the UTC ``day`` on which each record arrived."""
+    if _has_verdicts(records):
+        return _single(records, ["amount", "time_ms", "day"])
     return _valid(records, day=utc_date(F.col("ts")))
 
 
 def _valid(records: DataFrame, **carry: Column) -> DataFrame:
-    """``(seq, account, amount, time_ms)`` of every valid record, and the fixed-width columns ``carry``.
+    """``(seq, account, amount, time_ms)`` of every valid record, and the fixed-width columns ``carry``."""
+    kept = records.where(F.col("key").isNotNull() & F.col("value").isNotNull())
+    parsed = with_parsed_transaction(kept.select("seq", F.col("key").alias("account"), "value", *[c.alias(n) for n, c in carry.items()]))
+    return _single(parsed, ["amount", "time_ms", *carry])
+
+
+def _single(parsed: DataFrame, names: list[str]) -> DataFrame:
+    """The valid records of a parsed log, each once: ``(seq, account)`` and the fixed-width columns ``names``.
 
     Copies are combined by aggregates of numbers and dates only, so Spark
     hashes them and never sorts the log.  The check of the error mark comes
     after that, where it cannot be pushed into the parse.
     """
-    kept = records.where(F.col("key").isNotNull() & F.col("value").isNotNull())
-    parsed = with_parsed_transaction(kept.select("seq", F.col("key").alias("account"), "value", *[c.alias(n) for n, c in carry.items()]))
     marked = parsed.withColumn("_bad", F.col("reason").isNotNull().cast("int"))
-    names = ["amount", "time_ms", *carry]
     single = marked.groupBy("seq", "account").agg(*[F.max(n).alias(n) for n in names], F.max("_bad").alias("_bad"))
     return single.where(F.col("_bad") == 0).select("seq", "account", *names)
 
@@ -94,10 +99,15 @@ def misbooked_transactions(records: DataFrame) -> DataFrame:
     return each.groupBy("account").agg(*sums("wrong", F.col("booked")), *sums("missing", ~F.col("booked")))
 
 
-def rejected_transactions(records: DataFrame) -> DataFrame:
-    """The quarantine: ``(seq, account, value, reason)`` of every error record."""
-    bad = _checked(records).where(F.col("reason").isNotNull())
-    return bad.select("seq", "account", F.col("bad_value").alias("value"), "reason")
+def rejected_transactions(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The quarantine: ``(seq, account, value, reason)`` of every error record, and its columns ``carry``.
+
+    Only error records leave the parse, through a generator: a filter would be
+    pushed into the parse and repeat it.  Copies are removed from those few.
+    """
+    parsed = records if _has_verdicts(records) else with_verdicts(records)
+    row = F.struct("seq", "account", F.col("bad_value").alias("value"), "reason", *carry)
+    return parsed.select(F.inline(F.when(F.col("reason").isNotNull(), F.array(row)))).dropDuplicates(["seq"])
 
 
 def fold_balances(transactions: DataFrame) -> DataFrame:

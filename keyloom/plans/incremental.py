@@ -26,7 +26,9 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Callable
+from contextlib import ExitStack
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -168,9 +170,9 @@ def apply_increments(
     merging several pending increments at once gives the table that merging
     them one by one would.
 
-    With ``records (day, seq)`` and a ``day`` in the increment, each day's
-    effect is logged.  Rows of the table for which ``live`` is false are
-    markers and do not count.
+    With ``records (day, records)``, how many came on each day, and a ``day``
+    in the increment and the quarantine, each day's effect is logged.  Rows of
+    the table for which ``live`` is false are markers and do not count.
     """
     last = _applied(spark, store)[1]
     version = last + 1
@@ -181,7 +183,7 @@ def apply_increments(
 
     positions.write.mode("overwrite").parquet(f"{store}/positions/v={version}")
     if quarantine is not None:
-        quarantine.write.mode("overwrite").parquet(f"{store}/quarantine/v={version}")
+        quarantine.drop("day").write.mode("overwrite").parquet(f"{store}/quarantine/v={version}")
     increment.select("*", bucket).write.mode("overwrite").parquet(f"{store}/incoming/v={version}")
     incoming = spark.read.parquet(f"{store}/incoming/v={version}")
     touched = {r["bucket"] for r in incoming.select("bucket").distinct().collect()}
@@ -200,10 +202,10 @@ def apply_increments(
         sizes.coalesce(1).write.mode("overwrite").json(f"{store}/buckets/v={version}")
     if records is not None and "day" in incoming.columns:
         before = sum(rows for _, rows, _ in held.values()) if held or current is None else current.where(live).count()
-        bad = quarantine.select("seq").distinct().withColumn("bad", F.lit(1)) if quarantine is not None else None
-        seen = records.distinct()
-        seen = seen.join(bad, "seq", "left") if bad is not None else seen.withColumn("bad", F.lit(None))
-        days = seen.groupBy("day").agg(F.count(F.lit(1)).alias("records"), F.count("bad").alias("errors"))
+        days = records.withColumn("errors", F.lit(0))
+        if quarantine is not None:
+            bad = quarantine.groupBy("day").agg(F.count_distinct("seq").alias("bad"))
+            days = records.join(bad, "day", "left").select("day", "records", F.coalesce("bad", F.lit(0)).alias("errors"))
         days = days.join(rows_added(current, incoming, live), "day", "left")
         total = F.lit(before) + F.sum(F.coalesce("added", F.lit(0))).over(Window.orderBy("day"))  # one row for each day
         effect = days.select(F.lit(version).alias("version"), "day", "records", "errors", total.alias("table_rows"))
@@ -231,33 +233,48 @@ def apply_days(
     records: DataFrame,
     aggregate: Callable[[DataFrame], DataFrame],
     merge: Merge,
-    errors: Callable[[DataFrame], DataFrame] | None = None,
+    errors: Callable[..., DataFrame] | None = None,
     days_per_version: int | None = None,
     live: Column | None = None,
     log: bool = False,
+    parse: Callable[[DataFrame], DataFrame] | None = None,
 ) -> int:
     """Apply every record not yet applied, by day and in date order.
 
     A daily run finds one pending day.  After an outage several are pending;
     by default they are merged together in one new version (one job instead
     of one per day), otherwise ``days_per_version`` at a time.
-    With ``log`` each day's effect is kept, see :func:`merge_log`.  Returns how
-    many days were merged.
+    With ``log`` each day's effect is kept, see :func:`merge_log`.  ``parse``
+    is an expensive step that ``aggregate`` and ``errors`` share; what several
+    jobs read waits on the executors' disks.  Returns how many days were merged.
     """
     records = not_applied(spark, store, records)
-    found = records.groupBy(utc_date(F.col("ts")).alias("day")).agg(F.max("seq").alias("through")).orderBy("day").collect()
-    size = days_per_version or max(len(found), 1)
-    groups = [found[i : i + size] for i in range(0, len(found), size)]
-    for group in groups:
-        part = days_slice(records, [r["day"] for r in group])
-        through = {r["day"].isoformat(): r["through"] for r in group}
-        positions = part.groupBy(_day().alias("increment"), partition_of().alias("partition")).agg(F.max("seq").alias("through"))
-        bad = errors(part) if errors is not None else None
-        seen = part.select(utc_date(F.col("ts")).alias("day"), "seq") if log else None
-        apply_increments(spark, store, through, positions, aggregate(part), merge, bad, seen, live)
+    arrived = records.select(utc_date(F.col("ts")).alias("day"), "seq")
+    with ExitStack() as stack:
+        arrived = _kept(arrived.distinct() if log else arrived, stack)
+        found = arrived.groupBy("day").agg(F.max("seq").alias("through")).orderBy("day").collect()
+        size = days_per_version or max(len(found), 1)
+        for group in [found[i : i + size] for i in range(0, len(found), size)]:
+            days = [r["day"] for r in group]
+            through = {r["day"].isoformat(): r["through"] for r in group}
+            here = arrived.where(F.col("day").isin(*days))
+            by_partition = here.groupBy("day", partition_of().alias("partition")).agg(F.max("seq").alias("through"))
+            positions = by_partition.select(F.col("day").cast("string").alias("increment"), "partition", "through")
+            seen = here.groupBy("day").agg(F.count(F.lit(1)).alias("records")) if log else None
+            with ExitStack() as used:
+                part = days_slice(records, days).withColumn("day", utc_date(F.col("ts")))
+                part = _kept(parse(part), used) if parse is not None else part
+                bad = _kept(errors(part, carry=["day"]), used) if errors is not None else None
+                apply_increments(spark, store, through, positions, aggregate(part), merge, bad, seen, live)
     return len(found)
 
 
+def _kept(frame: DataFrame, stack: ExitStack) -> DataFrame:
+    """The frame, computed once and kept on the executors' disks until ``stack`` closes."""
+    stack.callback(frame.persist(StorageLevel.DISK_ONLY).unpersist)
+    return frame
+
+
 # Word counts.
 
 
@@ -305,9 +322,8 @@ def account_balances_incremental(
     spark: SparkSession, transactions: DataFrame, store: str, days_per_version: int | None = None, log: bool = False
 ) -> DataFrame:
     """Bring the stored balance table up to date with every pending day, and return it."""
-    apply_days(
-        spark, store, transactions, _balance_increment, merge_balances, balances.rejected_transactions, days_per_version, log=log
-    )
+    errors, parse = balances.rejected_transactions, balances.with_verdicts
+    apply_days(spark, store, transactions, _balance_increment, merge_balances, errors, days_per_version, log=log, parse=parse)
     table = read_store(spark, store)
     return table.select("account", "count", "balance", millis_to_instant_text(F.col("ms")).alias("time"))
 

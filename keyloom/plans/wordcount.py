@@ -27,9 +27,9 @@ def lowercase_lines(records: DataFrame) -> DataFrame:
     return distinct_records(records.select("seq", "key", "value")).select("seq", "key", lowercase(F.col("value")).alias("value"))
 
 
-def null_lines(records: DataFrame) -> DataFrame:
-    """The quarantine: records whose line is null, with their reason."""
-    return distinct_records(records.where(F.col("value").isNull()).select("seq", "key", "value")).withColumn(
+def null_lines(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The quarantine: records whose line is null, with their columns ``carry`` and their reason."""
+    return distinct_records(records.where(F.col("value").isNull()).select("seq", "key", "value", *carry)).withColumn(
         "reason", F.lit(NULL_LINE)
     )
 

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import functions as F
 
 from keyloom.plans import balances, enrichment, incremental, wordcount
-from keyloom.sources.records import read_records, table_path
-from tests.helpers import records, rows_of
+from keyloom.sources.records import RECORD_SCHEMA, read_records, table_path
+from tests.helpers import TS, records, rows_of
 
 
 def _log(spark, data_root, name):
@@ -147,3 +147,24 @@ def test_each_day_of_a_merge_is_logged(spark, tmp_path):
     for d in (5, 6, 7, 8):
         found = run("daily", *([r for r in rows if r[3] <= day(d)] for rows in (lines, money, users)))
     assert found == want
+
+
+def test_a_merge_reads_and_parses_its_log_once(spark, tmp_path):
+    good, when = '{"amount":%d,"time":"2026-01-05T00:00:00Z"}', TS
+    rows = [(1, "a", good % 5, when), (2, "a", "x", when), (3, None, "x", when), (4, "b", None, when), (5, "b", good % 7, when)]
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(row):
+        reads.add(1)
+        return row
+
+    copies = rows + rows[:3]
+    log = spark.createDataFrame(spark.sparkContext.parallelize(copies, 2).map(read), RECORD_SCHEMA)
+    store = str(tmp_path / "store")
+    table = incremental.account_balances_incremental(spark, log, store, log=True)
+    # Once for the days and positions, once for the values.
+    assert reads.value == 2 * len(copies)
+    assert [r[:3] for r in rows_of(table)] == [("a", 1, 5), ("b", 1, 7)]
+    assert [tuple(r)[2:] for r in incremental.merge_log(spark, store).collect()] == [(5, 1, 2)]
+    assert rows_of(spark.read.parquet(f"{store}/quarantine/v=1")) == [(2, "a", "x", "not a json object")]
+    assert rows_of(spark.read.parquet(f"{store}/positions/v=1")) == [("2026-01-05", n, n) for n in range(1, 6)]
