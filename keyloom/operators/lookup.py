@@ -54,30 +54,18 @@ def asof_lookup(
     that share key and position are copies of one record and count once.
     ``sizing`` optionally gives ``(key, position)`` rows to size keys from.
     """
-    fact_cols = facts.columns
-    tagged_facts = facts.select(*[F.col(c) for c in fact_cols], F.lit(1 if changes_first_on_tie else 0).alias("_side"))
-    carried = F.struct(*[F.col(c).alias(c) for c in carry])
+    fact_side, change_side = (1, 0) if changes_first_on_tie else (0, 1)
+    # Key, position and order are shared columns, so each row carries them once through the shuffle.
     change_rows = changes.select(
-        F.col(key),
-        F.col(position),
-        carried.alias("_change"),
+        key,
+        position,
+        *order,
+        F.struct(*carry).alias("_change"),
         *[o.alias(f"_co{i}") for i, o in enumerate(change_order)],
-        *[F.col(c).alias(f"_by{i}") for i, c in enumerate(order)],
-    )
-    fact_rows = tagged_facts.select(
-        F.col(key),
-        F.col(position),
-        F.lit(None).cast(change_rows.schema["_change"].dataType).alias("_change"),
-        *[F.lit(None).cast(change_rows.schema[f"_co{i}"].dataType).alias(f"_co{i}") for i in range(len(change_order))],
-        F.struct(*[F.col(c) for c in fact_cols]).alias("_fact"),
-        F.col("_side"),
-        *[F.col(c).alias(f"_by{i}") for i, c in enumerate(order)],
-    )
-    change_rows = change_rows.withColumn("_fact", F.lit(None).cast(fact_rows.schema["_fact"].dataType)).withColumn(
-        "_side", F.lit(0 if changes_first_on_tie else 1)
+        F.lit(change_side).alias("_side"),
     )
-    both = fact_rows.unionByName(change_rows)
-    tiebreak = [*[F.col(f"_by{i}") for i in range(len(order))], F.col("_side"), *[F.col(f"_co{i}") for i in range(len(change_order))]]
+    both = facts.withColumn("_side", F.lit(fact_side)).unionByName(change_rows, allowMissingColumns=True)
+    tiebreak = [*[F.col(c) for c in order], F.col("_side"), *[F.col(f"_co{i}") for i in range(len(change_order))]]
     carried_rows = running_by_key(
         both,
         [key],
@@ -88,7 +76,6 @@ def asof_lookup(
         distinct=distinct,
         sizing=sizing,
     )
-    return carried_rows.where(F.col("_fact").isNotNull()).select(
-        *[F.col(f"_fact.{c}").alias(c) for c in fact_cols],
-        *[F.col(f"_asof.{c}").alias(f"asof_{c}") for c in carry],
+    return carried_rows.where(F.col("_side") == fact_side).select(
+        *facts.columns, *[F.col(f"_asof.{c}").alias(f"asof_{c}") for c in carry]
     )

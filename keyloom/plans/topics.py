@@ -38,7 +38,9 @@ def _decoded(topic: DataFrame) -> DataFrame:
 
 def _at_rest(profiles: DataFrame, purchases: DataFrame) -> DataFrame:
     changes = profiles.distinct().select("key", "ms", "partition", "offset", F.col("value").alias("profile"))
-    found = asof_lookup(purchases.distinct(), changes, "key", "ms", carry=["profile"], order=["partition", "offset"])
+    # Users are sized from keys and times alone, before copies are removed.
+    sizing = profiles.select("key", "ms").unionByName(purchases.select("key", "ms"))
+    found = asof_lookup(purchases.distinct(), changes, "key", "ms", carry=["profile"], order=["partition", "offset"], sizing=sizing)
     return found.withColumnRenamed("asof_profile", "profile")
 
 

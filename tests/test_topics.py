@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from keyloom.operators import lookup
 from keyloom.plans.topics import INNER_TOPIC, LEFT_TOPIC, enrich_purchases_topics, start_enrich_purchases_topics
 from tests.helpers import rows_of
 
@@ -66,6 +67,22 @@ def test_topics_at_rest(spark, topics):
     assert rows_of(got) == expected(profiles, purchases)
 
 
+def test_topics_at_rest_shuffle_each_column_once(spark, topics, monkeypatch):
+    calls, running = [], lookup.running_by_key
+
+    def watched(rows, *args, **kw):
+        calls.append((rows, kw["sizing"]))
+        return running(rows, *args, **kw | {"rows_per_split": 5})
+
+    monkeypatch.setattr(lookup, "running_by_key", watched)
+    again = [spark.createDataFrame(rows + rows[:7], KAFKA) for rows in topics]
+    assert rows_of(enrich_purchases_topics(*again)) == expected(*topics)
+    rows, sizing = calls[0]
+    assert sorted(rows.columns) == ["_change", "_side", "key", "ms", "offset", "partition", "value"]
+    assert rows.schema["_change"].dataType.names == ["profile"]
+    assert "Exchange" not in sizing._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("cuts", [(), (5, 17, 30)])
 def test_topics_as_streams(spark, topics, tmp_path, cuts):
     """Both topics are cut at the same times, and the job is stopped and started again in between."""
