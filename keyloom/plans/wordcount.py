@@ -60,9 +60,11 @@ def word_count_changelog(records: DataFrame, rows_per_split: int | None = None)
 
     Copies of a line are dropped before tokenizing, so that shuffle carries
     lines rather than one row per token; the running count then shuffles the
-    tokens once, by word (hot words split into ``seq`` ranges).
+    tokens once, by word (hot words split into ``seq`` ranges).  Words are
+    sized from the lines as they come, copies included, without that shuffle.
     """
     tokens = line_tokens(records).withColumnRenamed("token", "word")
+    sizing = line_tokens(records, distinct=False).select(F.col("token").alias("word"), "seq")
     return running_by_key(
         tokens,
         ["word"],
@@ -70,6 +72,7 @@ def word_count_changelog(records: DataFrame, rows_per_split: int | None = None)
         [Running("count", "sum", F.lit(1).cast("long"))],
         tiebreak=[F.col("pos")],
         rows_per_split=rows_per_split,
+        sizing=sizing,
     ).select("seq", "pos", "word", "count")
 
 

@@ -72,6 +72,20 @@ def test_copies_of_a_line_count_once(spark):
     ]
 
 
+def test_words_are_sized_without_a_shuffle_of_the_lines(spark, monkeypatch):
+    sizings, running = [], wordcount.running_by_key
+
+    def watched(*args, **kw):
+        sizings.append(kw["sizing"])
+        return running(*args, **kw)
+
+    monkeypatch.setattr(wordcount, "running_by_key", watched)
+    rows = [(1, None, "x y x"), (1, None, "x y x"), (2, "k", None), (3, None, ""), (3, None, ""), (4, None, "  "), (5, None, "x")]
+    got = wordcount.word_count_changelog(records(spark, rows), rows_per_split=2)
+    assert rows_of(got) == [(1, 0, "x", 1), (1, 1, "y", 1), (1, 2, "x", 2), (3, 0, "", 1), (5, 0, "x", 3)]
+    assert "Exchange" not in sizings[0]._jdf.queryExecution().executedPlan().toString()
+
+
 def test_binary_counts_round_trip(spark):
     got = wordcount.word_counts_binary(lines(spark, ["a a b"] + ["c"] * 258))
     decoded = got.select("key", F.length("value").alias("n"), bytes_to_long(F.col("value")).alias("count"))
